@@ -10,8 +10,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def quote_regex(literal: str) -> str:
-    """A Java regex matching ``literal`` exactly."""
+    """A Java regex matching ``literal`` exactly.
+
+    Single characters stay plain (or backslash-escaped) so that the JVM's
+    one-character split fast path applies.
+    """
+    if len(literal) == 1:
+        return "\\" + literal if literal in _REGEX_META else literal
     return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 

@@ -17,6 +17,11 @@ def _col(c: str | Column) -> Column:
 
 def parse_utc(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse wall-clock text as UTC; null when the text does not match ``fmt``."""
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        # The cast parser is much cheaper than a pattern formatter; the pattern check keeps it strict.
+        text = _col(c)
+        return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+                      F.concat(text, F.lit("Z")).try_cast("timestamp"))
     return F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(fmt + " Z"))
 
 

@@ -28,7 +28,6 @@ LONG_FIELDS = {"up_packets", "down_packets", "up_bytes", "down_bytes"}
 DOUBLE_FIELDS = {"up_speed", "down_speed"}
 TRANS_TIME_SCALE = 100000.0  # trans_time is recorded in units of 1/100,000 s
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 BUCKET_SECONDS = 300
 
 
@@ -37,11 +36,7 @@ def _fields(line: Column) -> Column:
 
 
 def _first_time(parts: Column, time_format: str) -> Column:
-    text = F.get(parts, 1)
-    parsed = parse_utc(text, time_format)
-    if time_format == TIME_FORMAT:
-        return F.when(text.rlike(TIME_PATTERN), parsed)
-    return parsed
+    return parse_utc(F.get(parts, 1), time_format)
 
 
 def with_error(lines: DataFrame, line_col: str = "line", time_format: str = TIME_FORMAT) -> DataFrame:
