@@ -103,14 +103,18 @@ def _first_tick_after(us: Column, tick_us: int) -> Column:
 
 
 def tick_metrics(events: DataFrame, timeout_s: int = TIMEOUT_SECONDS, tick_s: int = TICK_SECONDS,
-                 chunk_s: int = CHUNK_SECONDS, with_spans: bool = False) -> DataFrame:
+                 chunk_s: int = CHUNK_SECONDS, with_spans: bool = False, by_ip: bool = False) -> DataFrame:
     """Session counters per tick, computed on event time.
 
     At tick T only events before T count. A session is active at T when T minus
     its last event before T is under the timeout, new when also begun in
     [T - tick, T), and expired at the first tick at least one timeout after its
     last event. One row per tick with an active or expired session.
+
+    All counters are sums over sessions, so with ``by_ip`` the result is kept per
+    (ip, tick) and per-client parts can be recomputed and summed independently.
     """
+    keys = ["ip", "_t"] if by_ip else ["_t"]
     tick_us = tick_s * _US
     timeout_us = timeout_s * _US
     local_events = _chunk_local(events, timeout_s, chunk_s)
@@ -127,7 +131,7 @@ def tick_metrics(events: DataFrame, timeout_s: int = TIMEOUT_SECONDS, tick_s: in
     per = ticks.join(bins, ["ip", "_gs", "_t"], "left")
     w = Window.partitionBy("ip", "_gs").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     per = per.select(
-        "_t", "_gs",
+        "ip", "_t", "_gs",
         F.sum(F.coalesce("_n", F.lit(0))).over(w).alias("_cum"),
         F.max("_last").over(w).alias("_lastb"),
     )
@@ -144,12 +148,12 @@ def tick_metrics(events: DataFrame, timeout_s: int = TIMEOUT_SECONDS, tick_s: in
             F.count_if((span >= 60000) & (span < 600000)).alias("one_to_ten_min"),
             F.count_if(span >= 600000).alias("over_10_min"),
         ]
-    active = per.groupBy("_t").agg(*aggs)
-    expired = sess.select((F.ceil((F.col("_e") + F.lit(timeout_us)) / F.lit(tick_us)) * F.lit(tick_us)).alias("_t")) \
-        .groupBy("_t").agg(F.count(F.lit(1)).alias("expired_sessions"))
-    tick_events = ev.groupBy("_t").agg(F.count(F.lit(1)).alias("tick_events"))
-    out = active.join(expired, "_t", "full").join(tick_events, "_t", "left")
-    cols = [
+    active = per.groupBy(*keys).agg(*aggs)
+    expiry = (F.ceil((F.col("_e") + F.lit(timeout_us)) / F.lit(tick_us)) * F.lit(tick_us)).alias("_t")
+    expired = sess.select("ip", expiry).groupBy(*keys).agg(F.count(F.lit(1)).alias("expired_sessions"))
+    tick_events = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("tick_events"))
+    out = active.join(expired, keys, "full").join(tick_events, keys, "left")
+    cols = (["ip"] if by_ip else []) + [
         F.timestamp_micros("_t").alias("tick"),
         F.coalesce("active_sessions", F.lit(0)).cast("bigint").alias("active_sessions"),
         F.coalesce("new_sessions", F.lit(0)).cast("bigint").alias("new_sessions"),

@@ -104,7 +104,7 @@ def measures(lines: DataFrame, dims: dict[str, int], line_col: str = "line",
     return df.select(*cols)
 
 
-def _rate_aggregate(m: DataFrame, keys: list[str]) -> DataFrame:
+def rate_aggregate(m: DataFrame, keys: list[str]) -> DataFrame:
     g = m.groupBy(*keys).agg(
         F.sum("up").alias("up_bytes"),
         F.sum("down").alias("down_bytes"),
@@ -124,12 +124,12 @@ def _rate_aggregate(m: DataFrame, keys: list[str]) -> DataFrame:
 
 def traffic_by_area(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per (bucket, lac): byte sums, transfer time, total and ratio-of-sums speeds."""
-    return _rate_aggregate(measures(lines, {"lac": 9}, bucket_seconds=bucket_seconds), ["bucket", "lac"])
+    return rate_aggregate(measures(lines, {"lac": 9}, bucket_seconds=bucket_seconds), ["bucket", "lac"])
 
 
 def traffic_by_radio_type(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The same measures per (bucket, rat)."""
-    return _rate_aggregate(measures(lines, {"rat": 17}, bucket_seconds=bucket_seconds), ["bucket", "rat"])
+    return rate_aggregate(measures(lines, {"rat": 17}, bucket_seconds=bucket_seconds), ["bucket", "rat"])
 
 
 def _service_base(lines: DataFrame, bucket_seconds: int) -> DataFrame:
