@@ -182,18 +182,26 @@ def enable_charsets(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
-def _layout_map(legacy: bool) -> Column:
-    entries = []
-    for tag in TAGS:
+_LAYOUT_SCHEMA = ("tag string, names array<string>, offs array<int>, widths array<int>, n_basic int, total int, "
+                  "ext_qualifier string, common_idx array<int>, caller_idx int, start_idx int, callee_idx int, "
+                  "area_idx int")
+
+
+def layout_table(spark: SparkSession, legacy: bool = False) -> DataFrame:
+    """One row per tag: field names, offsets, widths and the positions of the key and Common fields.
+
+    Eleven rows whatever the data, so it is broadcast to the decoders.
+    """
+    rows = []
+    for tag, (_, _, qual) in TAGS.items():
         names, offs, widths, n_basic, total = layout(tag, legacy)
-        entries += [F.lit(tag), F.struct(
-            F.array(*[F.lit(n) for n in names]).alias("names"),
-            F.array(*[F.lit(o) for o in offs]).alias("offs"),
-            F.array(*[F.lit(w) for w in widths]).alias("widths"),
-            F.lit(n_basic).alias("n_basic"),
-            F.lit(total).alias("total"),
-        )]
-    return F.create_map(*entries)
+        pos = {n: i for i, n in enumerate(names)}
+        common = COMMON_FIELDS + (["acct_balance_b"] if tag in BILL_TAGS else []) + ["xd_type"]
+        start = "Show_time" if tag in BILL_TAGS else "start_time"
+        callee = pos["B_subno"] if tag in CALLEE_TAGS else -1
+        rows.append((tag, names, offs, widths, n_basic, total, qual, [pos[c] for c in common], pos["subno"],
+                     pos[start], callee, pos["Switch_flag"]))
+    return spark.createDataFrame(rows, _LAYOUT_SCHEMA)
 
 
 def slice_text(record: Column, offset: int | Column, width: int | Column, charset: str = CHARSET) -> Column:
@@ -205,10 +213,13 @@ def slice_text(record: Column, offset: int | Column, width: int | Column, charse
 
 def with_layout(records: DataFrame, record_col: str = "record", legacy: bool = False) -> DataFrame:
     """Attach ``tag``, the chosen layout ``_L`` and an ``error`` reason (null when decodable)."""
-    enable_charsets(records.sparkSession)
+    spark = records.sparkSession
+    enable_charsets(spark)
     rec = F.col(record_col)
-    tag = F.decode(F.substring(rec, 1, 2), "ISO-8859-1")
-    df = records.withColumn("tag", tag).withColumn("_L", F.try_element_at(_layout_map(legacy), F.col("tag")))
+    lay = layout_table(spark, legacy)
+    lay = lay.select("tag", F.struct(*[c for c in lay.columns if c != "tag"]).alias("_L"))
+    df = records.withColumn("tag", F.decode(F.substring(rec, 1, 2), "ISO-8859-1"))
+    df = df.join(F.broadcast(lay), "tag", "left")
     err = (F.when(rec.isNull(), F.lit("null record"))
            .when(F.col("_L").isNull(), F.concat(F.lit("unknown tag "), F.col("tag")))
            .when(F.octet_length(rec) < F.col("_L.total"),
@@ -223,11 +234,18 @@ def decoded_values(record_col: str = "record") -> Column:
                        lambda x: slice_text(rec, x["o"], x["w"]))
 
 
+def decode_values(records: DataFrame, record_col: str = "record", legacy: bool = False,
+                  keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """Decodable records with ``tag``, the layout ``_L`` and ``_values`` (field texts in layout order)."""
+    df = with_layout(records, record_col, legacy).where(F.col("error").isNull())
+    return df.select(*keep, "tag", "_L", decoded_values(record_col).alias("_values"))
+
+
 def decode(records: DataFrame, record_col: str = "record", legacy: bool = False,
            keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """Decodable records as ``tag`` and ``fields`` (field name -> text)."""
-    df = with_layout(records, record_col, legacy).where(F.col("error").isNull())
-    return df.select(*keep, "tag", F.map_from_arrays(F.col("_L.names"), decoded_values(record_col)).alias("fields"))
+    df = decode_values(records, record_col, legacy, keep)
+    return df.select(*keep, "tag", F.map_from_arrays(F.col("_L.names"), F.col("_values")).alias("fields"))
 
 
 def rejected(records: DataFrame, record_col: str = "record", legacy: bool = False) -> DataFrame:
@@ -247,47 +265,40 @@ def line_offsets(lines: DataFrame, record_col: str = "record", newline_bytes: in
     return once.withColumn("byte_offset", F.coalesce(F.sum(size).over(w), F.lit(0)).cast("bigint"))
 
 
-def _f(name: str) -> Column:
-    return F.col("fields")[name]
-
-
 def keyed(decoded: DataFrame) -> DataFrame:
-    """Add ``caller``, ``start`` and ``callee`` (empty for tags without one), padding kept."""
-    is_bill = F.col("tag").isin(*BILL_TAGS)
-    return decoded.withColumn("caller", _f("subno")) \
-        .withColumn("start", F.when(is_bill, _f("Show_time")).otherwise(_f("start_time"))) \
-        .withColumn("callee", F.when(F.col("tag").isin(*CALLEE_TAGS), _f("B_subno")).otherwise(F.lit("")))
-
+    """Add ``caller``, ``start`` and ``callee`` (empty for tags without one), padding kept.
 
-def _join_fields(names: Sequence[str]) -> Column:
-    return F.concat_ws("|", *[_f(n) for n in names])
+    Takes the output of :func:`decode_values`; positions come from the layout row.
+    """
+    v = F.col("_values")
+    return decoded.withColumn("caller", F.get(v, F.col("_L.caller_idx"))) \
+        .withColumn("start", F.get(v, F.col("_L.start_idx"))) \
+        .withColumn("callee", F.when(F.col("_L.callee_idx") >= 0, F.get(v, F.col("_L.callee_idx"))).otherwise(F.lit("")))
 
 
 def to_cells(decoded_with_offsets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cells of each decoded record in family ``Info`` under caller|start|callee|tag|file|offset.
 
     Cells: EventFormatType (the tag), Area (Switch_flag), CBE_Basic (basic
-    section, absent for bills), the tag's extended section and Common.
+    section, absent for bills), the tag's extended section and Common. Takes the
+    output of :func:`decode_values` with ``byte_offset`` kept.
     """
     df = keyed(decoded_with_offsets)
+    v = F.col("_values")
+    n_basic = F.col("_L.n_basic")
     row_key = F.concat_ws("|", "caller", "start", "callee", "tag", "file_name",
                           F.format_string("%09d", F.col("byte_offset")))
-    per_tag = []
-    for tag, (basic, ext, qual) in TAGS.items():
-        names = [n for n, _ in section(ext)]
-        basic_names = [n for n, _ in section(basic)] if basic else []
-        common = COMMON_FIELDS + (["acct_balance_b"] if tag in BILL_TAGS else []) + ["xd_type"]
-        items = [F.struct(F.lit("EventFormatType").alias("q"), F.col("tag").alias("v")),
-                 F.struct(F.lit("Area").alias("q"), _f("Switch_flag").alias("v"))]
-        if basic:
-            items.append(F.struct(F.lit("CBE_Basic").alias("q"), _join_fields(basic_names).alias("v")))
-        items.append(F.struct(F.lit(qual).alias("q"), _join_fields(names).alias("v")))
-        items.append(F.struct(F.lit("Common").alias("q"), _join_fields(common).alias("v")))
-        per_tag.append((tag, F.array(*items)))
-    cells_expr = None
-    for tag, arr in per_tag:
-        cells_expr = F.when(F.col("tag") == tag, arr) if cells_expr is None else cells_expr.when(F.col("tag") == tag, arr)
-    out = df.select(*keep, row_key.alias("row_key"), F.explode(cells_expr).alias("_c"))
+    basic = F.concat_ws("|", F.slice(v, F.lit(1), n_basic))
+    ext = F.concat_ws("|", F.slice(v, n_basic + 1, F.size(v) - n_basic))
+    common = F.concat_ws("|", F.transform(F.col("_L.common_idx"), lambda i: F.get(v, i)))
+    items = F.array(
+        F.struct(F.lit("EventFormatType").alias("q"), F.col("tag").alias("v")),
+        F.struct(F.lit("Area").alias("q"), F.get(v, F.col("_L.area_idx")).alias("v")),
+        F.when(n_basic > 0, F.struct(F.lit("CBE_Basic").alias("q"), basic.alias("v"))),
+        F.struct(F.col("_L.ext_qualifier").alias("q"), ext.alias("v")),
+        F.struct(F.lit("Common").alias("q"), common.alias("v")),
+    )
+    out = df.select(*keep, row_key.alias("row_key"), F.explode(F.filter(items, lambda x: x.isNotNull())).alias("_c"))
     return out.select(*keep, "row_key", F.lit(FAMILY).alias("family"), F.col("_c.q").alias("qualifier"),
                       F.col("_c.v").alias("value"))
 
@@ -354,7 +365,8 @@ def delimited_filter(messages: DataFrame, numbers: DataFrame, value_col: str = "
 
 
 def duplicate_sequence(decoded: DataFrame) -> DataFrame:
-    """Number accepted records per file and within consecutive runs of equal (caller, start).
+    """Number accepted records (output of :func:`decode_values`) per file and within consecutive
+    runs of equal (caller, start).
 
     row_key = caller|start|run index (4 digits)|file id|seq_no (9 digits).
     """
@@ -369,3 +381,14 @@ def duplicate_sequence(decoded: DataFrame) -> DataFrame:
     key = F.concat_ws("|", "caller", "start", F.format_string("%04d", F.col("run_index")), file_id("file_name"),
                       F.format_string("%09d", F.col("seq_no")))
     return df.select("file_name", "line_no", "seq_no", "run_index", key.alias("row_key"))
+
+
+def decode_legacy(lines: DataFrame, record_col: str = "record", header_lines: int = 1) -> DataFrame:
+    """Older-layout files: skip each file's header line(s), decode with 24-byte numbers, add the file id.
+
+    ``line_no`` is the 0-based position in the file, so the header is a plain
+    filter and needs no window.
+    """
+    body = lines.where(F.col("line_no") >= header_lines)
+    out = decode(body, record_col, legacy=True)
+    return out.select("file_name", "line_no", file_id("file_name").alias("file_id"), "tag", "fields")

@@ -3,29 +3,24 @@
 The graph is an edge table ``(src, dst, weight)`` on the natural vertex keys
 (phone numbers); vertices are all endpoints. Every algorithm is a driver loop
 of joins and aggregates; only counts and convergence norms reach the driver.
-Lineage is cut with reliable ``checkpoint()`` into the session's checkpoint
-folder (see :func:`callflow.session.checkpoint_root`), so an iteration
-survives the loss of executors.
+Each round is materialized as Parquet in the session's shared checkpoint
+folder (:class:`callflow.session.StepStore`): lineage stays short, a lost
+executor costs at most one round, and every round is planned with true sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callflow.operators.delimited import call_pairs
-from callflow.session import checkpoint_root
+from callflow.session import StepStore
 
 RESET = 0.15
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def call_graph(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     """One directed edge per (caller, callee) pair, weighted by the number of calls."""
     pairs = call_pairs(lines, delimiter)
@@ -60,13 +55,14 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def _peel(edges: DataFrame, keep: Callable[[DataFrame], DataFrame], max_rounds: int) -> tuple[DataFrame, int]:
     """Remove vertices failing ``keep`` until none fails; returns surviving edges and rounds used."""
-    current = _checkpoint(edges.select("src", "dst", "weight"))
+    store = StepStore(edges.sparkSession, "peel")
+    current = store(edges.select("src", "dst", "weight"))
     n_edges = current.count()
     for rounds in range(1, max_rounds + 1):
         survivors = keep(degrees(current)).select("vertex")
         nxt = current.join(survivors.withColumnRenamed("vertex", "src"), "src", "left_semi") \
             .join(survivors.withColumnRenamed("vertex", "dst"), "dst", "left_semi").select("src", "dst", "weight")
-        nxt = _checkpoint(nxt)
+        nxt = store(nxt)
         n_next = nxt.count()
         if n_next == n_edges:
             return nxt, rounds
@@ -81,7 +77,11 @@ def kcore_edges(edges: DataFrame, k: int, max_rounds: int = 10_000) -> DataFrame
 
 
 def kcore(edges: DataFrame, k: int, max_rounds: int = 10_000) -> DataFrame:
-    """Vertices of the k-core with their degree inside the core."""
+    """Vertices of the k-core with their degree inside the core.
+
+    One level is peeled directly (few rounds); for all levels at once use
+    :func:`core_numbers` and :func:`core_sizes`.
+    """
     core = kcore_edges(edges, k, max_rounds)
     return degrees(core).select("vertex", F.col("degree").alias("core_degree"))
 
@@ -101,10 +101,11 @@ def kcore_levels(edges: DataFrame, kmin: int = 1, kmax: int = 10, max_rounds: in
     """
     levels: list[tuple[int, int, int]] = []
     last = prev = None
+    store = StepStore(edges.sparkSession, "core-levels", keep=2)
     current = edges.select("src", "dst", "weight")
     for k in range(kmin, kmax + 1):
         current = kcore_edges(current, k, max_rounds)
-        verts = _checkpoint(vertices(current))
+        verts = store(vertices(current))
         nv, ne = verts.count(), current.count()
         levels.append((k, nv, ne))
         if nv == 0:
@@ -113,10 +114,78 @@ def kcore_levels(edges: DataFrame, kmin: int = 1, kmax: int = 10, max_rounds: in
     return levels, last, prev
 
 
+def _edge_ends(edges: DataFrame) -> DataFrame:
+    """Each edge seen from both ends as (v, u): v's incident edge to neighbour u. A self-loop gives two."""
+    return edges.select(F.col("src").alias("v"), F.col("dst").alias("u")).unionAll(
+        edges.select(F.col("dst").alias("v"), F.col("src").alias("u")))
+
+
+def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Core number of every vertex (largest k whose k-core holds it), degree = in + out.
+
+    Distributed h-index iteration: start from the degree; each round a vertex's
+    estimate becomes the largest x such that at least x of its incident edge ends
+    lead to neighbours with estimate >= x. Estimates only fall and stop at the core
+    numbers. Per vertex only a histogram of neighbour estimates is built
+    (pre-aggregated before the shuffle), so a vertex with millions of callers is
+    never collected into a list.
+    """
+    store = StepStore(edges.sparkSession, "cores")
+    ends = StepStore(edges.sparkSession, "core-ends", keep=1)(_edge_ends(edges.select("src", "dst")))
+    est = store(ends.groupBy("v").agg(F.count(F.lit(1)).alias("est")).withColumnRenamed("v", "vertex"))
+    for _ in range(max_rounds):
+        nb = ends.join(est.select(F.col("vertex").alias("u"), F.col("est").alias("e")), "u")
+        hist = nb.groupBy("v", "e").agg(F.count(F.lit(1)).alias("c"))
+        ge = F.sum("c").over(Window.partitionBy("v").orderBy(F.col("e").desc())
+                             .rowsBetween(Window.unboundedPreceding, 0))
+        h = hist.withColumn("ge", ge).groupBy("v").agg(F.max(F.least("e", "ge")).alias("h"))
+        new = est.join(h.withColumnRenamed("v", "vertex"), "vertex").select(
+            "vertex", F.least("est", "h").alias("est"), (F.col("h") < F.col("est")).alias("_changed"))
+        new = store(new)
+        if new.where("_changed").isEmpty():
+            return new.select("vertex", F.col("est").alias("core"))
+        est = new.drop("_changed")
+    raise RuntimeError(f"core numbers did not converge within {max_rounds} rounds")
+
+
+def core_sizes(edges: DataFrame, cores: DataFrame, kmax: int) -> DataFrame:
+    """Vertices and edges of the k-core for k = 1..kmax, ending after the first empty core.
+
+    The k-core holds the vertices with core >= k and the edges with both ends in
+    it, so both counts are cumulative sums over core levels (from the top) of a
+    per-level histogram; the histogram has one row per distinct level.
+    """
+    spark = edges.sparkSession
+    c = cores.select("vertex", "core")
+    e = edges.select("src", "dst").join(c.select(F.col("vertex").alias("src"), F.col("core").alias("cs")), "src") \
+        .join(c.select(F.col("vertex").alias("dst"), F.col("core").alias("cd")), "dst") \
+        .select(F.least("cs", "cd").alias("level"), F.lit(0).alias("nv"), F.lit(1).alias("ne"))
+    v = c.select(F.col("core").alias("level"), F.lit(1).alias("nv"), F.lit(0).alias("ne"))
+    grid = spark.range(1, kmax + 1).select(F.col("id").cast("bigint").alias("level"), F.lit(0).alias("nv"),
+                                           F.lit(0).alias("ne"))
+    per = v.unionByName(e).withColumn("level", F.col("level").cast("bigint")).unionByName(grid) \
+        .groupBy("level").agg(F.sum("nv").alias("nv"), F.sum("ne").alias("ne"))
+    top = Window.orderBy(F.col("level").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cum = per.select("level", F.sum("nv").over(top).alias("vertices"), F.sum("ne").over(top).alias("edges"))
+    cum = cum.where((F.col("level") >= 1) & (F.col("level") <= kmax))
+    prev = F.lag("vertices").over(Window.orderBy("level"))
+    out = cum.withColumn("_prev", prev).where((F.col("level") == 1) | (F.col("_prev") > 0))
+    return out.select(F.col("level").cast("int").alias("k"), F.col("vertices").cast("bigint"),
+                      F.col("edges").cast("bigint"))
+
+
+def core_members(edges: DataFrame, cores: DataFrame, k: int) -> DataFrame:
+    """Vertices of the k-core with their degree inside it."""
+    inside = cores.where(F.col("core") >= k).select("vertex")
+    ends = _edge_ends(edges.select("src", "dst")) \
+        .join(inside.withColumnRenamed("vertex", "v"), "v", "left_semi") \
+        .join(inside.withColumnRenamed("vertex", "u"), "u", "left_semi")
+    return ends.groupBy(F.col("v").alias("vertex")).agg(F.count(F.lit(1)).alias("core_degree"))
+
+
 def _factors(edges: DataFrame, weighted: bool) -> DataFrame:
     """Edges with the share of the source's rank each one carries: w / W(src) or 1 / outdeg(src)."""
     num = F.col("weight").cast("double") if weighted else F.lit(1.0)
-    from pyspark.sql import Window
     total = F.sum(num).over(Window.partitionBy("src"))
     return edges.select("src", "dst", (num / total).alias("c"))
 
@@ -140,14 +209,17 @@ def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float =
     remaining rounds: each round shrinks the L1 change by at least (1 - reset),
     so the rest is bounded by norm * (1 - reset) / reset.
     """
-    verts = _checkpoint(vertices(edges))
-    factors = _checkpoint(_factors(edges, weighted))
+    store = StepStore(edges.sparkSession, "pagerank")
+    verts = StepStore(edges.sparkSession, "pagerank-graph", keep=2)(vertices(edges))
+    factors = StepStore(edges.sparkSession, "pagerank-edges", keep=2)(_factors(edges, weighted))
     ranks = verts.select("vertex", F.lit(float(start)).alias("r"))
     for i in range(1, rounds + 1):
         new = _step(ranks, factors, verts, reset)
         check = tolerance is not None and (i % checkpoint_every == 0 or i == rounds)
-        if i % checkpoint_every == 0 or i == rounds:
-            new = _checkpoint(new)
+        # The round before a check is stored too, so the check compares two stored rounds.
+        before_check = tolerance is not None and (i + 1) % checkpoint_every == 0
+        if i % checkpoint_every == 0 or i == rounds or before_check:
+            new = store(new)
         if check and i < rounds:
             norm = new.join(ranks.withColumnRenamed("r", "r0"), "vertex") \
                 .agg(F.sum(F.abs(F.col("r") - F.col("r0"))).alias("n")).first()["n"] or 0.0
@@ -162,25 +234,26 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float =
     """Delta PageRank: only vertices just updated with delta > tolerance send, until nothing is sent.
 
     Start r = d = reset everywhere. Senders pass d(u) * c(u, v); each receiver sets
-    d = (1 - reset) * received, adds it to r and is just updated.
+    d = (1 - reset) * received, adds it to r and is just updated. One stored
+    state per round; the loop ends when no vertex is left to send.
     """
-    verts = _checkpoint(vertices(edges))
-    factors = _checkpoint(_factors(edges, weighted))
-    state = verts.select("vertex", F.lit(reset).alias("r"), F.lit(reset).alias("d"), F.lit(True).alias("upd"))
+    store = StepStore(edges.sparkSession, "delta-pagerank")
+    verts = StepStore(edges.sparkSession, "delta-pagerank-graph", keep=2)(vertices(edges))
+    factors = StepStore(edges.sparkSession, "delta-pagerank-edges", keep=2)(_factors(edges, weighted))
+    state = verts.select("vertex", F.lit(reset).alias("r"), F.lit(reset).alias("d"),
+                         F.lit(reset > tolerance).alias("send"))
     for _ in range(max_rounds):
-        senders = state.where(F.col("upd") & (F.col("d") > tolerance)).select(F.col("vertex").alias("src"), "d")
+        senders = state.where("send").select(F.col("vertex").alias("src"), "d")
         msgs = factors.join(senders, "src").groupBy("dst").agg(F.sum(F.col("d") * F.col("c")).alias("m"))
-        msgs = _checkpoint(msgs)
-        if msgs.isEmpty():
-            return state.select("vertex", F.col("r").alias("page_rank"))
         recv = msgs.select(F.col("dst").alias("vertex"), (F.lit(1 - reset) * F.col("m")).alias("nd"))
-        j = state.join(recv, "vertex", "left")
-        state = _checkpoint(j.select(
+        state = store(state.join(recv, "vertex", "left").select(
             "vertex",
             (F.col("r") + F.coalesce("nd", F.lit(0.0))).alias("r"),
             F.coalesce("nd", F.col("d")).alias("d"),
-            F.col("nd").isNotNull().alias("upd"),
+            (F.col("nd").isNotNull() & (F.col("nd") > tolerance)).alias("send"),
         ))
+        if state.where("send").isEmpty():
+            return state.select("vertex", F.col("r").alias("page_rank"))
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 

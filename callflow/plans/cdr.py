@@ -70,7 +70,7 @@ def cdr_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def _cells(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     located = cdr.line_offsets(records)
-    decoded = cdr.decode(located, keep=("file_name", "line_no", "byte_offset", *keep))
+    decoded = cdr.decode_values(located, keep=("file_name", "line_no", "byte_offset", *keep))
     return cdr.to_cells(decoded, keep=keep)
 
 
@@ -110,5 +110,5 @@ def delimited_cdr_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def cdr_duplicate_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Per-file and per-run numbering of decodable records, keying repeated records apart."""
-    decoded = cdr.decode(_records(spark, base).dropDuplicates(["file_name", "line_no"]))
+    decoded = cdr.decode_values(_records(spark, base).dropDuplicates(["file_name", "line_no"]))
     return cdr.duplicate_sequence(decoded)

@@ -58,8 +58,8 @@ def weighted_kcore(spark: SparkSession, base: str) -> DataFrame:
 
 def kcore_report(spark: SparkSession, base: str) -> DataFrame:
     """Vertices and edges of each k-core for k = 1..10, ending after the first empty core."""
-    levels, _, _ = g.kcore_levels(_edges(spark, base), 1, 10)
-    return spark.createDataFrame(levels, "k int, vertices bigint, edges bigint")
+    edges = _edges(spark, base)
+    return g.core_sizes(edges, g.core_numbers(edges), 10)
 
 
 def pagerank(spark: SparkSession, base: str) -> DataFrame:

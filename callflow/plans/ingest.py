@@ -54,7 +54,7 @@ def json_upsert_cells(spark: SparkSession, base: str) -> DataFrame:
                         "qualifier", "value")
 
 
-def json_upsert_rejects(spark: SparkSession, base: str) -> DataFrame:
+def upsert_rejects(spark: SparkSession, base: str) -> DataFrame:
     """How many upsert messages were rejected."""
     return env.rejected_count(read_table(spark, base, "upsert_messages"))
 

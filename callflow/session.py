@@ -74,3 +74,34 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class StepStore:
+    """Materializes the steps of an iterative job as Parquet in the shared work folder.
+
+    Each step is written and read back, which cuts lineage and gives the next
+    step true size statistics (a checkpointed plan keeps the estimates of the
+    plan it came from, and join estimates multiply over rounds). Only steps
+    written by this store are removed, and the newest ``keep`` stay.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, keep: int = 3):
+        self.spark, self.root, self.keep = spark, work_path(spark, name), keep
+        self.steps: list[str] = []
+
+    def __call__(self, df):
+        path = f"{self.root}/step-{len(self.steps):05d}"
+        df.write.mode("overwrite").parquet(path)
+        self.steps.append(path)
+        for old in self.steps[:-self.keep]:
+            if old:
+                delete_path(self.spark, old)
+        self.steps = [None] * max(0, len(self.steps) - self.keep) + self.steps[-self.keep:]
+        return self.spark.read.parquet(path)

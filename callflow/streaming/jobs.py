@@ -244,7 +244,7 @@ class CdrFilterLoad(_Job):
         located = cdr.line_offsets(batch.select("file_name", "line_no", "record"))
         kept = cdr.number_filter(located, self.numbers)
         self.rejects.write(cdr.rejected(kept).select("file_name", "line_no", "error"), batch_id)
-        decoded = cdr.decode(kept, keep=("file_name", "line_no", "byte_offset"))
+        decoded = cdr.decode_values(kept, keep=("file_name", "line_no", "byte_offset"))
         self.cells.write(cdr.to_cells(decoded), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:

@@ -72,7 +72,7 @@ def test_cells_and_key(spark):
 
 def test_duplicate_runs(spark):
     recs = [build("01", {"subno": s, "start_time": "20260301000000"}) for s in ("A", "A", "B", "A")]
-    out = cdr.duplicate_sequence(cdr.decode(_records(spark, recs))).orderBy("line_no").collect()
+    out = cdr.duplicate_sequence(cdr.decode_values(_records(spark, recs))).orderBy("line_no").collect()
     assert [r.run_index for r in out] == [0, 1, 0, 0]
     assert [r.seq_no for r in out] == [0, 1, 2, 3]
     assert out[1].row_key.split("|")[2:] == ["0001", "0000000007", "000000001"]

@@ -45,9 +45,12 @@ def test_kcore_matches_plain_peeling(spark):
     base = table_dir("sf0.001")
     edges = jobs.call_graph(spark, base)
     pairs = [(r.src, r.dst) for r in edges.collect()]
+    cores = g.core_numbers(edges)
     for k in (2, 3):
         _, keep = _peel_python(pairs, k)
         assert {r.vertex for r in g.kcore(edges, k).collect()} == keep
+        got = {(r.vertex, r.core_degree) for r in g.core_members(edges, cores, k).collect()}
+        assert got == {(r.vertex, r.core_degree) for r in g.kcore(edges, k).collect()}
 
 
 def test_pagerank_goldens(spark):
@@ -75,6 +78,15 @@ def test_matches_sql(spark, name):
     assert assert_same_as_sql(getattr(jobs, name)(spark, base), getattr(jobs, name.upper() + "_SQL"), base) > 0
 
 
+def test_core_sizes_match_peeling_levels(spark):
+    base = table_dir("sf0.001")
+    edges = jobs.call_graph(spark, base)
+    got = [(r.k, r.vertices, r.edges) for r in jobs.kcore_report(spark, base).orderBy("k").collect()]
+    levels, last, prev = g.kcore_levels(edges, 1, 10)
+    assert got == levels
+    assert last is not None and prev is not None
+
+
 def test_report_levels_nested(spark):
     rows = jobs.kcore_report(spark, table_dir("sf0.001")).orderBy("k").collect()
     assert rows[0].k == 1
