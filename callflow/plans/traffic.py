@@ -140,6 +140,13 @@ def service_traffic_share(spark: SparkSession, base: str) -> DataFrame:
     return tr.service_traffic_share(_feed(spark, base))
 
 
+def kpi_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Area and service KPIs of the whole feed as ``f:c`` cells of the KPI table."""
+    lines = _feed(spark, base)
+    return tr.area_kpi_cells(tr.traffic_by_area(lines)).unionByName(
+        tr.service_kpi_cells(tr.service_traffic_share(lines)))
+
+
 def configured_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Records, uplink bytes and raw transfer time grouped by radio type and APN."""
     return tr.configured_aggregate(_feed(spark, base), keys=[("rat", 17), ("apn", 16)])

@@ -110,6 +110,7 @@ class TrafficKpiLoad(_Job):
 # Session report
 # ---------------------------------------------------------------------------
 
+_CELLS4 = "row_key string, family string, qualifier string, value string"
 _EVENTS = "file_name string, line_no bigint, ip string, ts timestamp, line string"
 REPORT_COUNTERS = ["active_sessions", "new_sessions", "expired_sessions", "tick_events", "session_events",
                    "total_session_ms", "under_1_min", "one_to_ten_min", "over_10_min"]
@@ -130,6 +131,7 @@ class SessionReport(_Job):
         self.events = BatchTable(root + "/events", _EVENTS)
         self.parts = BatchTable(root + "/parts", _CONTRIB)
         self.tags = BatchTable(root + "/tagged", _TAGS)
+        self.cells = BatchTable(root + "/counter_cells", _CELLS4)
         self.timeout_s, self.tick_s = timeout_s, tick_s
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -141,15 +143,24 @@ class SessionReport(_Job):
         parts = sessions.tick_metrics(every, self.timeout_s, self.tick_s, with_spans=True, by_ip=True)
         self.parts.write(parts.select("ip", "tick", *REPORT_COUNTERS), batch_id)
         self.tags.write(sessions.tag_events(every, self.timeout_s), batch_id)
+        # Publish the counters of every tick this batch changed, as cells under the newest-first key.
+        ticks = self.parts.read(spark).where(F.col("batch_id") == batch_id).select("tick").distinct()
+        changed = self._report(spark, batch_id).join(ticks, "tick", "left_semi")
+        self.cells.write(sessions.counter_cells(changed), batch_id)
 
-    def result(self, spark: SparkSession) -> DataFrame:
-        parts = self.parts.read(spark)
+    def _report(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        parts = self.parts.read(spark, upto)
         newest = parts.withColumn("_m", F.max("batch_id").over(Window.partitionBy("ip"))).where("batch_id = _m")
         report = newest.groupBy("tick").agg(*[F.sum(c).cast("bigint").alias(c) for c in REPORT_COUNTERS])
         return report.where((F.col("active_sessions") > 0) | (F.col("expired_sessions") > 0))
 
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self._report(spark)
+
     def counter_cells(self, spark: SparkSession) -> DataFrame:
-        return sessions.counter_cells(self.result(spark))
+        """The counter table as written: latest cell per (row key, counter)."""
+        return latest(self.cells.read(spark), ["row_key", "qualifier"], ["batch_id"]).select(
+            "row_key", "family", "qualifier", "value")
 
     def tagged_text(self, spark: SparkSession) -> DataFrame:
         return latest(self.tags.read(spark), ["file_name", "line_no"], ["batch_id"]).select("text")
@@ -229,9 +240,6 @@ class HotelParquet(_Job):
 # CDR loads
 # ---------------------------------------------------------------------------
 
-_CELLS4 = "row_key string, family string, qualifier string, value string"
-
-
 class CdrFilterLoad(_Job):
     """New CDR files: keep watched callers or callees (before decoding), decode, store cells."""
 
