@@ -283,24 +283,45 @@ def fold_row(cells: list[tuple], changes: list[dict], write_ts: int) -> tuple[di
     return state, decisions
 
 
-def _fold_groups(write_ts: int):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        row_key = key[0]
-        stored = pdf[pdf["_kind"] == "cell"]
-        cells = list(zip(stored["family"], stored["qualifier"], stored["ts"], stored["value"]))
-        ch = pdf[pdf["_kind"] == "change"]
-        changes = [
-            {k: (None if (v is None or (isinstance(v, float) and pd.isna(v))) else v) for k, v in r.items()}
-            for r in ch[CHANGE_COLUMNS].to_dict("records")
-        ]
-        for c in changes:
-            for k in ("seq", "ts", "delta"):
-                if c[k] is not None:
-                    c[k] = int(c[k])
+def _clean(v):
+    if v is None or (isinstance(v, float) and pd.isna(v)):
+        return None
+    return v
+
+
+def _fold_partition(write_ts: int):
+    """Fold every row key of a partition sorted by row key; a key may span Arrow batches."""
+    out_cols = ["row_key", "kind", "family", "qualifier", "ts", "value", "seq", "applied"]
+
+    def emit(key, cells, changes):
         state, decisions = fold_row(cells, changes, write_ts)
-        out = [(row_key, "cell", f, q, t, v, None, None) for (f, q), (t, v) in state.items()]
-        out += [(row_key, "decision", None, None, None, None, s, a) for s, a in decisions]
-        return pd.DataFrame(out, columns=["row_key", "kind", "family", "qualifier", "ts", "value", "seq", "applied"])
+        rows = [(key, "cell", f, q, t, v, None, None) for (f, q), (t, v) in state.items()]
+        rows += [(key, "decision", None, None, None, None, s, a) for s, a in decisions]
+        return rows
+
+    def run(batches):
+        key, cells, changes, pending = None, [], [], []
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                if r["row_key"] != key:
+                    if key is not None:
+                        pending += emit(key, cells, changes)
+                    key, cells, changes = r["row_key"], [], []
+                if r["_kind"] == "cell":
+                    cells.append((r["family"], r["qualifier"], int(r["ts"]), r["value"]))
+                else:
+                    c = {k: _clean(r[k]) for k in CHANGE_COLUMNS}
+                    for k in ("seq", "ts", "delta"):
+                        if c[k] is not None:
+                            c[k] = int(c[k])
+                    changes.append(c)
+            if len(pending) >= 10_000:
+                yield pd.DataFrame(pending, columns=out_cols)
+                pending = []
+        if key is not None:
+            pending += emit(key, cells, changes)
+        if pending:
+            yield pd.DataFrame(pending, columns=out_cols)
     return run
 
 
@@ -309,7 +330,9 @@ def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int) -> tuple[
 
     Returns (current cells after the changes, decisions (seq, applied) of the
     guarded changes). Rows without changes keep their current cells without
-    entering the fold.
+    entering the fold. Rows with changes are hash-partitioned and sorted by row
+    key, and each partition is folded in one streaming pass over its Arrow
+    batches.
     """
     current = newest(cells)
     changed = changes.select("row_key").distinct()
@@ -322,7 +345,9 @@ def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int) -> tuple[
                                                      ("check_family", "string"), ("check_qualifier", "string"),
                                                      ("expected", "binary"))]
     ).unionByName(chg.withColumn("_kind", F.lit("change")))
-    folded = both.groupBy("row_key").applyInPandas(_fold_groups(write_ts), _FOLD_SCHEMA)
+    parts = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = both.repartition(parts, "row_key").sortWithinPartitions("row_key")
+    folded = ordered.mapInPandas(_fold_partition(write_ts), _FOLD_SCHEMA)
     new_cells = folded.where(F.col("kind") == "cell").select(*CELL_COLUMNS).unionByName(untouched)
     decisions = folded.where(F.col("kind") == "decision").select("seq", "applied")
     return new_cells, decisions

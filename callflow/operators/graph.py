@@ -191,10 +191,15 @@ def _factors(edges: DataFrame, weighted: bool) -> DataFrame:
 
 
 def _step(ranks: DataFrame, factors: DataFrame, verts: DataFrame, reset: float) -> DataFrame:
+    """One round: every vertex's received rank, with zero rows for vertices nobody links to.
+
+    A union and one (partially aggregated) sum per vertex: one shuffle per round.
+    """
     contrib = factors.join(ranks.withColumnRenamed("vertex", "src"), "src") \
-        .groupBy("dst").agg(F.sum(F.col("r") * F.col("c")).alias("s"))
-    new = verts.join(contrib.withColumnRenamed("dst", "vertex"), "vertex", "left")
-    return new.select("vertex", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("r"))
+        .select(F.col("dst").alias("vertex"), (F.col("r") * F.col("c")).alias("x"))
+    every = verts.select("vertex", F.lit(0.0).alias("x")).unionByName(contrib)
+    s = every.groupBy("vertex").agg(F.sum("x").alias("s"))
+    return s.select("vertex", (F.lit(reset) + F.lit(1 - reset) * F.col("s")).alias("r"))
 
 
 def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float = 1.0, weighted: bool = False,
@@ -244,13 +249,18 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float =
                          F.lit(reset > tolerance).alias("send"))
     for _ in range(max_rounds):
         senders = state.where("send").select(F.col("vertex").alias("src"), "d")
-        msgs = factors.join(senders, "src").groupBy("dst").agg(F.sum(F.col("d") * F.col("c")).alias("m"))
-        recv = msgs.select(F.col("dst").alias("vertex"), (F.lit(1 - reset) * F.col("m")).alias("nd"))
-        state = store(state.join(recv, "vertex", "left").select(
+        msgs = factors.join(senders, "src").select(
+            F.col("dst").alias("vertex"), F.lit(None).cast("double").alias("r"), F.lit(None).cast("double").alias("d"),
+            (F.col("d") * F.col("c")).alias("m"))
+        rows = state.select("vertex", "r", "d", F.lit(None).cast("double").alias("m")).unionByName(msgs)
+        # One sum per vertex: its old state and what it received (null when nothing arrived).
+        g = rows.groupBy("vertex").agg(F.max("r").alias("r"), F.max("d").alias("d"), F.sum("m").alias("m"))
+        nd = F.lit(1 - reset) * F.col("m")
+        state = store(g.select(
             "vertex",
-            (F.col("r") + F.coalesce("nd", F.lit(0.0))).alias("r"),
-            F.coalesce("nd", F.col("d")).alias("d"),
-            (F.col("nd").isNotNull() & (F.col("nd") > tolerance)).alias("send"),
+            (F.col("r") + F.coalesce(nd, F.lit(0.0))).alias("r"),
+            F.coalesce(nd, F.col("d")).alias("d"),
+            (F.col("m").isNotNull() & (nd > tolerance)).alias("send"),
         ))
         if state.where("send").isEmpty():
             return state.select("vertex", F.col("r").alias("page_rank"))
