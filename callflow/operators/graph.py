@@ -53,20 +53,27 @@ def degrees(edges: DataFrame) -> DataFrame:
                     (deg * (F.col("strength") + 1)).cast("bigint").alias("score"))
 
 
-def _peel(edges: DataFrame, keep: Callable[[DataFrame], DataFrame], max_rounds: int) -> tuple[DataFrame, int]:
-    """Remove vertices failing ``keep`` until none fails; returns surviving edges and rounds used."""
+def _peel(edges: DataFrame, keep: Callable[[DataFrame], DataFrame], max_rounds: int,
+          check_every: int = 1) -> tuple[DataFrame, int]:
+    """Remove vertices failing ``keep`` until none fails; returns surviving edges and rounds used.
+
+    Edges only ever leave and a round that removes nothing changes nothing, so
+    the edge count is checked every ``check_every`` rounds: an equal count over
+    that span means the core is reached.
+    """
     store = StepStore(edges.sparkSession, "peel")
     current = store(edges.select("src", "dst", "weight"))
     n_edges = current.count()
     for rounds in range(1, max_rounds + 1):
         survivors = keep(degrees(current)).select("vertex")
-        nxt = current.join(survivors.withColumnRenamed("vertex", "src"), "src", "left_semi") \
+        current = current.join(survivors.withColumnRenamed("vertex", "src"), "src", "left_semi") \
             .join(survivors.withColumnRenamed("vertex", "dst"), "dst", "left_semi").select("src", "dst", "weight")
-        nxt = store(nxt)
-        n_next = nxt.count()
-        if n_next == n_edges:
-            return nxt, rounds
-        current, n_edges = nxt, n_next
+        if rounds % check_every == 0:
+            current = store(current)
+            n_next = current.count()
+            if n_next == n_edges:
+                return current, rounds
+            n_edges = n_next
     raise RuntimeError(f"peeling did not converge within {max_rounds} rounds")
 
 
@@ -120,7 +127,7 @@ def _edge_ends(edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("v"), F.col("src").alias("u")))
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(edges: DataFrame, max_rounds: int = 10_000, check_every: int = 1) -> DataFrame:
     """Core number of every vertex (largest k whose k-core holds it), degree = in + out.
 
     Distributed h-index iteration: start from the degree; each round a vertex's
@@ -132,19 +139,22 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     store = StepStore(edges.sparkSession, "cores")
     ends = StepStore(edges.sparkSession, "core-ends", keep=1)(_edge_ends(edges.select("src", "dst")))
-    est = store(ends.groupBy("v").agg(F.count(F.lit(1)).alias("est")).withColumnRenamed("v", "vertex"))
-    for _ in range(max_rounds):
+    est = store(ends.groupBy("v").agg(F.count(F.lit(1)).alias("est")).withColumnRenamed("v", "vertex")
+                .withColumn("_moved", F.lit(False)))
+    for i in range(1, max_rounds + 1):
         nb = ends.join(est.select(F.col("vertex").alias("u"), F.col("est").alias("e")), "u")
         hist = nb.groupBy("v", "e").agg(F.count(F.lit(1)).alias("c"))
         ge = F.sum("c").over(Window.partitionBy("v").orderBy(F.col("e").desc())
                              .rowsBetween(Window.unboundedPreceding, 0))
         h = hist.withColumn("ge", ge).groupBy("v").agg(F.max(F.least("e", "ge")).alias("h"))
-        new = est.join(h.withColumnRenamed("v", "vertex"), "vertex").select(
-            "vertex", F.least("est", "h").alias("est"), (F.col("h") < F.col("est")).alias("_changed"))
-        new = store(new)
-        if new.where("_changed").isEmpty():
-            return new.select("vertex", F.col("est").alias("core"))
-        est = new.drop("_changed")
+        # Estimates only fall and a stable round stays stable; _moved collects falls since the last check.
+        est = est.join(h.withColumnRenamed("v", "vertex"), "vertex").select(
+            "vertex", F.least("est", "h").alias("est"), ((F.col("h") < F.col("est")) | F.col("_moved")).alias("_moved"))
+        if i % check_every == 0:
+            est = store(est)
+            if est.where("_moved").isEmpty():
+                return est.select("vertex", F.col("est").alias("core"))
+            est = est.withColumn("_moved", F.lit(False))
     raise RuntimeError(f"core numbers did not converge within {max_rounds} rounds")
 
 
@@ -235,19 +245,20 @@ def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float =
 
 
 def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float = RESET, weighted: bool = False,
-                             max_rounds: int = 10_000) -> DataFrame:
+                             max_rounds: int = 10_000, check_every: int = 2) -> DataFrame:
     """Delta PageRank: only vertices just updated with delta > tolerance send, until nothing is sent.
 
     Start r = d = reset everywhere. Senders pass d(u) * c(u, v); each receiver sets
-    d = (1 - reset) * received, adds it to r and is just updated. One stored
-    state per round; the loop ends when no vertex is left to send.
+    d = (1 - reset) * received, adds it to r and is just updated. The loop ends
+    when no vertex is left to send; since such rounds change nothing, the state
+    is stored and checked every ``check_every`` rounds.
     """
     store = StepStore(edges.sparkSession, "delta-pagerank")
     verts = StepStore(edges.sparkSession, "delta-pagerank-graph", keep=2)(vertices(edges))
     factors = StepStore(edges.sparkSession, "delta-pagerank-edges", keep=2)(_factors(edges, weighted))
     state = verts.select("vertex", F.lit(reset).alias("r"), F.lit(reset).alias("d"),
                          F.lit(reset > tolerance).alias("send"))
-    for _ in range(max_rounds):
+    for i in range(1, max_rounds + 1):
         senders = state.where("send").select(F.col("vertex").alias("src"), "d")
         msgs = factors.join(senders, "src").select(
             F.col("dst").alias("vertex"), F.lit(None).cast("double").alias("r"), F.lit(None).cast("double").alias("d"),
@@ -256,14 +267,16 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float =
         # One sum per vertex: its old state and what it received (null when nothing arrived).
         g = rows.groupBy("vertex").agg(F.max("r").alias("r"), F.max("d").alias("d"), F.sum("m").alias("m"))
         nd = F.lit(1 - reset) * F.col("m")
-        state = store(g.select(
+        state = g.select(
             "vertex",
             (F.col("r") + F.coalesce(nd, F.lit(0.0))).alias("r"),
             F.coalesce(nd, F.col("d")).alias("d"),
             (F.col("m").isNotNull() & (nd > tolerance)).alias("send"),
-        ))
-        if state.where("send").isEmpty():
-            return state.select("vertex", F.col("r").alias("page_rank"))
+        )
+        if i % check_every == 0:
+            state = store(state)
+            if state.where("send").isEmpty():
+                return state.select("vertex", F.col("r").alias("page_rank"))
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 
