@@ -325,14 +325,16 @@ def _fold_partition(write_ts: int):
     return run
 
 
-def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int) -> tuple[DataFrame, DataFrame]:
+def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int,
+                  materialize=None) -> tuple[DataFrame, DataFrame]:
     """Apply changes in seq order, per row, to a cell table.
 
     Returns (current cells after the changes, decisions (seq, applied) of the
     guarded changes). Rows without changes keep their current cells without
     entering the fold. Rows with changes are hash-partitioned and sorted by row
     key, and each partition is folded in one streaming pass over its Arrow
-    batches.
+    batches. ``materialize`` (DataFrame -> DataFrame), when given, stores the fold
+    output once so that the cells and the decisions do not each run the fold.
     """
     current = newest(cells)
     changed = changes.select("row_key").distinct()
@@ -348,6 +350,8 @@ def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int) -> tuple[
     parts = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = both.repartition(parts, "row_key").sortWithinPartitions("row_key")
     folded = ordered.mapInPandas(_fold_partition(write_ts), _FOLD_SCHEMA)
+    if materialize is not None:
+        folded = materialize(folded)
     new_cells = folded.where(F.col("kind") == "cell").select(*CELL_COLUMNS).unionByName(untouched)
     decisions = folded.where(F.col("kind") == "decision").select("seq", "applied")
     return new_cells, decisions

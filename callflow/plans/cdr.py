@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callflow.operators import cdr
+from callflow.plans.outputs import side_output, write_and_read
 from callflow.sources.tables import read_table
 
 TEXT_SCAN_LOCATED_SQL = """
@@ -59,7 +60,8 @@ def text_scan_located(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cdr_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Every decodable record as its tag and a map of field name to text."""
+    """Every decodable record as its tag and a map of field name to text; the rest are quarantined."""
+    side_output(cdr.rejected(_records(spark, base)).select("file_name", "line_no", "tag", "error"), "cdr-quarantine")
     return cdr.decode(_records(spark, base).dropDuplicates(["file_name", "line_no"]))
 
 
@@ -75,7 +77,8 @@ def _cells(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def cdr_to_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Cells of every decodable record under caller|start|callee|tag|file|offset keys."""
+    """Cells of every decodable record under caller|start|callee|tag|file|offset keys; the rest are quarantined."""
+    side_output(cdr.rejected(_records(spark, base)).select("file_name", "line_no", "tag", "error"), "cdr-quarantine")
     return _cells(_records(spark, base))
 
 
@@ -84,11 +87,12 @@ def cdr_month_routing(spark: SparkSession, base: str) -> DataFrame:
     return _records(spark, base).select("file_name", "line_no", cdr.month_table("file_name").alias("table_name"))
 
 
-def cdr_month_table_load(spark: SparkSession, base: str) -> DataFrame:
-    """Cells of every decodable record, routed to the table of its billing month."""
+def cdr_month_table_load(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Cells of every decodable record, written to one table per billing month (read back as written)."""
+    side_output(cdr.rejected(_records(spark, base)).select("file_name", "line_no", "tag", "error"), "cdr-quarantine")
     recs = _records(spark, base).withColumn("table_name", cdr.month_table("file_name"))
-    cells = _cells(recs, keep=("table_name",))
-    return cells.select("table_name", "row_key", "family", "qualifier", "value")
+    cells = _cells(recs, keep=("table_name",)).select("table_name", "row_key", "family", "qualifier", "value")
+    return write_and_read(cells, "cdr-months", path, partition_by=["table_name"])
 
 
 def write_month_tables(cells: DataFrame, path: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callflow.operators import cells as kv
 from callflow.operators import envelopes as env
+from callflow.plans.outputs import side_output, write_and_read
 from callflow.sources.tables import read_table
 
 # Writes without their own timestamp use this clock value (2026-03-05 00:00:00 UTC, epoch ms).
@@ -156,10 +157,10 @@ def snapshot_view_count(spark: SparkSession, base: str, view: str = "subscriber_
     return spark.sql(f"SELECT count(*) AS n FROM {view}").first()["n"]
 
 
-def table_put(spark: SparkSession, base: str) -> DataFrame:
-    """The cell table after every ``put`` of the change log (current version per cell)."""
+def table_put(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The cell table after every ``put`` of the change log (current version per cell), as written."""
     puts = _changes(spark, base, "put")
-    return kv.put(_cells(spark, base), puts, WRITE_TS)
+    return write_and_read(kv.put(_cells(spark, base), puts, WRITE_TS), "table-put", path)
 
 
 def table_put_many(spark: SparkSession, base: str) -> DataFrame:
@@ -173,11 +174,12 @@ def table_put_many(spark: SparkSession, base: str) -> DataFrame:
     return kv.put(_cells(spark, base), puts, WRITE_TS, order=F.col("_order"))
 
 
-def table_put_routed(spark: SparkSession, base: str) -> DataFrame:
-    """Every target table after puts that name their table; the profile table starts as ``kv_cells``."""
+def table_put_routed(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every target table after puts that name their table, written in one pass partitioned by table."""
     tables = _cells(spark, base).withColumn("table_name", F.lit(PROFILE_TABLE))
     puts = _changes(spark, base, "put").withColumnRenamed("target_table", "table_name")
-    return kv.put_routed(tables, puts, WRITE_TS)
+    out = kv.put_routed(tables, puts, WRITE_TS)
+    return write_and_read(out, "tables-routed", path, partition_by=["table_name"])
 
 
 def table_put_versioned(spark: SparkSession, base: str) -> DataFrame:
@@ -185,34 +187,46 @@ def table_put_versioned(spark: SparkSession, base: str) -> DataFrame:
     return kv.put_versioned(_cells(spark, base), _changes(spark, base, "put"), MAX_VERSIONS)
 
 
-def table_increment(spark: SparkSession, base: str) -> DataFrame:
-    """Counters of family ``n`` after adding every ``increment`` delta."""
-    return kv.increment(_cells(spark, base), _changes(spark, base, "increment"))
+def table_increment(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Counters of family ``n`` after adding every ``increment`` delta; stored back as 8-byte cells."""
+    counters = write_and_read(kv.increment(_cells(spark, base), _changes(spark, base, "increment")),
+                              "counters", None)
+    side_output(kv.counters_as_cells(counters, WRITE_TS), "counter-cells", path)
+    return counters
 
 
-def table_delete(spark: SparkSession, base: str) -> DataFrame:
-    """Current cells after every row, family and cell ``delete``."""
-    return kv.newest(kv.delete(_cells(spark, base), _changes(spark, base, "delete")))
+def table_delete(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Current cells after every row, family and cell ``delete``, as written."""
+    return write_and_read(kv.newest(kv.delete(_cells(spark, base), _changes(spark, base, "delete"))),
+                          "table-deleted", path)
 
 
-def _guarded(spark: SparkSession, base: str, op: str) -> tuple[DataFrame, DataFrame]:
-    return kv.apply_ordered(_cells(spark, base), _changes(spark, base, op), WRITE_TS)
+def _apply(cells: DataFrame, changes: DataFrame, name: str, path: str | None) -> tuple[DataFrame, DataFrame]:
+    """Fold the changes once, write the resulting table and return (table, decisions)."""
+    new_cells, decisions = kv.apply_ordered(cells, changes, WRITE_TS,
+                                            materialize=lambda df: write_and_read(df, name + "-fold"))
+    return write_and_read(new_cells, name, path), decisions
 
 
-def table_check_and_put(spark: SparkSession, base: str) -> DataFrame:
-    """Whether each guarded put applied, deciding in seq order per row."""
-    return _guarded(spark, base, "check_put")[1]
+def table_check_and_put(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Whether each guarded put applied, deciding in seq order per row; the resulting table is written."""
+    return _apply(_cells(spark, base), _changes(spark, base, "check_put"), "checked-puts", path)[1]
 
 
-def table_check_and_delete(spark: SparkSession, base: str) -> DataFrame:
-    """Whether each guarded delete applied, deciding in seq order per row."""
-    return _guarded(spark, base, "check_delete")[1]
+def table_check_and_delete(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Whether each guarded delete applied, deciding in seq order per row; the resulting table is written."""
+    return _apply(_cells(spark, base), _changes(spark, base, "check_delete"), "checked-deletes", path)[1]
 
 
-def apply_change_log(spark: SparkSession, base: str) -> DataFrame:
-    """Current cells after the whole profile-table change log, applied in seq order."""
+def apply_change_log(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Current cells after the whole profile-table change log, applied in seq order, as written.
+
+    Whether each guarded change applied is written beside the table.
+    """
     changes = _changes(spark, base).where(F.col("target_table") == PROFILE_TABLE).where(F.col("op") != "get")
-    return kv.apply_ordered(_cells(spark, base), changes, WRITE_TS)[0]
+    table, decisions = _apply(_cells(spark, base), changes, "change-log", path)
+    side_output(decisions, "change-log-decisions")
+    return table
 
 
 def key_range_partition(spark: SparkSession, base: str) -> DataFrame:

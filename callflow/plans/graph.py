@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callflow.operators import graph as g
+from callflow.plans.outputs import side_output, write_and_read
 from callflow.sources.tables import read_lines, read_table
 
 CORE_K = 3
@@ -58,8 +59,15 @@ def weighted_kcore(spark: SparkSession, base: str) -> DataFrame:
 
 def kcore_report(spark: SparkSession, base: str) -> DataFrame:
     """Vertices and edges of each k-core for k = 1..10, ending after the first empty core."""
-    edges = _edges(spark, base)
-    return g.core_sizes(edges, g.core_numbers(edges), 10)
+    edges = write_and_read(_edges(spark, base), "call-graph")
+    cores = g.core_numbers(edges)
+    report = write_and_read(g.core_sizes(edges, cores, 10), "core-levels")
+    # Keep the vertex sets of the last two non-empty cores.
+    top = report.where(F.col("vertices") > 0).agg(F.max("k")).first()[0]
+    for k in ([top, top - 1] if top else []):
+        if k >= 1:
+            side_output(cores.where(F.col("core") >= k).select("vertex"), f"core-{k}-vertices")
+    return report
 
 
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
@@ -83,12 +91,10 @@ def weighted_pagerank_converged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pagerank_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Weighted PageRank over 1000 rounds (ending early only within a proven 1e-10 bound); written when given a path."""
+    """Weighted PageRank over 1000 rounds (ending early only within a proven 1e-10 bound), written and read back."""
     ranks = g.pagerank(_edges(spark, base), REPORT_ROUNDS, start=g.RESET, weighted=True,
                        checkpoint_every=10, tolerance=REPORT_TOLERANCE)
-    if path is not None:
-        ranks.write.mode("overwrite").parquet(path)
-    return ranks
+    return write_and_read(ranks, "pagerank-report", path)
 
 
 def random_call_graph(spark: SparkSession, base: str, max_degree: int = 5, rounds: int = 2,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from callflow.operators import bulkload as bl
 from callflow.operators import delimited as dl
 from callflow.operators import envelopes as env
+from callflow.plans.outputs import output_path, side_output
 from callflow.sources.tables import read_lines, read_table
 
 HOTEL_SALT_COUNT = 10
@@ -49,7 +50,9 @@ def _hotel_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def json_upsert_cells(spark: SparkSession, base: str) -> DataFrame:
     """Cells of every valid upsert envelope; a message with any fault gives nothing."""
-    cells = env.upsert_cells(read_table(spark, base, "upsert_messages"))
+    messages = read_table(spark, base, "upsert_messages")
+    side_output(env.rejected_count(messages), "upsert-rejected")
+    cells = env.upsert_cells(messages)
     return cells.select("topic", "kpartition", "koffset", "kv_index", "table_name", "row_key", "family",
                         "qualifier", "value")
 
@@ -61,12 +64,15 @@ def upsert_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def json_upsert_rows(spark: SparkSession, base: str) -> DataFrame:
     """18-column hotel records of every valid envelope; a missing column rejects the message."""
-    rows = env.upsert_rows(read_table(spark, base, "upsert_messages"))
+    messages = read_table(spark, base, "upsert_messages")
+    side_output(env.rejected_count(messages), "hotel-rejected")
+    rows = env.upsert_rows(messages)
     return rows.select("topic", "kpartition", "koffset", "kv_index", "table_name", *env.HOTEL_COLUMNS)
 
 
 def csv_salted_cells(spark: SparkSession, base: str) -> DataFrame:
-    """One cell per hotel field under ``salt|guest name`` (salt count 10)."""
+    """One cell per hotel field under ``salt|guest name`` (salt count 10); short lines are quarantined."""
+    side_output(csv_salted_rejects(spark, base), "hotel-short-lines")
     return dl.salted_cells(_hotel_lines(spark, base), dl.HOTEL_LINE_COLUMNS, HOTEL_FAMILY, key_index=0,
                            salt_count=HOTEL_SALT_COUNT, delimiter="|")
 
@@ -84,7 +90,8 @@ def lines_to_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delimited_strict_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Hotel lines with exactly 16 fields as 16 cells keyed by the first field."""
+    """Hotel lines with exactly 16 fields as 16 cells keyed by the first field; others are quarantined."""
+    side_output(delimited_strict_rejects(spark, base), "hotel-bad-lines")
     return dl.strict_cells(_hotel_lines(spark, base), dl.HOTEL_LINE_COLUMNS, HOTEL_FAMILY)
 
 
@@ -97,12 +104,17 @@ def csv_bulk_load(spark: SparkSession, base: str, path: str | None = None) -> Da
     """Salted hotel cells, last line wins per cell, range-partitioned and sorted for loading."""
     cells = dl.salted_cells(_hotel_lines(spark, base), dl.HOTEL_LINE_COLUMNS, HOTEL_FAMILY,
                             salt_count=HOTEL_SALT_COUNT, delimiter="|")
+    side_output(csv_salted_rejects(spark, base), "hotel-short-lines")
     final = bl.last_per_cell(cells)
-    return bl.bulk_load(final, HOTEL_START_KEYS, path).select("row_key", "family", "qualifier", "value")
+    target = output_path(final, "hotel-load", path)
+    bl.bulk_load(final, HOTEL_START_KEYS, target)
+    return spark.read.parquet(target).select("row_key", "family", "qualifier", "value")
 
 
 def simple_bulk_load(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Call lines as ``f:c`` cells keyed by the first field, last line wins, range-partitioned and sorted."""
     cells = dl.line_cells(read_lines(spark, base, "call_lines"), dl.first_field_key(), F.col("line"), "f", "c")
     final = bl.last_per_cell(cells)
-    return bl.bulk_load(final, CALL_START_KEYS, path).select("row_key", "family", "qualifier", "value")
+    target = output_path(final, "call-load", path)
+    bl.bulk_load(final, CALL_START_KEYS, target)
+    return spark.read.parquet(target).select("row_key", "family", "qualifier", "value")

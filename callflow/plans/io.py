@@ -36,20 +36,20 @@ FROM kv_changes
 
 
 def parquet_dated_sink(spark: SparkSession, base: str, prefix: str | None = None) -> DataFrame:
-    """Hotel lines with the clock's date ``dt``; appended as 4 Parquet files under prefix + date when given a prefix."""
-    rows = io.with_date(read_lines(spark, base, "hotel_lines"), SINK_CLOCK)
-    if prefix is not None:
-        io.write_dated_parquet(rows.drop("dt"), prefix, SINK_CLOCK, SINK_FILES)
-    return rows
+    """Hotel lines appended as 4 Parquet files under prefix + the clock's date, read back with ``dt``."""
+    lines = read_lines(spark, base, "hotel_lines")
+    target = io.write_dated_parquet(lines, prefix or work_path(spark, "dated") + "/hotel_", SINK_CLOCK, SINK_FILES)
+    written = spark.read.schema(lines.schema).parquet(target)
+    return io.with_date(written, SINK_CLOCK)
 
 
 def text_sink(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Call pairs as ``caller|callee`` text lines, one per call; written as text when given a path."""
+    """Call pairs written as ``caller|callee`` text lines, one per call, and read back."""
     pairs = call_pairs(read_lines(spark, base, "call_lines"))
     out = pairs.select(F.concat_ws("|", "caller", "callee").alias("value"))
-    if path is not None:
-        io.write_text(out, path)
-    return out
+    target = path or work_path(spark, "call-pairs-text")
+    io.write_text(out, target)
+    return spark.read.text(target)
 
 
 def parquet_project_strings(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callflow.operators import traffic as tr
+from callflow.plans.outputs import side_output
 from callflow.sources.tables import read_lines
 
 # Shared SQL prelude: good lines of finished files, split, with their bucket.
@@ -105,8 +106,12 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, base, "traffic_feed", finished_only=True)
 
 
-def traffic_records(spark: SparkSession, base: str) -> DataFrame:
-    """Typed 36-field records of the finished feed files, with their five-minute bucket."""
+def traffic_records(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Typed 36-field records of the finished feed files, with their five-minute bucket.
+
+    Rejected lines, with the reason, are written to ``quarantine`` (a new work folder by default).
+    """
+    side_output(tr.rejected(_feed(spark, base)), "traffic-quarantine", quarantine)
     return tr.decode(_feed(spark, base))
 
 

@@ -28,12 +28,12 @@ def test_located_lines_from_files(spark, scratch):
 def test_dated_sink_appends_four_files(spark, scratch):
     base = table_dir("sf0.001")
     prefix = os.path.join(scratch, "hotel_")
-    df = jobs.parquet_dated_sink(spark, base, prefix)
+    first = jobs.parquet_dated_sink(spark, base, prefix).count()
     jobs.parquet_dated_sink(spark, base, prefix)
     path = prefix + "20260305"
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     assert len(files) == 8
-    assert spark.read.parquet(path).count() == 2 * df.count()
+    assert spark.read.parquet(path).count() == 2 * first
     assert io.dated_path("p_", dt.datetime(2026, 3, 5, 1, tzinfo=dt.timezone.utc)) == "p_20260305"
 
 
