@@ -58,6 +58,14 @@ def test_one_event_ticks(spark):
     assert got == {10: (1, 1, 0, 1), 20: (1, 0, 0, 0), 30: (1, 0, 0, 0), 40: (0, 0, 1, 0)}
 
 
+def test_span_counters(spark):
+    rows = ss.tick_metrics(_events(spark, [_log("a", 5), _log("a", 25)]), with_spans=True).collect()
+    got = {(r.tick - T0).seconds: (r.active_sessions, r.total_session_ms, r.under_1_min, r.expired_sessions,
+                                   r.session_events) for r in rows}
+    assert got == {10: (1, 0, 1, 0, 1), 20: (1, 0, 1, 0, 1), 30: (1, 20000, 1, 0, 2), 40: (1, 20000, 1, 0, 2),
+                   50: (1, 20000, 1, 0, 2), 60: (0, 0, 0, 1, 0)}
+
+
 def test_tag_text(spark):
     rows = ss.tag_events(_events(spark, [_log("a", 0), _log("a", 10)])).collect()
     assert {r.text.split("\t")[0] for r in rows} == {"05/Mar/2015 02:00:00 +0000"}
