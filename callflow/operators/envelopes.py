@@ -32,11 +32,12 @@ def _is_string(v: Column) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
+    # A shallow cast: only objects become maps, without walking the whole value.
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def _is_array(v: Column) -> Column:
-    return F.coalesce(_type(v).startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def _is_scalar_text(v: Column) -> Column:

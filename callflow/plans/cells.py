@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callflow.operators import cells as kv
 from callflow.operators import envelopes as env
 from callflow.plans.outputs import side_output, write_and_read
-from callflow.sources.tables import read_table
+from callflow.sources.tables import read_table, spread
 
 # Writes without their own timestamp use this clock value (2026-03-05 00:00:00 UTC, epoch ms).
 WRITE_TS = 1772668800000
@@ -121,6 +121,16 @@ SELECT row_key, (CASE WHEN row_key >= '152' THEN 4 WHEN row_key >= '150' THEN 3
 FROM (SELECT DISTINCT row_key FROM kv_cells)
 """
 
+PREFIX_RANGE_PARTITION_SQL = """
+WITH p AS (SELECT unnest(['134', '135', '136', '137', '138', '139', '147', '150', '151', '152']) AS prefix),
+s AS (SELECT '' AS start_key UNION ALL SELECT prefix || x FROM p, (SELECT unnest(['0', '2', '5', '7']) AS x)),
+r AS (SELECT (row_number() OVER (ORDER BY start_key) - 1)::INTEGER AS range_id, start_key FROM s),
+k AS (SELECT DISTINCT row_key FROM kv_cells),
+a AS (SELECT (SELECT max(range_id) FROM r WHERE r.start_key <= k.row_key) AS range_id FROM k)
+SELECT r.range_id, r.start_key, count(a.range_id) AS n_keys
+FROM r LEFT JOIN a ON a.range_id = r.range_id GROUP BY r.range_id, r.start_key
+"""
+
 
 def _cells(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "kv_cells").select(*kv.CELL_COLUMNS)
@@ -165,7 +175,7 @@ def table_put(spark: SparkSession, base: str, path: str | None = None) -> DataFr
 
 def table_put_many(spark: SparkSession, base: str) -> DataFrame:
     """The cell table after the puts carried by valid ``subscriber_profile`` upsert messages."""
-    messages = read_table(spark, base, "upsert_messages")
+    messages = spread(read_table(spark, base, "upsert_messages"))
     cells = env.upsert_cells(messages).where(F.col("table_name") == PROFILE_TABLE)
     puts = cells.select("row_key", "family", "qualifier",
                         F.unix_millis("msg_time").alias("ts"), F.encode("value", "UTF-8").alias("value"),

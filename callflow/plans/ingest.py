@@ -13,7 +13,7 @@ from callflow.operators import bulkload as bl
 from callflow.operators import delimited as dl
 from callflow.operators import envelopes as env
 from callflow.plans.outputs import output_path, side_output
-from callflow.sources.tables import read_lines, read_table
+from callflow.sources.tables import read_lines, read_table, spread
 
 HOTEL_SALT_COUNT = 10
 HOTEL_FAMILY = "common"
@@ -50,7 +50,7 @@ def _hotel_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def json_upsert_cells(spark: SparkSession, base: str) -> DataFrame:
     """Cells of every valid upsert envelope; a message with any fault gives nothing."""
-    messages = read_table(spark, base, "upsert_messages")
+    messages = spread(read_table(spark, base, "upsert_messages"))
     side_output(env.rejected_count(messages), "upsert-rejected")
     cells = env.upsert_cells(messages)
     return cells.select("topic", "kpartition", "koffset", "kv_index", "table_name", "row_key", "family",
@@ -59,12 +59,12 @@ def json_upsert_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_rejects(spark: SparkSession, base: str) -> DataFrame:
     """How many upsert messages were rejected."""
-    return env.rejected_count(read_table(spark, base, "upsert_messages"))
+    return env.rejected_count(spread(read_table(spark, base, "upsert_messages")))
 
 
 def json_upsert_rows(spark: SparkSession, base: str) -> DataFrame:
     """18-column hotel records of every valid envelope; a missing column rejects the message."""
-    messages = read_table(spark, base, "upsert_messages")
+    messages = spread(read_table(spark, base, "upsert_messages"))
     side_output(env.rejected_count(messages), "hotel-rejected")
     rows = env.upsert_rows(messages)
     return rows.select("topic", "kpartition", "koffset", "kv_index", "table_name", *env.HOTEL_COLUMNS)

@@ -135,7 +135,7 @@ def test_sort_dedup_order(spark):
 
 @pytest.mark.parametrize("name", ["table_range_scan", "table_bulk_get", "snapshot_sql_view", "table_put",
                                   "table_put_routed", "table_put_versioned", "table_increment", "table_delete",
-                                  "sort_dedup_cells", "key_range_partition"])
+                                  "sort_dedup_cells", "key_range_partition", "prefix_range_partition"])
 def test_matches_sql(spark, name):
     base = table_dir("sf0.01")
     assert assert_same_as_sql(getattr(jobs, name)(spark, base), getattr(jobs, name.upper() + "_SQL"), base) > 0
