@@ -36,7 +36,7 @@ def spread(df: DataFrame) -> DataFrame:
     have enough splits are returned unchanged, so large inputs pay no shuffle.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df._jdf.rdd().getNumPartitions() < want else df
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def read_lines(spark: SparkSession, base: str, name: str, *, finished_only: bool = False,
