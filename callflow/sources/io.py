@@ -29,17 +29,26 @@ def read_located_lines(spark: SparkSession, path: str, line_sep: str = "\n", pat
         F.col("value").cast("binary").alias("raw"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
     )
     if skip_in_progress:
         df = df.where(~F.col("file_name").endswith(IN_PROGRESS_SUFFIX))
-    sep_len = len(line_sep.encode("utf-8"))
+    return locate_lines(df, "raw", len(line_sep.encode("utf-8")))
+
+
+def locate_lines(lines: DataFrame, raw_col: str = "raw", separator_bytes: int = 1) -> DataFrame:
+    """Add ``line_no`` and ``byte_offset`` to lines read straight from text files.
+
+    ``lines`` carries ``file_name``, the split start ``_block`` and the raw line;
+    it must come straight from the file scan (a batch read or a micro-batch), so
+    that row order inside each split is the file's line order.
+    """
+    df = lines.withColumn("_row", F.monotonically_increasing_id())
     w = Window.partitionBy("file_name").orderBy("_block", "_row")
-    size = F.octet_length("raw") + F.lit(sep_len)
+    size = F.octet_length(raw_col) + F.lit(separator_bytes)
     df = df.withColumn("line_no", (F.row_number().over(w) - 1).cast("bigint")) \
         .withColumn("byte_offset", F.coalesce(F.sum(size).over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                               F.lit(0)).cast("bigint"))
-    return df.select("file_name", "line_no", "byte_offset", "raw")
+    return df.select("file_name", "line_no", "byte_offset", raw_col)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

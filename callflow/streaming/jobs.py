@@ -19,6 +19,7 @@ from callflow.functions.timefmt import format_utc
 from callflow.operators import cdr, envelopes, sessions
 from callflow.operators import cells as kv
 from callflow.operators import traffic as tr
+from callflow.sources.io import locate_lines
 from callflow.streaming.common import BatchTable, latest, run_batches
 
 
@@ -249,6 +250,9 @@ class CdrFilterLoad(_Job):
         self.numbers = numbers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        if "line" in batch.columns:  # raw text files from text_file_stream
+            batch = locate_lines(batch.select("file_name", "_block", F.col("line").cast("binary").alias("record")),
+                                 "record")
         located = cdr.line_offsets(batch.select("file_name", "line_no", "record"))
         kept = cdr.number_filter(located, self.numbers)
         self.rejects.write(cdr.rejected(kept).select("file_name", "line_no", "error"), batch_id)
