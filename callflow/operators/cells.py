@@ -325,20 +325,18 @@ def _fold_partition(write_ts: int):
     return run
 
 
-def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int,
-                  materialize=None) -> tuple[DataFrame, DataFrame]:
-    """Apply changes in seq order, per row, to a cell table.
-
-    Returns (current cells after the changes, decisions (seq, applied) of the
-    guarded changes). Rows without changes keep their current cells without
-    entering the fold. Rows with changes are hash-partitioned and sorted by row
-    key, and each partition is folded in one streaming pass over its Arrow
-    batches. ``materialize`` (DataFrame -> DataFrame), when given, stores the fold
-    output once so that the cells and the decisions do not each run the fold.
+def fold_changes(current: DataFrame, changes: DataFrame, write_ts: int,
+                 materialize=None) -> tuple[DataFrame, DataFrame]:
+    """Apply changes in seq order to the current cells of the rows they touch.
+
+    ``current`` holds current versions (row_key, family, qualifier, ts, value) of
+    at least the touched rows. Returns (cells of the touched rows afterwards,
+    decisions (seq, applied) of the guarded changes). Rows are hash-partitioned
+    and sorted by row key, and each partition is folded in one streaming pass
+    over its Arrow batches. ``materialize`` (DataFrame -> DataFrame), when given,
+    stores the fold output once so that cells and decisions do not each run it.
     """
-    current = newest(cells)
     changed = changes.select("row_key").distinct()
-    untouched = current.join(changed, "row_key", "left_anti")
     touched = current.join(changed, "row_key", "left_semi")
     chg = changes.select(*[F.col(c) if c in changes.columns else F.lit(None).alias(c) for c in CHANGE_COLUMNS])
     both = touched.select(
@@ -352,9 +350,23 @@ def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int,
     folded = ordered.mapInPandas(_fold_partition(write_ts), _FOLD_SCHEMA)
     if materialize is not None:
         folded = materialize(folded)
-    new_cells = folded.where(F.col("kind") == "cell").select(*CELL_COLUMNS).unionByName(untouched)
+    cells = folded.where(F.col("kind") == "cell").select(*CELL_COLUMNS)
     decisions = folded.where(F.col("kind") == "decision").select("seq", "applied")
-    return new_cells, decisions
+    return cells, decisions
+
+
+def apply_ordered(cells: DataFrame, changes: DataFrame, write_ts: int,
+                  materialize=None) -> tuple[DataFrame, DataFrame]:
+    """Apply changes in seq order, per row, to a whole cell table.
+
+    Returns (current cells after the changes, decisions of the guarded changes).
+    Rows without changes keep their current cells without entering the fold
+    (see :func:`fold_changes`).
+    """
+    current = newest(cells)
+    untouched = current.join(changes.select("row_key").distinct(), "row_key", "left_anti")
+    new_cells, decisions = fold_changes(current, changes, write_ts, materialize)
+    return new_cells.unionByName(untouched), decisions
 
 
 # ---------------------------------------------------------------------------

@@ -341,7 +341,7 @@ class GuardedStream(_Job):
         changes = batch.select(*kv.CHANGE_COLUMNS)
         keys = changes.select("row_key").distinct()
         current = self._current(spark, keys, batch_id)
-        new_cells, decisions = kv.apply_ordered(current, changes, self.write_ts)
+        new_cells, decisions = kv.fold_changes(current, changes, self.write_ts)
         state = keys.join(kv.assemble_rows(new_cells), "row_key", "left").select(
             "row_key", F.coalesce("cells", F.array().cast(kv.CELL_STRUCT)).alias("cells"))
         self.rows.write(state, batch_id)
