@@ -99,11 +99,12 @@ def weighted_kcore(edges: DataFrame, k: int, max_rounds: int = 10_000) -> DataFr
     return degrees(core).select("vertex", "score")
 
 
-def kcore_levels(edges: DataFrame, kmin: int = 1, kmax: int = 10, max_rounds: int = 10_000
+def kcore_levels(edges: DataFrame, kmin: int = 1, kmax: int = 10, max_rounds: int = 10_000, top: int = -1
                  ) -> tuple[list[tuple[int, int, int]], DataFrame | None, DataFrame | None]:
     """Sizes of the k-cores for k = kmin..kmax, each peeled from the previous core.
 
-    Stops after the first empty core. Returns (k, vertices, edges) rows and the
+    Stops after the first empty core, or once at most ``top`` vertices remain
+    (``top`` < 0: no early stop). Returns (k, vertices, edges) rows and the
     vertex sets of the last two non-empty cores.
     """
     levels: list[tuple[int, int, int]] = []
@@ -118,6 +119,8 @@ def kcore_levels(edges: DataFrame, kmin: int = 1, kmax: int = 10, max_rounds: in
         if nv == 0:
             break
         prev, last = last, verts
+        if 0 <= top and nv <= top:
+            break
     return levels, last, prev
 
 

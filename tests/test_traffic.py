@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from callflow.operators import traffic as tr
 from callflow.plans import traffic as jobs
@@ -74,4 +73,3 @@ def test_plan_prunes_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "arrived_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
-    assert F is not None
