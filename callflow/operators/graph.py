@@ -165,26 +165,24 @@ def core_sizes(edges: DataFrame, cores: DataFrame, kmax: int) -> DataFrame:
     """Vertices and edges of the k-core for k = 1..kmax, ending after the first empty core.
 
     The k-core holds the vertices with core >= k and the edges with both ends in
-    it, so both counts are cumulative sums over core levels (from the top) of a
-    per-level histogram; the histogram has one row per distinct level.
+    it, so each count is a conditional count in one partially aggregated pass
+    (one column per k), unpivoted to one row per k.
     """
-    spark = edges.sparkSession
     c = cores.select("vertex", "core")
-    e = edges.select("src", "dst").join(c.select(F.col("vertex").alias("src"), F.col("core").alias("cs")), "src") \
+    level = edges.select("src", "dst").join(c.select(F.col("vertex").alias("src"), F.col("core").alias("cs")), "src") \
         .join(c.select(F.col("vertex").alias("dst"), F.col("core").alias("cd")), "dst") \
-        .select(F.least("cs", "cd").alias("level"), F.lit(0).alias("nv"), F.lit(1).alias("ne"))
-    v = c.select(F.col("core").alias("level"), F.lit(1).alias("nv"), F.lit(0).alias("ne"))
-    grid = spark.range(1, kmax + 1).select(F.col("id").cast("bigint").alias("level"), F.lit(0).alias("nv"),
-                                           F.lit(0).alias("ne"))
-    per = v.unionByName(e).withColumn("level", F.col("level").cast("bigint")).unionByName(grid) \
-        .groupBy("level").agg(F.sum("nv").alias("nv"), F.sum("ne").alias("ne"))
-    top = Window.orderBy(F.col("level").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = per.select("level", F.sum("nv").over(top).alias("vertices"), F.sum("ne").over(top).alias("edges"))
-    cum = cum.where((F.col("level") >= 1) & (F.col("level") <= kmax))
-    prev = F.lag("vertices").over(Window.orderBy("level"))
-    out = cum.withColumn("_prev", prev).where((F.col("level") == 1) | (F.col("_prev") > 0))
-    return out.select(F.col("level").cast("int").alias("k"), F.col("vertices").cast("bigint"),
-                      F.col("edges").cast("bigint"))
+        .select(F.least("cs", "cd").alias("level"), F.lit(False).alias("is_vertex"))
+    rows = c.select(F.col("core").alias("level"), F.lit(True).alias("is_vertex")).unionByName(level)
+    counts = rows.agg(*[
+        F.struct(F.lit(k).alias("k"),
+                 F.count_if(F.col("is_vertex") & (F.col("level") >= k)).alias("vertices"),
+                 F.count_if(~F.col("is_vertex") & (F.col("level") >= k)).alias("edges")).alias(f"k{k}")
+        for k in range(1, kmax + 1)
+    ])
+    per_k = counts.select(F.explode(F.array(*[F.col(f"k{k}") for k in range(1, kmax + 1)])).alias("r")).select("r.*")
+    prev = F.lag("vertices").over(Window.partitionBy(F.lit(1)).orderBy("k"))
+    out = per_k.withColumn("_prev", prev).where((F.col("k") == 1) | (F.col("_prev") > 0))
+    return out.select(F.col("k").cast("int"), F.col("vertices").cast("bigint"), F.col("edges").cast("bigint"))
 
 
 def core_members(edges: DataFrame, cores: DataFrame, k: int) -> DataFrame:
