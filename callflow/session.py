@@ -30,7 +30,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.legacy.javaCharsets", "true")
-        .config("spark.sql.legacy.codingErrorAction", "false")
+        .config("spark.sql.legacy.codingErrorAction", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

@@ -218,8 +218,14 @@ class HotelParquet(_Job):
     date and batch; run with a processing-time trigger of the flush window.
     """
 
-    def __init__(self, root: str, prefix: str = "hotel_", n_files: int = 1, topic: str = "hotel_checkin"):
+    def __init__(self, root: str, prefix: str = "hotel_", n_files: int = 1, topic: str = "hotel_checkin",
+                 window: str = "1 hour"):
         self.root, self.prefix, self.n_files, self.topic = root.rstrip("/"), prefix, n_files, topic
+        self.window = window
+
+    def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Flush once per window by default (a processing-time trigger of the window)."""
+        return run_batches(stream, self.handle, checkpoint, trigger or {"processingTime": self.window})
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = envelopes.upsert_rows(batch.where(F.col("topic") == self.topic))

@@ -33,7 +33,7 @@ def test_text_files_stream_equals_batch(spark, scratch):
         with open(os.path.join(landing, name), "wb") as f:
             f.write(b"\n".join(recs) + b"\n")
         stream = stream or text_file_stream(spark, landing)
-        job.start(stream, ckpt).awaitTermination()
+        job.start(stream, ckpt, {"availableNow": True}).awaitTermination()
     got = job.result(spark).collect()
     keys = {r.row_key for r in got}
     assert len(keys) == 2
