@@ -93,7 +93,7 @@ def weighted_pagerank_converged(spark: SparkSession, base: str) -> DataFrame:
 def pagerank_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Weighted PageRank over 1000 rounds (ending early only within a proven 1e-10 bound), written and read back."""
     ranks = g.pagerank(_edges(spark, base), REPORT_ROUNDS, start=g.RESET, weighted=True,
-                       checkpoint_every=10, tolerance=REPORT_TOLERANCE)
+                       checkpoint_every=5, tolerance=REPORT_TOLERANCE)
     return write_and_read(ranks, "pagerank-report", path)
 
 
