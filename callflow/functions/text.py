@@ -35,11 +35,6 @@ def split_drop_trailing(c: str | Column, delimiter: str) -> Column:
     return split_literal(trimmed, delimiter)
 
 
-def field(arr: Column, i: int) -> Column:
-    """The i-th (0-based) element of an array, null when it is too short."""
-    return F.get(arr, i)
-
-
 def java_string_hash(c: str | Column) -> Column:
     """The 32-bit signed ``String.hashCode`` of a string: sum of c_i * 31^(n-1-i) over UTF-16 units.
 

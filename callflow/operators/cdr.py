@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callflow.functions.text import split_literal
+from callflow.functions.text import btrim_control, split_literal
 
 CHARSET = "GBK"
 
@@ -318,8 +318,7 @@ def file_id(file_name: str | Column) -> Column:
 
 def trimmed_window(record: Column, start: int, length: int) -> Column:
     """Bytes [start, start + length) as text, trimmed of characters up to U+0020 at both ends."""
-    text = F.decode(F.substring(record, start + 1, length), "ISO-8859-1")
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return btrim_control(F.decode(F.substring(record, start + 1, length), "ISO-8859-1"))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
