@@ -290,7 +290,7 @@ def _clean(v):
 
 
 def _fold_partition(write_ts: int):
-    """Fold every row key of a partition sorted by row key; a key may span Arrow batches."""
+    """Fold every group of a partition sorted by ``_group``; a group may span Arrow batches."""
     out_cols = ["row_key", "kind", "family", "qualifier", "ts", "value", "seq", "applied"]
 
     def emit(key, cells, changes):
@@ -300,13 +300,13 @@ def _fold_partition(write_ts: int):
         return rows
 
     def run(batches):
-        key, cells, changes, pending = None, [], [], []
+        key, row, cells, changes, pending = None, None, [], [], []
         for pdf in batches:
             for r in pdf.to_dict("records"):
-                if r["row_key"] != key:
+                if r["_group"] != key:
                     if key is not None:
-                        pending += emit(key, cells, changes)
-                    key, cells, changes = r["row_key"], [], []
+                        pending += emit(row, cells, changes)
+                    key, row, cells, changes = r["_group"], r["row_key"], [], []
                 if r["_kind"] == "cell":
                     cells.append((r["family"], r["qualifier"], int(r["ts"]), r["value"]))
                 else:
@@ -319,7 +319,7 @@ def _fold_partition(write_ts: int):
                 yield pd.DataFrame(pending, columns=out_cols)
                 pending = []
         if key is not None:
-            pending += emit(key, cells, changes)
+            pending += emit(row, cells, changes)
         if pending:
             yield pd.DataFrame(pending, columns=out_cols)
     return run
@@ -331,22 +331,31 @@ def fold_changes(current: DataFrame, changes: DataFrame, write_ts: int,
 
     ``current`` holds current versions (row_key, family, qualifier, ts, value) of
     at least the touched rows. Returns (cells of the touched rows afterwards,
-    decisions (seq, applied) of the guarded changes). Rows are hash-partitioned
-    and sorted by row key, and each partition is folded in one streaming pass
-    over its Arrow batches. ``materialize`` (DataFrame -> DataFrame), when given,
+    decisions (seq, applied) of the guarded changes). Rows with guards or row or
+    family deletes are folded whole; the others cell by cell, since their cells
+    cannot affect each other. Groups are hash-partitioned and sorted, and each
+    partition is folded in one streaming pass over its Arrow batches. ``materialize`` (DataFrame -> DataFrame), when given,
     stores the fold output once so that cells and decisions do not each run it.
     """
-    changed = changes.select("row_key").distinct()
-    touched = current.join(changed, "row_key", "left_semi")
     chg = changes.select(*[F.col(c) if c in changes.columns else F.lit(None).alias(c) for c in CHANGE_COLUMNS])
+    # A row's cells depend on each other only through guards and row or family deletes.
+    entangling = F.col("op").isin("check_put", "check_delete") | (
+        (F.col("op") == "delete") & (F.col("family").isNull() | F.col("qualifier").isNull()))
+    rows = chg.groupBy("row_key").agg(F.max(entangling).alias("_whole_row"))
+    touched = current.join(rows, "row_key")
     both = touched.select(
         F.lit("cell").alias("_kind"), "row_key", "family", "qualifier", "ts", "value",
         *[F.lit(None).cast(t).alias(c) for c, t in (("seq", "bigint"), ("op", "string"), ("delta", "bigint"),
                                                      ("check_family", "string"), ("check_qualifier", "string"),
-                                                     ("expected", "binary"))]
-    ).unionByName(chg.withColumn("_kind", F.lit("change")))
+                                                     ("expected", "binary"))], "_whole_row"
+    ).unionByName(chg.join(rows, "row_key").withColumn("_kind", F.lit("change")))
+    # Entangled rows fold whole; other rows fold cell by cell, so a hot row's plain
+    # puts, increments and cell deletes spread over many tasks.
+    group = F.when(F.col("_whole_row"), F.to_json(F.array("row_key"))).otherwise(
+        F.to_json(F.array("row_key", "family", "qualifier")))
+    both = both.withColumn("_group", group).drop("_whole_row")
     parts = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartition(parts, "row_key").sortWithinPartitions("row_key")
+    ordered = both.repartition(parts, "_group").sortWithinPartitions("_group")
     folded = ordered.mapInPandas(_fold_partition(write_ts), _FOLD_SCHEMA)
     if materialize is not None:
         folded = materialize(folded)

@@ -45,7 +45,7 @@ def brute_force(cells, changes):
     return final, decisions
 
 
-def random_case(rng, n_rows=6, n_changes=60):
+def random_case(rng, n_rows=6, n_changes=60, ops=("put", "delete", "increment", "check_put", "check_delete")):
     fams, quals = ["f", "n"], ["a", "b"]
     vals = [b"x", b"y", (5).to_bytes(8, "big", signed=True), b""]
     cells = []
@@ -59,7 +59,7 @@ def random_case(rng, n_rows=6, n_changes=60):
     cells = [c for c in cells if seen.setdefault(c[:4], c[4]) == c[4]]
     changes = []
     for seq in rng.sample(range(1000), n_changes):
-        op = rng.choice(["put", "delete", "increment", "check_put", "check_delete"])
+        op = rng.choice(list(ops))
         c = dict(seq=seq, op=op, row_key=f"r{rng.randrange(n_rows)}", family=rng.choice(fams),
                  qualifier=rng.choice(quals), ts=rng.choice([None, 700, 1000, 2000]), value=rng.choice(vals),
                  delta=rng.randint(-3, 3), check_family=rng.choice(fams), check_qualifier=rng.choice(quals),
@@ -74,8 +74,10 @@ def random_case(rng, n_rows=6, n_changes=60):
 def test_fold_matches_brute_force(spark):
     rng = random.Random(5)
     all_cells, all_changes, wants, decisions = [], [], {}, {}
-    for case in range(6):
-        cells, changes = random_case(rng)
+    for case in range(8):
+        # Later cases have no guards, so their rows are folded cell by cell.
+        plain = ("put", "increment", "delete") if case >= 5 else ("put", "delete", "increment", "check_put", "check_delete")
+        cells, changes = random_case(rng, ops=plain)
         # one case per key space, so cases do not meet
         cells = [(f"c{case}{k}", f, q, t, v) for k, f, q, t, v in cells]
         for c in changes:
