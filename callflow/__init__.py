@@ -14,4 +14,19 @@ Subpackages:
 * ``streaming`` -- Structured Streaming forms of the jobs
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value, so Python code that runs on
+    executors (the ordered change fold, per-partition connections) needs no install there."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
