@@ -245,4 +245,4 @@ def keep_one(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "
     """The documents without near duplicates: of each group, the one with the least id stays."""
     found = similar_texts(docs, id_column=id_column, text_column=text_column, threshold=threshold)
     spare = found.where(F.col("class_id") < F.col(id_column)).select(id_column)
-    return docs.join(spare, id_column, "left_anti")
+    return docs.join(spare, id_column, "left_anti").select(*docs.columns)

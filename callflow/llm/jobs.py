@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callflow.llm import jaccard, licenses, quality, secrets, token_files
+from callflow.llm import decontaminate, extraction, gru, jaccard, licenses, mixing, quality, secrets, token_files, toxicity
+from callflow.llm.common import remainder_of_id
 from callflow.session import work_path
 from callflow.sources.tables import read_table
 
@@ -49,3 +51,43 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document and whether it is kept."""
     docs = read_table(spark, base_dir, "documents")
     return quality.judge(docs, quality.train(docs, read_table(spark, base_dir, "labels")))
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extraction.extract_articles(read_table(spark, base_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document; labels of the held-out third are not learned from."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = remainder_of_id("doc_id", 3) == 1
+    model = toxicity.train(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def text_log_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10-probability of each document; the held-out seventh is not learned from."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = remainder_of_id("doc_id", 7) == 2
+    return gru.score_texts(docs, held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                  "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with other numbers and names too."""
+    return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def topic() -> Column:
+    """A coarse topic by what a text holds: license terms, contact data, listings, short notes or prose."""
+    text = F.coalesce("text", F.lit(""))
+    return F.when(text.contains("icense"), "legal").when(text.contains("@"), "contacts") \
+        .when(text.contains(" | ") | text.contains("***"), "listing").when(F.length(text) < 500, "note").otherwise("prose")
+
+
+def mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents sampled so that sources, languages and topics have flatter token shares, with their rates."""
+    docs = read_table(spark, base_dir, "documents")
+    return mixing.sample_to_targets(docs, {"source": "source", "lang": "lang", "topic": topic()}) \
+        .select("doc_id", "source", "lang", topic().alias("topic"), "rate")
