@@ -31,7 +31,7 @@ LEVEL = 16  # the first level whose matches of a few bytes are found in any orde
 MARKS = b"!?.,;:*$%&#()\"'|<>=-"
 TOXIC_WORDS, ORDINARY_WORDS = 4000, 10_000
 #: Log-likelihood ratio from which a word's count in toxic documents is no chance.
-LEAST_EVIDENCE = 14.0
+LEAST_EVIDENCE = 9.0
 #: Distances are counted from each of these up to the next.
 STEPS = np.array([1, 2, 3, 4, 6])
 
