@@ -11,6 +11,8 @@ rows get equal results; other columns are not read.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from typing import NamedTuple
 
@@ -143,6 +145,12 @@ def _bounded(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])")
 
 
+def _word_numbers(joined: str, places: list[int]) -> list[int]:
+    """Numbers of the words that begin at ascending places."""
+    spaces = (joined.count(" ", a, b) for a, b in itertools.pairwise([0, *places]))
+    return list(itertools.accumulate(spaces))
+
+
 class Scanner:
     """The rules with one automaton over their keywords."""
 
@@ -163,15 +171,19 @@ class Scanner:
         if not present:
             return len(words), [], [], [], 0.0
         kept, places, base = [], [], set()
+        starts, reach = [], []  # of the kept spans by start: the starts, and the furthest end so far
         for k, rule in enumerate(self.rules):
             if rule.keyword not in present:
                 continue
-            for m in rule.pattern.finditer(joined):
-                if k < len(BASE):
-                    places.append(joined.count(" ", 0, m.start()))
-                    base.add(rule.label)
-                if not any(a <= m.start() and m.end() <= b for a, b, _, _ in kept):
-                    kept.append((m.start(), m.end(), rule.label, rule.confidence))
+            found = [m.span() for m in rule.pattern.finditer(joined)]
+            if k < len(BASE) and found:
+                places += _word_numbers(joined, [start for start, _ in found])
+                base.add(rule.label)
+            found = [(a, b) for a, b in found if (at := bisect.bisect_right(starts, a)) == 0 or reach[at - 1] < b]
+            if found:
+                kept += [(a, b, rule.label, rule.confidence) for a, b in found]
+                starts, ends = zip(*sorted((a, b) for a, b, _, _ in kept), strict=True)
+                reach = list(itertools.accumulate(ends, max))
         labels = base | {label for _, _, label, _ in kept}
         return len(words), sorted(places), sorted(base), sorted(labels), max((c for *_, c in kept), default=0.0)
 
