@@ -1,9 +1,9 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a text's windows more.
 
-Both dictionaries hold windows of labelled text, a word behind a fixed frame: the ordinary one those
-that most ordinary documents share, the toxic one these and, nearest, those that toxic documents use much
-more often than ordinary ones. The frame makes zstandard begin every window with a match, which
-runs on through the word if the dictionary has it or its beginning. A window's distance is the number of
+Both dictionaries hold windows of labelled text, a word or its beginning behind a fixed frame: the ordinary
+one those that most ordinary documents share, the toxic one these and, nearest, those that toxic passages use
+much more often than ordinary ones. The frame makes zstandard begin every window with a match, which
+runs on through the word as far as the dictionary has it. A window's distance is the number of
 bytes that the toxic dictionary saves. A document's words are counted by distance, and a logistic
 curve, calibrated on labelled documents that filled no dictionary, turns the counts into a probability.
 
@@ -30,7 +30,11 @@ FRAME = bytes([1, 2, 3, 4, 5, 6, 7, 8, 14, 15, 16, 17])
 LEVEL = 16  # the first level whose matches of a few bytes are found in any order of the dictionary
 MARKS = b"!?.,;:*$%&#()\"'|<>=-"
 TOXIC_WORDS, ORDINARY_WORDS = 4000, 10_000
-#: Log-likelihood ratio from which a word's count in toxic documents is no chance.
+#: Beginnings of words that count as words of their own, in bytes: they also tell inflected and rare forms.
+BEGINNINGS = (5, 6, 7)
+#: Words are counted once in each passage of so many words, so a long document weighs by its length.
+PASSAGE = 100
+#: Log-likelihood ratio from which a word's count in toxic passages is no chance.
 LEAST_EVIDENCE = 9.0
 #: Distances are counted from each of these up to the next.
 STEPS = np.array([1, 2, 3, 4, 6])
@@ -41,8 +45,9 @@ def words_of(text: bytes) -> list[bytes]:
     return [w for w in (x.strip(MARKS) for x in text.decode().lower().encode().split()) if w]
 
 
-def _window(word: bytes) -> bytes:
-    return FRAME + word + b" "
+def with_beginnings(words: set[bytes]) -> set[bytes]:
+    """Whole words end in a blank, beginnings don't."""
+    return {w + b" " for w in words} | {w[:n] for n in BEGINNINGS for w in words if len(w) > n}
 
 
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
@@ -62,7 +67,8 @@ class Model:
     def distances(self) -> Memo:
         """Bytes that the toxic dictionary saves, by word."""
         toxic, ordinary = _compressor(self.ordinary + self.toxic), _compressor(self.ordinary)
-        return Memo(lambda w: len(ordinary.compress(_window(w))) - len(toxic.compress(_window(w))))
+        saved = lambda window: len(ordinary.compress(window)) - len(toxic.compress(window))
+        return Memo(lambda word: saved(FRAME + word + b" "))
 
 
 def features(text: bytes, distances: Memo) -> list[float]:
@@ -85,18 +91,24 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """(word, toxic, ordinary): how many sampled documents of either kind have the word."""
+    """(word, toxic, ordinary, holders): passages of either kind that have the word, and toxic documents that do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts = Counter(), Counter()
+            ordinary, toxic, holders = Counter(), Counter(), Counter()
             for text, label in zip(texts(batch), batch.column("label").to_pylist(), strict=True):
-                counts[label == 1].update(set(words_of(text)))
-            found = list(counts[0].keys() | counts[1].keys())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), *[
-                pa.array([c[w] for w in found], pa.int64()) for c in (counts[1], counts[0])]], names=["word", "toxic", "ordinary"])
+                words, seen = words_of(text), set()
+                for at in range(0, len(words), PASSAGE):
+                    found = with_beginnings(set(words[at:at + PASSAGE]))
+                    (toxic if label == 1 else ordinary).update(found)
+                    seen |= found if label == 1 else set()
+                holders.update(seen)
+            words = list(ordinary.keys() | toxic.keys())
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *[
+                pa.array([c[w] for w in words], pa.int64()) for c in (toxic, ordinary, holders)]],
+                names=["word", "toxic", "ordinary", "holders"])
 
-    return sample.select("text", "label").mapInArrow(run, "word binary, toxic bigint, ordinary bigint") \
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    return sample.select("text", "label").mapInArrow(run, "word binary, toxic bigint, ordinary bigint, holders bigint") \
+        .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "holders")])
 
 
 def train(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id_column: str = "doc_id",
@@ -107,7 +119,8 @@ def train(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id_column
                     .join(F.broadcast(chosen), "id"), "toxicity-sample")  # at most most_labels ids
     half = F.pmod(F.xxhash64("id", F.lit(11)), F.lit(2))
     first = sample.where(half == 0)
-    n = {r["label"] == 1: r["count"] for r in first.groupBy("label").count().collect()}
+    passages = F.ceil((F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")) + 1) / PASSAGE)
+    n = {r["label"] == 1: r["n"] for r in first.groupBy("label").agg(F.sum(passages).alias("n")).collect()}
     counts = stored(_word_counts(first), "toxicity-words")
     toxic, ordinary = n.get(True, 0), n.get(False, 0)
     share = (toxic + 1) / (toxic + ordinary + 2)
@@ -115,11 +128,13 @@ def train(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id_column
     both = F.col("toxic") + F.col("ordinary")
     evidence = F.col("toxic") * F.log(F.greatest("toxic", F.lit(1)) / (both * share)) \
         + F.col("ordinary") * F.log(F.greatest("ordinary", F.lit(1)) / (both * (1 - share)))
-    telling = counts.where((F.col("toxic") >= 3) & (odds > 2.0)).withColumn("evidence", evidence) \
-        .where(F.col("evidence") > LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(TOXIC_WORDS).collect()
-    common = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS).collect()
-    model = Model(b"".join(_window(bytes(r["word"])) for r in reversed(telling)) or FRAME,
-                  b"".join(_window(bytes(r["word"])) for r in reversed(common)) or FRAME)
+    telling = [bytes(r["word"]) for r in counts.where((F.col("holders") >= 3) & (odds > 2.0)).withColumn("evidence", evidence)
+               .where(F.col("evidence") > LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(TOXIC_WORDS).collect()]
+    common = [bytes(r["word"]) for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word")
+              .limit(ORDINARY_WORDS).collect()]
+    toxic_words = set(telling)
+    common = [w for w in common if toxic_words.isdisjoint([w, *[w[:n] for n in BEGINNINGS]])]
+    model = Model(b"".join(FRAME + w for w in reversed(telling)) or FRAME, b"".join(FRAME + w for w in reversed(common)) or FRAME)
     rows = _features(sample.where(half == 1), model, "label int").toPandas()
     x = np.array(rows["features"].tolist(), dtype=float).reshape(-1, 2 * len(STEPS))
     return Model(model.toxic, model.ordinary, fit_logistic(x, rows["label"].to_numpy(dtype=float)))
