@@ -35,6 +35,12 @@ def split_drop_trailing(c: str | Column, delimiter: str) -> Column:
     return split_literal(trimmed, delimiter)
 
 
+def number(c: str | Column, kind: str) -> Column:
+    """Text as a number of type ``kind``; null for all else, also for ``NaN``, ``Infinity`` and ``5d``."""
+    plain = _col(c).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain, _col(c).try_cast(kind))
+
+
 def java_string_hash(c: str | Column) -> Column:
     """The 32-bit signed ``String.hashCode`` of a string: sum of c_i * 31^(n-1-i) over UTF-16 units.
 

@@ -1,19 +1,21 @@
 """Bulk load: cells into range-partitioned, key-sorted Parquet files.
 
 The table is split into ranges by start keys (each row goes to the range with
-the greatest start key not above it). Cells are shuffled once, by range id,
-sorted by key inside each range and written one folder per family and range,
-with per-family Parquet options (compression, bloom filter, row-group size,
-dictionary encoding). Files of one range hold a contiguous, sorted key span,
-so key-range scans prune by Parquet statistics and folder.
+the greatest start key not above it). Cells are shuffled once, by range and key,
+so a large range becomes several files that follow each other; every file is
+sorted by key. Each family has a folder and Parquet options of its own
+(compression, bloom filter, row-group size, dictionary encoding), and key-range
+scans prune by folder and by Parquet statistics.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from callflow.operators.cells import range_index
 
@@ -34,41 +36,30 @@ def last_per_cell(cells: DataFrame, order: Sequence[str] = ("file_name", "line_n
 
 
 def partition_by_ranges(cells: DataFrame, start_keys: Sequence[str]) -> DataFrame:
-    """Attach ``range_id`` and shuffle so that each range's cells sit in one partition, key-sorted."""
-    ranged = cells.withColumn("range_id", range_index("row_key", start_keys))
-    n = max(1, len(start_keys))
-    return ranged.repartitionById(n, F.col("range_id")).sortWithinPartitions("row_key", "family", "qualifier")
+    """Attach ``range_id`` and deal the cells out by range and key; partitions are key-sorted and follow each other."""
+    order = ["range_id", "row_key", "qualifier"]
+    return cells.withColumn("range_id", range_index("row_key", start_keys)).repartitionByRange(*order) \
+        .sortWithinPartitions(*order)
 
 
-def write_load_files(ranged: DataFrame, path: str,
-                     family_options: Mapping[str, Mapping[str, str]] | None = None) -> list[str]:
-    """Write range-partitioned cells as ``family=F/range_id=N`` Parquet folders.
+def bulk_load(cells: DataFrame, start_keys: Sequence[str], path: str,
+              family_options: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """Write ``cells`` as ``path/family=F/range_id=N`` and return them as written.
 
-    Families that share an option set are written together; returns the
-    families written.
+    A load never adds to an earlier one: it fails if ``path`` already holds one of its families, so a
+    repeated load cannot double cells.
     """
-    fams = [r["family"] for r in ranged.select("family").distinct().collect()]
-    groups: dict[tuple, list[str]] = {}
-    for fam in fams:
-        opts = dict(DEFAULT_FAMILY_OPTIONS)
-        opts.update((family_options or {}).get(fam, {}))
-        groups.setdefault(tuple(sorted(opts.items())), []).append(fam)
-    for opts, members in groups.items():
-        part = ranged.where(F.col("family").isin(members))
-        w = part.write.mode("append").partitionBy("family", "range_id")
-        for k, v in opts:
-            w = w.option(k, v)
-        w.parquet(path)
-    return fams
-
-
-def bulk_load(cells: DataFrame, start_keys: Sequence[str], path: str | None = None,
-              family_options: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
-    """Range-partition and sort ``cells``; write them when ``path`` is given. Returns the ranged cells."""
-    ranged = partition_by_ranges(cells, start_keys)
-    if path is not None:
-        write_load_files(ranged, path, family_options)
-    return ranged
+    kept = cells.persist(StorageLevel.DISK_ONLY)
+    try:
+        for family in sorted(r["family"] for r in kept.select("family").distinct().collect()):
+            options = DEFAULT_FAMILY_OPTIONS | dict((family_options or {}).get(family, {}))
+            # one family at a time: Spark keeps the files' order only if it begins with the columns of the folders
+            partition_by_ranges(kept.where(F.col("family") == family).drop("family"), start_keys) \
+                .write.partitionBy("range_id").options(**options).parquet(f"{path}/family={family}")
+    finally:
+        kept.unpersist()
+    schema = StructType([*cells.schema, StructField("range_id", IntegerType())])
+    return cells.sparkSession.read.schema(schema).parquet(path)
 
 
 def range_balance(keys: DataFrame, start_keys: Sequence[str], key_col: str = "row_key") -> DataFrame:

@@ -257,12 +257,19 @@ def line_offsets(lines: DataFrame, record_col: str = "record", newline_bytes: in
     """Add ``byte_offset``: total bytes of the earlier lines of the same file, each plus its newline.
 
     One window per file; files are the unit of upload, so a partition holds one
-    file's lines. Repeated (file_name, line_no) copies are collapsed first.
+    file's lines.
     """
-    once = lines.dropDuplicates(["file_name", "line_no"])
     w = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     size = F.octet_length(F.col(record_col)) + F.lit(newline_bytes)
-    return once.withColumn("byte_offset", F.coalesce(F.sum(size).over(w), F.lit(0)).cast("bigint"))
+    return lines.withColumn("byte_offset", F.coalesce(F.sum(size).over(w), F.lit(0)).cast("bigint"))
+
+
+def with_offsets(chosen: DataFrame, lines: DataFrame, record_col: str = "record") -> DataFrame:
+    """Add ``byte_offset`` to some of ``lines``; of the others only the length is read and moved."""
+    w = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.select("file_name", "line_no", (F.octet_length(record_col) + 1).alias("size"))
+    offsets = sizes.select("file_name", "line_no", F.coalesce(F.sum("size").over(w), F.lit(0)).cast("bigint").alias("byte_offset"))
+    return chosen.join(offsets, ["file_name", "line_no"])
 
 
 def keyed(decoded: DataFrame) -> DataFrame:
@@ -321,21 +328,14 @@ def trimmed_window(record: Column, start: int, length: int) -> Column:
     return btrim_control(F.decode(F.substring(record, start + 1, length), "ISO-8859-1"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows; otherwise shuffle-join it."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def number_filter(records: DataFrame, numbers: DataFrame, record_col: str = "record",
-                  number_col: str = "number", max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                  number_col: str = "number") -> DataFrame:
     """Raw records whose caller or callee window equals a listed number.
 
     The list is deduplicated and joined twice (caller, callee) with equality
-    keys, never with an OR condition; it is broadcast only when its checked size
-    allows.
+    keys, never with an OR condition; Spark broadcasts it if it is small.
     """
-    nums = bounded_broadcast(numbers.select(F.col(number_col).alias("_n")).distinct(), max_broadcast_rows)
+    nums = numbers.select(F.col(number_col).alias("_n")).distinct()
     rec = F.col(record_col)
     df = records.withColumn("_caller", trimmed_window(rec, *CALLER_WINDOW)) \
         .withColumn("_callee", trimmed_window(rec, *CALLEE_WINDOW))
@@ -347,13 +347,12 @@ def number_filter(records: DataFrame, numbers: DataFrame, record_col: str = "rec
 
 
 def delimited_filter(messages: DataFrame, numbers: DataFrame, value_col: str = "msg_value",
-                     key_col: str = "msg_key", delimiter: str = "&", number_col: str = "number",
-                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                     key_col: str = "msg_key", delimiter: str = "&", number_col: str = "number") -> DataFrame:
     """Delimited CDR messages to listed callees (field 24), re-keyed as f4 & f12 f13 & message key.
 
     A null message key gives an empty last key part.
     """
-    nums = bounded_broadcast(numbers.select(F.col(number_col).alias("_n")).distinct(), max_broadcast_rows)
+    nums = numbers.select(F.col(number_col).alias("_n")).distinct()
     f = split_literal(F.col(value_col), delimiter)
     df = messages.where(F.col(value_col).isNotNull()).withColumn("_f", f).where(F.size("_f") >= 25)
     df = df.withColumn("_callee", F.get(F.col("_f"), 24))

@@ -192,26 +192,16 @@ def counters_as_cells(counters: DataFrame, write_ts: int, family: str = "n") ->
 # Deletes
 # ---------------------------------------------------------------------------
 
-def _delete_spec(deletes: DataFrame) -> DataFrame:
-    """Per row: whole-row flag, deleted families and deleted (family, qualifier) cells."""
-    return deletes.groupBy("row_key").agg(
-        F.max(F.col("family").isNull()).alias("_all"),
-        F.collect_set(F.when(F.col("family").isNotNull() & F.col("qualifier").isNull(), F.col("family"))).alias("_fams"),
-        F.collect_set(F.when(F.col("qualifier").isNotNull() & F.col("family").isNotNull(),
-                             F.struct("family", "qualifier"))).alias("_cells"),
-    )
-
-
 def delete(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Remove whole rows (null family), families (null qualifier) or single cells, all versions.
 
     Returns the remaining versions (not only the newest). Absent targets are ignored.
     """
-    spec = _delete_spec(deletes)
-    j = cells.join(spec, "row_key", "left")
-    gone = F.coalesce(F.col("_all"), F.lit(False)) | F.coalesce(F.array_contains("_fams", F.col("family")), F.lit(False)) \
-        | F.coalesce(F.array_contains("_cells", F.struct("family", "qualifier")), F.lit(False))
-    return j.where(~gone).select(*CELL_COLUMNS)
+    whole = F.col("family").isNull()
+    family = F.col("family").isNotNull() & F.col("qualifier").isNull()
+    return cells.join(deletes.where(whole).select("row_key"), "row_key", "left_anti") \
+        .join(deletes.where(family).select("row_key", "family"), ["row_key", "family"], "left_anti") \
+        .join(deletes.where(~whole & ~family).select(*CELL), CELL, "left_anti").select(*CELL_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -266,13 +256,13 @@ def fold_row(cells: list[tuple], changes: list[dict], write_ts: int) -> tuple[di
         if op in ("check_put", "check_delete"):
             cur = state.get((ch["check_family"], ch["check_qualifier"]))
             expected = ch["expected"]
-            ok = cur is None if expected is None else (cur is not None and cur[1] == bytes(expected))
+            ok = cur is None if expected is None else (cur is not None and cur[1] is not None and cur[1] == bytes(expected))
             decisions.append((ch["seq"], ok))
             if not ok:
                 continue
             op = "put" if op == "check_put" else "delete"
         if op == "put":
-            add_version(ch["family"], ch["qualifier"], ts, bytes(ch["value"]) if ch["value"] is not None else b"")
+            add_version(ch["family"], ch["qualifier"], ts, bytes(ch["value"]) if ch["value"] is not None else None)
         elif op == "delete":
             remove(ch["family"], ch["qualifier"])
         elif op == "increment":

@@ -10,6 +10,8 @@ never before a lazy result is drained. Streams use the same functions inside
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from typing import Any
@@ -80,36 +82,31 @@ class RangeLocator:
 
 
 class PartitionFileWriter:
-    """A connection that appends rows of one partition to its own file in a shared folder."""
+    """A connection that writes the rows of one partition to a file of its own in a shared folder.
+
+    ``folder`` is a path or URI of any file system that Arrow opens (``file:``, ``hdfs:``, object stores).
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self.handle = None
 
     def __enter__(self) -> PartitionFileWriter:
-        import os
-
+        from pyarrow import fs
         from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
-        os.makedirs(self.folder, exist_ok=True)
-        # Write under a per-attempt name and publish on success: a retried task replaces, never duplicates.
-        self.final = os.path.join(self.folder, f"part-{pid:05d}.jsonl")
-        self.tmp = os.path.join(self.folder, f".part-{pid:05d}-{attempt}.tmp")
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.files, folder = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", self.folder))
+        self.files.create_dir(folder, recursive=True)
+        task = TaskContext.get()
+        # Write under a name of this attempt and publish on success: a retried task replaces, never duplicates.
+        self.final = f"{folder}/part-{task.partitionId():05d}.jsonl"
+        self.own = f"{folder}/.part-{task.partitionId():05d}-{task.taskAttemptId()}.tmp"
+        self.handle = self.files.open_output_stream(self.own)
         return self
 
     def __exit__(self, exc_type, *exc) -> None:
-        import os
-
-        if self.handle is not None:
-            self.handle.close()
-            if exc_type is None:
-                os.replace(self.tmp, self.final)
+        self.handle.close()
+        if exc_type is None:
+            self.files.move(self.own, self.final)
 
     def write(self, record: dict) -> None:
-        import json
-
-        self.handle.write(json.dumps(record, ensure_ascii=False) + "\n")
+        self.handle.write((json.dumps(record, ensure_ascii=False) + "\n").encode())

@@ -4,7 +4,9 @@ An envelope is ``{"upsert": {"table": T, "cf": F, "kvs": [{"key": K, "values": {
 Messages are parsed once into Spark's VARIANT type, which keeps JSON types, so a
 number where a string is required, or an object where a value is expected,
 rejects the message. Validation runs before anything is exploded: one bad
-entry rejects the whole message. All of it is JVM-side.
+entry rejects the whole message. A number's value is its JSON text (``1.50``,
+``1e5``), so values are read from a second form of the message whose numbers
+are quoted. All of it is JVM-side.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ HOTEL_COLUMNS = [
     "LKDJZJHM", "DZQHDM", "LKDJZJXZ", "LKDJRZSJ", "LKDJRZFH", "LKDJCSSJ", "LKDJTFSJ", "GABMDM",
     "GABM_CLASS_LINK_MIXED_BM",
 ]
+#: A bare number and what stands before it, strings included; each match begins where the last one ended.
+BARE_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
 MESSAGE_KEYS = ["topic", "kpartition", "koffset"]
 
 
@@ -47,13 +51,9 @@ def _is_scalar_text(v: Column) -> Column:
                       | t.startswith("DECIMAL"), F.lit(False))
 
 
-def _text(v: Column) -> Column:
-    """JSON text of a scalar: the string itself, or a number's JSON text."""
-    return F.when(_type(v) == F.lit("STRING"), F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
-
 def parse(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Add ``_u`` (the ``upsert`` member), ``_kvs`` (entries as variants) and envelope checks."""
+    """Add ``_u`` (the ``upsert`` member), ``_kvs`` (entries as variants), ``_texts`` (the same entries with
+    numbers as text) and envelope checks."""
     v = F.try_parse_json(F.col(value_col))
     df = messages.withColumn("_v", v)
     u = F.variant_get(F.col("_v"), "$.upsert", "variant")
@@ -65,7 +65,9 @@ def parse(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
         & _is_array(F.variant_get(F.col("_u"), "$.kvs", "variant"))
     )
     kvs = F.when(ok, F.variant_get(F.col("_u"), "$.kvs", "array<variant>"))
-    return df.withColumn("_ok", ok).withColumn("_kvs", kvs)
+    quoted = F.try_parse_json(F.regexp_replace(F.col(value_col), BARE_NUMBER, '$1"$2"'))
+    return df.withColumn("_ok", ok).withColumn("_kvs", kvs) \
+        .withColumn("_texts", F.when(ok, F.variant_get(quoted, "$.upsert.kvs", "array<variant>")))
 
 
 def _entry_values(e: Column) -> Column:
@@ -111,14 +113,14 @@ def upsert_cells(messages: DataFrame, keep: Sequence[str] = ("topic", "kpartitio
     table = F.variant_get(F.col("_u"), "$.table", "string")
     family = F.variant_get(F.col("_u"), "$.cf", "string")
     entries = v.select(*keep, table.alias("table_name"), family.alias("family"),
-                       F.posexplode("_kvs").alias("kv_index", "_e"))
+                       F.posexplode("_texts").alias("kv_index", "_e"))
     members = F.variant_get(_entry_values(F.col("_e")), "$", "map<string,variant>")
     cells = entries.select(*keep, "kv_index", "table_name",
                            F.variant_get(F.col("_e"), "$.key", "string").alias("row_key"), "family",
                            F.posexplode(members).alias("_pos", "qualifier", "_m"))
     cells = cells.where(F.col("_m").isNotNull() & ~F.coalesce(_type(F.col("_m")) == "VOID", F.lit(False)))
     return cells.select(*keep, F.col("kv_index").cast("int"), "table_name", "row_key", "family", "qualifier",
-                        _text(F.col("_m")).alias("value"), F.col("_pos").alias("value_index"))
+                        F.variant_get(F.col("_m"), "$", "string").alias("value"), F.col("_pos").alias("value_index"))
 
 
 def upsert_rows(messages: DataFrame, columns: Sequence[str] = HOTEL_COLUMNS,
@@ -134,16 +136,16 @@ def upsert_rows(messages: DataFrame, columns: Sequence[str] = HOTEL_COLUMNS,
     entries_ok = F.forall(F.col("_kvs"), lambda e: _valid_row_entry(e, columns))
     v = parsed.where(F.col("_ok") & F.coalesce(entries_ok, F.lit(False)))
     table = F.variant_get(F.col("_u"), "$.table", "string")
-    entries = v.select(*keep, table.alias("table_name"), F.posexplode("_kvs").alias("kv_index", "_e"))
+    entries = v.select(*keep, table.alias("table_name"), F.posexplode("_texts").alias("kv_index", "_e"))
     vals = _entry_values(F.col("_e"))
     return entries.select(*keep, F.col("kv_index").cast("int"), "table_name",
-                          *[_text(F.variant_get(vals, "$." + _path(c), "variant")).alias(c) for c in columns])
+                          *[F.variant_get(vals, "$." + _path(c), "string").alias(c) for c in columns])
 
 
 def rejected_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Messages whose envelope cannot become cells."""
     v = validate_cells(parse(messages, value_col))
-    return v.where(~F.col("valid")).drop("_v", "_u", "_kvs", "_ok", "valid")
+    return v.where(~F.col("valid")).drop("_v", "_u", "_kvs", "_texts", "_ok", "valid")
 
 
 def rejected_count(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callflow.operators.delimited import call_pairs
@@ -141,7 +142,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000, check_every: int =
     never collected into a list.
     """
     store = StepStore(edges.sparkSession, "cores")
-    ends = StepStore(edges.sparkSession, "core-ends", keep=1)(_edge_ends(edges.select("src", "dst")))
+    ends = _kept_by(StepStore(edges.sparkSession, "core-ends", keep=1)(_edge_ends(edges.select("src", "dst"))), "u")
     est = store(ends.groupBy("v").agg(F.count(F.lit(1)).alias("est")).withColumnRenamed("v", "vertex")
                 .withColumn("_moved", F.lit(False)))
     for i in range(1, max_rounds + 1):
@@ -156,6 +157,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000, check_every: int =
         if i % check_every == 0:
             est = store(est)
             if est.where("_moved").isEmpty():
+                ends.unpersist()
                 return est.select("vertex", F.col("est").alias("core"))
             est = est.withColumn("_moved", F.lit(False))
     raise RuntimeError(f"core numbers did not converge within {max_rounds} rounds")
@@ -194,11 +196,19 @@ def core_members(edges: DataFrame, cores: DataFrame, k: int) -> DataFrame:
     return ends.groupBy(F.col("v").alias("vertex")).agg(F.count(F.lit(1)).alias("core_degree"))
 
 
+def _kept_by(edges: DataFrame, key: str) -> DataFrame:
+    """``edges`` dealt out and sorted by ``key`` once, for joins in many rounds that then move only the other side."""
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = edges.repartition(parts, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()  # Spark knows how kept rows are dealt out only once they are there
+    return kept
+
+
 def _factors(edges: DataFrame, weighted: bool) -> DataFrame:
     """Edges with the share of the source's rank each one carries: w / W(src) or 1 / outdeg(src)."""
     num = F.col("weight").cast("double") if weighted else F.lit(1.0)
-    total = F.sum(num).over(Window.partitionBy("src"))
-    return edges.select("src", "dst", (num / total).alias("c"))
+    total = edges.groupBy("src").agg(F.sum(num).alias("total"))
+    return edges.join(total, "src").select("src", "dst", (num / F.col("total")).alias("c"))
 
 
 def _step(ranks: DataFrame, factors: DataFrame, verts: DataFrame, reset: float) -> DataFrame:
@@ -227,7 +237,7 @@ def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float =
     """
     store = StepStore(edges.sparkSession, "pagerank")
     verts = StepStore(edges.sparkSession, "pagerank-graph", keep=2)(vertices(edges))
-    factors = StepStore(edges.sparkSession, "pagerank-edges", keep=2)(_factors(edges, weighted))
+    factors = _kept_by(StepStore(edges.sparkSession, "pagerank-edges", keep=2)(_factors(edges, weighted)), "src")
     ranks = verts.select("vertex", F.lit(float(start)).alias("r"))
     for i in range(1, rounds + 1):
         new = _step(ranks, factors, verts, reset)
@@ -240,8 +250,10 @@ def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float =
             norm = new.join(ranks.withColumnRenamed("r", "r0"), "vertex") \
                 .agg(F.sum(F.abs(F.col("r") - F.col("r0"))).alias("n")).first()["n"] or 0.0
             if norm * (1 - reset) / reset <= tolerance:
-                return new.select("vertex", F.col("r").alias("page_rank"))
+                ranks = new
+                break
         ranks = new
+    factors.unpersist()
     return ranks.select("vertex", F.col("r").alias("page_rank"))
 
 
@@ -256,7 +268,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float =
     """
     store = StepStore(edges.sparkSession, "delta-pagerank")
     verts = StepStore(edges.sparkSession, "delta-pagerank-graph", keep=2)(vertices(edges))
-    factors = StepStore(edges.sparkSession, "delta-pagerank-edges", keep=2)(_factors(edges, weighted))
+    factors = _kept_by(StepStore(edges.sparkSession, "delta-pagerank-edges", keep=2)(_factors(edges, weighted)), "src")
     state = verts.select("vertex", F.lit(reset).alias("r"), F.lit(reset).alias("d"),
                          F.lit(reset > tolerance).alias("send"))
     for i in range(1, max_rounds + 1):
@@ -277,21 +289,22 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float =
         if i % check_every == 0:
             state = store(state)
             if state.where("send").isEmpty():
+                factors.unpersist()
                 return state.select("vertex", F.col("r").alias("page_rank"))
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 
-def random_edges(vertex_ids: DataFrame, max_degree: int, rounds: int, per_round: int, n_vertices: int,
+def random_edges(spark: SparkSession, n_vertices: int, max_degree: int, rounds: int, per_round: int,
                  seed: int = 7) -> DataFrame:
-    """A random call-edge table generated on the executors.
+    """A random call-edge table over the vertices 0..n-1, generated on the executors.
 
     Each vertex v draws d in [0, max_degree) from a hash of (seed, v) and makes
-    d * per_round * (rounds + 1) calls, each to a target drawn uniformly from
-    [0, n_vertices) by hashing (seed, v, call number). Deterministic for a seed.
+    d * per_round * (rounds + 1) calls, each to a target drawn uniformly from all
+    vertices by hashing (seed, v, call number). Deterministic for a seed.
     """
     d = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(max_degree))
     calls = d * F.lit(per_round * (rounds + 1))
-    df = vertex_ids.select("id", calls.alias("n")).where(F.col("n") > 0)
+    df = spark.range(n_vertices).select("id", calls.alias("n")).where(F.col("n") > 0)
     df = df.select("id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("call"))
     target = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("call")), F.lit(n_vertices))
     return df.select(F.col("id").cast("string").alias("src"), target.cast("string").alias("dst"), "call")

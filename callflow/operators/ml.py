@@ -13,16 +13,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callflow.functions.text import split_drop_trailing
+from callflow.functions.text import number, split_drop_trailing
 
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.8
 
 
-def _number(tok: Column) -> Column:
-    return tok.try_cast("double")
-
-
 def parse_points(lines: DataFrame, delimiter: str = " ", line_col: str = "line",
                  keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """``label`` and ``features`` (array<double>) of every line; an empty feature is 0.
@@ -32,9 +28,9 @@ def parse_points(lines: DataFrame, delimiter: str = " ", line_col: str = "line",
     """
     toks = split_drop_trailing(F.col(line_col), delimiter)
     df = lines.select(*keep, toks.alias("_t"))
-    label = _number(F.get(F.col("_t"), 0))
+    label = number(F.get(F.col("_t"), 0), "double")
     feats = F.transform(F.slice(F.col("_t"), 2, F.greatest(F.size("_t") - 1, F.lit(0))),
-                        lambda t: F.when(t == "", F.lit(0.0)).otherwise(_number(t)))
+                        lambda t: F.when(t == "", F.lit(0.0)).otherwise(number(t, "double")))
     bad = label.isNull() | ~F.forall(feats, lambda x: x.isNotNull())
     return df.select(*keep, label.alias("label"), feats.alias("features"),
                      F.when(bad, F.lit("not a number")).alias("error"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callflow.functions.text import split_literal
+from callflow.functions.text import number, split_literal
 from callflow.functions.timefmt import floor_time, format_utc, parse_utc
 
 # The 36 field names of the mobile data record, in field order 0-35.
@@ -67,11 +67,11 @@ def decode(lines: DataFrame, line_col: str = "line", time_format: str = TIME_FOR
         if name in TIME_FIELDS:
             value = _first_time(F.col("_f"), time_format) if name == "first_time" else parse_utc(raw, time_format)
         elif name in LONG_FIELDS:
-            value = raw.try_cast("bigint")
+            value = number(raw, "bigint")
         elif name in DOUBLE_FIELDS:
-            value = raw.try_cast("double")
+            value = number(raw, "double")
         elif name == "trans_time":
-            value = raw.try_cast("double") / F.lit(TRANS_TIME_SCALE)
+            value = number(raw, "double") / F.lit(TRANS_TIME_SCALE)
         else:
             value = raw
         cols.append(value.alias(name))
@@ -95,9 +95,9 @@ def measures(lines: DataFrame, dims: dict[str, int], line_col: str = "line",
     cols = [floor_time(_first_time(f, TIME_FORMAT), bucket_seconds).alias("bucket")]
     cols += [F.get(f, i).alias(name) for name, i in dims.items()]
     cols += [
-        F.get(f, 22).try_cast("bigint").alias("up"),
-        F.get(f, 23).try_cast("bigint").alias("down"),
-        F.get(f, 26).try_cast("double").alias("tt"),
+        number(F.get(f, 22), "bigint").alias("up"),
+        number(F.get(f, 23), "bigint").alias("down"),
+        number(F.get(f, 26), "double").alias("tt"),
     ]
     for name, expr in (extra or {}).items():
         cols.append(expr.alias(name))
@@ -187,8 +187,8 @@ def configured_aggregate(lines: DataFrame, keys: list[tuple[str, int]],
     df = with_error(lines).where(F.col("error").isNull())
     f = F.col("_f")
     sel = [F.get(f, i).alias(name) for name, i in keys]
-    sel += [F.get(f, long_field[1]).try_cast("bigint").alias("_l"),
-            F.get(f, double_field[1]).try_cast("double").alias("_d")]
+    sel += [number(F.get(f, long_field[1]), "bigint").alias("_l"),
+            number(F.get(f, double_field[1]), "double").alias("_d")]
     names = [name for name, _ in keys]
     return df.select(*sel).groupBy(*names).agg(
         F.count(F.lit(1)).alias("records"),
@@ -197,22 +197,32 @@ def configured_aggregate(lines: DataFrame, keys: list[tuple[str, int]],
     )
 
 
+def _fields_text(*parts: str | Column) -> Column:
+    """Comma-joined texts; a null gives an empty field, so the others keep their places."""
+    return F.concat_ws(",", *[F.coalesce((F.col(p) if isinstance(p, str) else p).cast("string"), F.lit("")) for p in parts])
+
+
+def _cell(key: Column, value: Column) -> list[Column]:
+    return [key.alias("row_key"), F.lit("f").alias("family"), F.lit("c").alias("qualifier"), value.alias("value")]
+
+
+def area_kpi_cell() -> list[Column]:
+    """An area KPI row's cell: key ``netLAC_<bucket>_<lac>``, value bucket,lac,up,down,time,down speed,up speed."""
+    bucket = format_utc("bucket", "yyyy-MM-dd HH:mm")
+    return _cell(F.concat(F.lit("netLAC_"), bucket, F.lit("_"), F.col("lac")),
+                 _fields_text(bucket, "lac", "up_bytes", "down_bytes", "trans_time", "down_speed", "up_speed"))
+
+
+def service_kpi_cell() -> list[Column]:
+    """A service KPI row's cell: key ``busLAC_<bucket>_<lac>_<group>``, value bucket,lac+group,bytes,share,subscribers."""
+    bucket = format_utc("bucket", "yyyy-MM-dd HH:mm")
+    return _cell(F.concat(F.lit("busLAC_"), bucket, F.lit("_"), F.col("lac"), F.lit("_"), F.col("service_group")),
+                 _fields_text(bucket, F.concat("lac", "service_group"), "bytes", "share", "subscribers"))
+
+
 def area_kpi_cells(area: DataFrame) -> DataFrame:
-    """Area KPI rows as cells: key ``netLAC_<bucket>_<lac>``, value bucket,lac,up,down,time,down speed,up speed."""
-    bucket_text = format_utc("bucket", "yyyy-MM-dd HH:mm")
-    value = F.concat_ws(",", bucket_text, F.col("lac"), F.col("up_bytes").cast("string"),
-                        F.col("down_bytes").cast("string"), F.col("trans_time").cast("string"),
-                        F.col("down_speed").cast("string"), F.col("up_speed").cast("string"))
-    return area.select(F.concat(F.lit("netLAC_"), bucket_text, F.lit("_"), F.col("lac")).alias("row_key"),
-                       F.lit("f").alias("family"), F.lit("c").alias("qualifier"), value.alias("value"))
+    return area.select(*area_kpi_cell())
 
 
 def service_kpi_cells(share: DataFrame) -> DataFrame:
-    """Service KPI rows as cells: key ``busLAC_<bucket>_<lac>_<group>``, value bucket,lac+group,bytes,share,subscribers."""
-    bucket_text = format_utc("bucket", "yyyy-MM-dd HH:mm")
-    value = F.concat_ws(",", bucket_text, F.concat(F.col("lac"), F.col("service_group")),
-                        F.col("bytes").cast("string"), F.col("share").cast("string"),
-                        F.col("subscribers").cast("string"))
-    key = F.concat(F.lit("busLAC_"), bucket_text, F.lit("_"), F.col("lac"), F.lit("_"), F.col("service_group"))
-    return share.select(key.alias("row_key"), F.lit("f").alias("family"), F.lit("c").alias("qualifier"),
-                        value.alias("value"))
+    return share.select(*service_kpi_cell())

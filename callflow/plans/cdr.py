@@ -62,7 +62,7 @@ def text_scan_located(spark: SparkSession, base: str) -> DataFrame:
 def cdr_decode(spark: SparkSession, base: str) -> DataFrame:
     """Every decodable record as its tag and a map of field name to text; the rest are quarantined."""
     side_output(cdr.rejected(_records(spark, base)).select("file_name", "line_no", "tag", "error"), "cdr-quarantine")
-    return cdr.decode(_records(spark, base).dropDuplicates(["file_name", "line_no"]))
+    return cdr.decode(_records(spark, base))
 
 
 def cdr_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -114,5 +114,10 @@ def delimited_cdr_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def cdr_duplicate_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Per-file and per-run numbering of decodable records, keying repeated records apart."""
-    decoded = cdr.decode_values(_records(spark, base).dropDuplicates(["file_name", "line_no"]))
+    decoded = cdr.decode_values(_records(spark, base))
     return cdr.duplicate_sequence(decoded)
+
+
+def cdr_decode_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Records of older-layout files (24-byte numbers, one header line a file) with the file id from the name."""
+    return cdr.decode_legacy(read_table(spark, base, "boss_cdr_legacy"))

@@ -152,21 +152,17 @@ def table_bulk_get(spark: SparkSession, base: str) -> DataFrame:
     return kv.bulk_get(_cells(spark, base), requests)
 
 
-def snapshot_sql_view(spark: SparkSession, base: str, view: str = "subscriber_snapshot") -> DataFrame:
-    """Current text cells of family ``info`` split on ``&``, registered as a temporary view."""
+def snapshot_sql_view(spark: SparkSession, base: str, view: str = "subscriber_snapshot",
+                      count_path: str | None = None) -> DataFrame:
+    """Current text cells of family ``info`` split on ``&``, as a temporary view whose row count is written too."""
     current = kv.newest(_cells(spark, base).where(F.col("family") == "info"))
     rows = current.select("row_key", "qualifier",
                           F.split(F.decode("value", "UTF-8"), "&", -1).alias("fields"))
     rows.createOrReplaceTempView(view)
+    side_output(spark.sql(f"SELECT count(*) AS n_rows FROM {view}"), "snapshot-view-count", count_path)
     return spark.table(view)
 
 
-def snapshot_view_count(spark: SparkSession, base: str, view: str = "subscriber_snapshot") -> int:
-    """Register the snapshot view and report its row count."""
-    snapshot_sql_view(spark, base, view)
-    return spark.sql(f"SELECT count(*) AS n FROM {view}").first()["n"]
-
-
 def table_put(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The cell table after every ``put`` of the change log (current version per cell), as written."""
     puts = _changes(spark, base, "put")

@@ -13,8 +13,6 @@ CORE_K = 3
 WEIGHTED_CORE_K = 4
 PAGERANK_ROUNDS = 20
 REPORT_ROUNDS = 1000
-# Early stop of the 1000-round report: proven bound on any rank's remaining change.
-REPORT_TOLERANCE = 1e-10
 CONVERGENCE_TOLERANCE = 0.0001
 
 _EDGES_CTE = """
@@ -90,17 +88,16 @@ def weighted_pagerank_converged(spark: SparkSession, base: str) -> DataFrame:
     return g.pagerank_until_converged(_edges(spark, base), CONVERGENCE_TOLERANCE, weighted=True)
 
 
-def pagerank_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Weighted PageRank over 1000 rounds (ending early only within a proven 1e-10 bound), written and read back."""
-    ranks = g.pagerank(_edges(spark, base), REPORT_ROUNDS, start=g.RESET, weighted=True,
-                       checkpoint_every=5, tolerance=REPORT_TOLERANCE)
+def pagerank_report(spark: SparkSession, base: str, path: str | None = None, rounds: int = REPORT_ROUNDS,
+                    tolerance: float | None = None) -> DataFrame:
+    """Weighted PageRank over 1000 rounds, written and read back; ``tolerance`` ends it early within that bound."""
+    ranks = g.pagerank(_edges(spark, base), rounds, start=g.RESET, weighted=True, tolerance=tolerance)
     return write_and_read(ranks, "pagerank-report", path)
 
 
-def random_call_graph(spark: SparkSession, base: str, max_degree: int = 5, rounds: int = 2,
-                      per_round: int = 2) -> DataFrame:
-    """A random call graph with one vertex per subscriber row of the cell table."""
-    keys = read_table(spark, base, "kv_cells").select("row_key").distinct()
-    ids = keys.select(F.xxhash64("row_key").alias("id"))
-    n = max(1, ids.count())
-    return g.random_edges(ids, max_degree, rounds, per_round, n)
+def random_call_graph(spark: SparkSession, base: str, n_vertices: int | None = None, max_degree: int = 5,
+                      rounds: int = 2, per_round: int = 2) -> DataFrame:
+    """A random call graph; by default with as many vertices as the cell table has subscribers."""
+    if n_vertices is None:
+        n_vertices = read_table(spark, base, "kv_cells").select("row_key").distinct().count()
+    return g.random_edges(spark, n_vertices, max_degree, rounds, per_round)

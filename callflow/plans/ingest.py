@@ -106,15 +106,11 @@ def csv_bulk_load(spark: SparkSession, base: str, path: str | None = None) -> Da
                             salt_count=HOTEL_SALT_COUNT, delimiter="|")
     side_output(csv_salted_rejects(spark, base), "hotel-short-lines")
     final = bl.last_per_cell(cells)
-    target = output_path(final, "hotel-load", path)
-    bl.bulk_load(final, HOTEL_START_KEYS, target)
-    return spark.read.parquet(target).select("row_key", "family", "qualifier", "value")
+    return bl.bulk_load(final, HOTEL_START_KEYS, output_path(final, "hotel-load", path)).select("row_key", "family", "qualifier", "value")
 
 
 def simple_bulk_load(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Call lines as ``f:c`` cells keyed by the first field, last line wins, range-partitioned and sorted."""
     cells = dl.line_cells(read_lines(spark, base, "call_lines"), dl.first_field_key(), F.col("line"), "f", "c")
     final = bl.last_per_cell(cells)
-    target = output_path(final, "call-load", path)
-    bl.bulk_load(final, CALL_START_KEYS, target)
-    return spark.read.parquet(target).select("row_key", "family", "qualifier", "value")
+    return bl.bulk_load(final, CALL_START_KEYS, output_path(final, "call-load", path)).select("row_key", "family", "qualifier", "value")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callflow.operators import connection as cx
 from callflow.operators.delimited import call_pairs
-from callflow.session import local_path, work_path
+from callflow.session import work_path
 from callflow.sources import io
 from callflow.sources.tables import read_lines, read_table
 
@@ -83,5 +83,5 @@ def foreach_with_connection(spark: SparkSession, base: str, folder: str | None =
         for r in rows:
             conn.write({"file_name": r["file_name"], "line_no": r["line_no"], "line": r["line"]})
 
-    cx.foreach_with_connection(lines, lambda: cx.PartitionFileWriter(local_path(target)), per_partition=write_rows)
+    cx.foreach_with_connection(lines, lambda: cx.PartitionFileWriter(target), per_partition=write_rows)
     return spark.read.schema("file_name string, line_no bigint, line string").json(target)

@@ -9,7 +9,6 @@ fresh scratch folder is created so that tests and laptops work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,15 +66,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "callflow-work", *parts, uuid.uuid4().hex])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library wrote (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

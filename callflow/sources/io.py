@@ -28,6 +28,7 @@ def read_located_lines(spark: SparkSession, path: str, line_sep: str = "\n", pat
     df = reader.text(path).select(
         F.col("value").cast("binary").alias("raw"),
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
     if skip_in_progress:
@@ -38,12 +39,13 @@ def read_located_lines(spark: SparkSession, path: str, line_sep: str = "\n", pat
 def locate_lines(lines: DataFrame, raw_col: str = "raw", separator_bytes: int = 1) -> DataFrame:
     """Add ``line_no`` and ``byte_offset`` to lines read straight from text files.
 
-    ``lines`` carries ``file_name``, the split start ``_block`` and the raw line;
-    it must come straight from the file scan (a batch read or a micro-batch), so
+    ``lines`` carries ``file_name``, ``_path``, the split start ``_block`` and the raw line;
+    files of one name in different folders are different files. The lines
+    must come straight from the file scan (a batch read or a micro-batch), so
     that row order inside each split is the file's line order.
     """
     df = lines.withColumn("_row", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("_block", "_row")
+    w = Window.partitionBy("_path").orderBy("_block", "_row")
     size = F.octet_length(raw_col) + F.lit(separator_bytes)
     df = df.withColumn("line_no", (F.row_number().over(w) - 1).cast("bigint")) \
         .withColumn("byte_offset", F.coalesce(F.sum(size).over(w.rowsBetween(Window.unboundedPreceding, -1)),

@@ -45,7 +45,7 @@ def text_file_stream(spark: SparkSession, path: str, line_sep: str = "\n",
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(path)
     df = df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
-                   F.col("_metadata.file_block_start").alias("_block"))
+                   F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
     return df.where(~F.col("file_name").endswith(IN_PROGRESS_SUFFIX))
 
 

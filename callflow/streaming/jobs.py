@@ -11,6 +11,7 @@ table as the batch job over the same input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,22 +82,14 @@ class TrafficKpiLoad(_Job):
                          (F.coalesce("u", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("bytes"))
         total = F.sum("bytes").over(Window.partitionBy("bucket"))
         svc = svc.withColumn("share", F.try_divide(F.col("bytes").cast("double"), F.when(total != 0, total)))
-        area_cells = tr.area_kpi_cells(area)
-        svc_cells = tr.service_kpi_cells(svc)
+        none = lambda kind, *names: [F.lit(None).cast(kind).alias(n) for n in names]
         area_rows = area.select(
-            F.concat(F.lit("netLAC_"), format_utc("bucket", "yyyy-MM-dd HH:mm"), F.lit("_"), F.col("lac")).alias("row_key"),
-            "bucket", "lac", F.lit(None).cast("string").alias("service_group"), "up_bytes", "down_bytes", "trans_time",
-            "up_speed", "down_speed", "total_bytes", F.lit(None).cast("double").alias("share"),
-            F.lit(None).cast("bigint").alias("subscribers"))
+            *tr.area_kpi_cell(), "bucket", "lac", *none("string", "service_group"), "up_bytes", "down_bytes", "trans_time",
+            "up_speed", "down_speed", "total_bytes", *none("double", "share"), *none("bigint", "subscribers"))
         svc_rows = svc.select(
-            F.concat(F.lit("busLAC_"), format_utc("bucket", "yyyy-MM-dd HH:mm"), F.lit("_"), F.col("lac"), F.lit("_"),
-                     F.col("service_group")).alias("row_key"),
-            "bucket", "lac", "service_group", F.lit(None).cast("bigint").alias("up_bytes"),
-            F.lit(None).cast("bigint").alias("down_bytes"), F.lit(None).cast("double").alias("trans_time"),
-            F.lit(None).cast("double").alias("up_speed"), F.lit(None).cast("double").alias("down_speed"),
-            F.col("bytes").alias("total_bytes"), "share", "subscribers")
-        values = area_cells.unionByName(svc_cells)
-        rows = area_rows.unionByName(svc_rows).join(values, "row_key")
+            *tr.service_kpi_cell(), "bucket", "lac", "service_group", *none("bigint", "up_bytes", "down_bytes"),
+            *none("double", "trans_time", "up_speed", "down_speed"), F.col("bytes").alias("total_bytes"), "share", "subscribers")
+        rows = area_rows.unionByName(svc_rows)
         self.cells.write(rows, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -173,7 +166,7 @@ class SessionReport(_Job):
 
 _MSG_CELLS = ("table_name string, row_key string, family string, qualifier string, value string, "
               "msg_time timestamp, topic string, kpartition int, koffset bigint, kv_index int, value_index int, "
-              "content bigint")
+              "content string")
 
 
 class UpsertCells(_Job):
@@ -192,7 +185,7 @@ class UpsertCells(_Job):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         cells = envelopes.upsert_cells(batch, keep=("topic", "kpartition", "koffset", "msg_time", "msg_value"))
-        cells = cells.withColumn("content", F.xxhash64("topic", "msg_value")).drop("msg_value")
+        cells = cells.withColumn("content", F.sha2(F.to_json(F.struct("topic", "msg_value")), 256)).drop("msg_value")
         if not self.routed:
             cells = cells.withColumn("table_name", F.lit(self.table))
         self.cells.write(cells, batch_id)
@@ -239,7 +232,9 @@ class HotelParquet(_Job):
         schema = ", ".join(f"{c} string" for c in envelopes.HOTEL_COLUMNS) + ", dt string"
         try:
             return spark.read.schema(schema).parquet(f"{self.root}/{self.prefix}*/batch_id=*")
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":  # no batch has been written yet
+                raise
             return spark.createDataFrame([], schema)
 
 
@@ -257,10 +252,11 @@ class CdrFilterLoad(_Job):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if "line" in batch.columns:  # raw text files from text_file_stream
-            batch = locate_lines(batch.select("file_name", "_block", F.col("line").cast("binary").alias("record")),
-                                 "record")
-        located = cdr.line_offsets(batch.select("file_name", "line_no", "record"))
-        kept = cdr.number_filter(located, self.numbers)
+            lines = batch.select("file_name", "_path", "_block", F.col("line").cast("binary").alias("record"))
+            kept = cdr.number_filter(locate_lines(lines, "record"), self.numbers)
+        else:
+            lines = batch.select("file_name", "line_no", "record")
+            kept = cdr.with_offsets(cdr.number_filter(lines, self.numbers), lines)
         self.rejects.write(cdr.rejected(kept).select("file_name", "line_no", "error"), batch_id)
         decoded = cdr.decode_values(kept, keep=("file_name", "line_no", "byte_offset"))
         self.cells.write(cdr.to_cells(decoded), batch_id)

@@ -1,3 +1,6 @@
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +150,36 @@ def test_guarded_jobs_run(spark):
     n = d.count()
     assert n == d.select("seq").distinct().count() and n > 0
     assert jobs.apply_change_log(spark, base).groupBy(*kv.CELL).count().where(F.col("count") > 1).count() == 0
+
+
+def test_null_value_stays_null_in_the_change_log(spark):
+    changes = _changes(spark, [dict(seq=1, op="put", row_key="r", family="c", qualifier="a", value=None),
+                               dict(seq=2, op="put", row_key="r", family="n", qualifier="k", value=None),
+                               dict(seq=3, op="increment", row_key="r", family="n", qualifier="k", delta=5)])
+    got, _ = kv.apply_ordered(_cells(spark, []), changes, W)
+    assert {r.qualifier: r.value and bytes(r.value) for r in got.collect()} == {"a": None, "k": (5).to_bytes(8, "big")}
+
+
+def test_put_many_takes_the_latest_message_value(spark):
+    """Every profile cell holds the value of its last valid message, if no stored version is newer."""
+    base = table_dir("sf0.001")
+    got = {(r.row_key, r.family, r.qualifier): r for r in jobs.table_put_many(spark, base).collect()}
+    assert len(got) == jobs.table_put_many(spark, base).count()
+    newest = {}
+    for m in spark.read.parquet(base + "/upsert_messages.parquet").orderBy("kpartition", "koffset").collect():
+        try:
+            u = json.loads(m.msg_value or "")["upsert"]
+            ok = u["table"] == "subscriber_profile" and all(isinstance(k["key"], str) and isinstance(k["values"], dict)
+                                                            for k in u["kvs"]) and isinstance(u["cf"], str)
+        except (ValueError, KeyError, TypeError):
+            continue
+        for k in u["kvs"] if ok else []:
+            for q, v in k["values"].items():
+                if isinstance(v, str):
+                    ts = round(m.msg_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+                    old = newest.get((k["key"], u["cf"], q))
+                    if old is None or ts >= old[0]:
+                        newest[k["key"], u["cf"], q] = (ts, v)
+    assert newest
+    for key, (ts, v) in newest.items():
+        assert got[key].ts > ts or bytes(got[key].value).decode() == v

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from callflow.operators import graph as g
 from callflow.plans import graph as jobs
@@ -91,3 +92,44 @@ def test_report_levels_nested(spark):
     rows = jobs.kcore_report(spark, table_dir("sf0.001")).orderBy("k").collect()
     assert rows[0].k == 1
     assert all(a.vertices >= b.vertices and a.edges >= b.edges for a, b in zip(rows, rows[1:]))
+
+
+def _rank_python(edges, rounds, start, weighted):
+    total, into = {}, {}
+    for a, b, w in edges:
+        total[a] = total.get(a, 0) + (w if weighted else 1)
+        into.setdefault(b, []).append((a, w if weighted else 1))
+    r = {v: start for a, b, _ in edges for v in (a, b)}
+    for _ in range(rounds):
+        r = {v: 0.15 + 0.85 * sum(r[a] * w / total[a] for a, w in into.get(v, ())) for v in r}
+    return r
+
+
+def test_rank_jobs_match_plain_python(spark):
+    base = table_dir("sf0.001")
+    edges = [tuple(r) for r in jobs.call_graph(spark, base).select("src", "dst", "weight").collect()]
+    ranks = lambda df: {r.vertex: r.page_rank for r in df.collect()}
+    assert ranks(jobs.weighted_pagerank(spark, base)) == pytest.approx(_rank_python(edges, 20, 0.15, True))
+    assert ranks(jobs.pagerank_report(spark, base, rounds=30)) == pytest.approx(_rank_python(edges, 30, 0.15, True))
+    for weighted, job in ((False, jobs.pagerank_converged), (True, jobs.weighted_pagerank_converged)):
+        assert ranks(job(spark, base)) == pytest.approx(_rank_python(edges, 200, 0.15, weighted), abs=0.01)
+
+
+def test_rounds_do_not_move_the_edges(spark):
+    edges = g._kept_by(_edges(spark, [(str(i), str(i + 1)) for i in range(50)]).select("src", "dst", F.lit(1.0).alias("c")), "src")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranks = spark.range(50).select(F.col("id").cast("string").alias("vertex"), F.lit(1.0).alias("r"))
+        plan = edges.join(ranks.withColumnRenamed("vertex", "src"), "src")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        edges.unpersist()
+    above_cache = plan.split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in plan and "Exchange" not in above_cache
+
+
+def test_random_call_graph_has_vertices_that_call_and_are_called(spark):
+    calls = jobs.random_call_graph(spark, table_dir("sf0.001"), n_vertices=60)
+    callers, callees = ({r[0] for r in calls.select(c).distinct().collect()} for c in ("src", "dst"))
+    assert callers & callees and callers | callees <= {str(i) for i in range(60)}

@@ -1,9 +1,14 @@
+import glob
+import itertools
 import json
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from callflow.functions.text import java_string_hash, salt_prefix
+from callflow.operators import bulkload as bl
 from callflow.operators import delimited as dl
 from callflow.operators import envelopes as env
 from callflow.plans import ingest as jobs
@@ -80,15 +85,38 @@ def test_matches_sql(spark, name):
     assert assert_same_as_sql(getattr(jobs, name)(spark, base), getattr(jobs, name.upper() + "_SQL"), base) > 0
 
 
-def test_bulk_load_writes_sorted_ranges(spark, scratch):
-    base = table_dir("sf0.001")
+def test_bulk_load_writes_sorted_files(spark, scratch):
+    keys = [f"{(i * 7919) % 4000:04d}" for i in range(4000)]
+    cells = spark.createDataFrame([(k, f, q, b"v") for k in keys for f, q in (("a", "x"), ("a", "y"), ("b", "x"))],
+                                  "row_key string, family string, qualifier string, value binary").repartition(16)
     out = scratch + "/load"
-    df = jobs.csv_bulk_load(spark, base, out)
-    written = spark.read.parquet(out)
-    assert written.count() == df.count() > 0
-    per = written.groupBy("range_id").agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi")).orderBy("range_id").collect()
-    for a, b in zip(per, per[1:]):
-        assert a.hi < b.lo
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else these few rows are one partition
+    try:
+        written = bl.bulk_load(cells, ["", "1000"], out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert written.count() == 12_000
+    files = glob.glob(out + "/family=*/range_id=*/*.parquet")
+    spans = []
+    for file in files:
+        rows = [(r["row_key"], r["qualifier"]) for r in pq.read_table(file, partitioning=None).to_pylist()]
+        assert rows == sorted(rows)
+        spans.append((file.split("/")[-3], rows[0], rows[-1]))
+    spans.sort()
+    assert all(a[0] != b[0] or a[2] < b[1] for a, b in itertools.pairwise(spans))
+    assert len(files) > 4  # more than one file for the large range
+    with pytest.raises(AnalysisException):
+        bl.bulk_load(cells, ["", "1000"], out)
+    assert spark.read.parquet(out).count() == 12_000
+
+
+def test_numbers_keep_their_json_text(spark):
+    # An envelope made up for the test; strings hold digits, quotes and backslashes.
+    text = r'{"upsert": {"table": "t", "cf": "c", "kvs": [{"key": "5", "values": {"a": 1.50, "b":1e5, "c": -0, "d": 100.0,' \
+           r' "e": "x\\\" 7, 8", "f": "12"}}]}}'
+    want = {"a": "1.50", "b": "1e5", "c": "-0", "d": "100.0", "e": 'x\\" 7, 8', "f": "12"}
+    assert {r.qualifier: r.value for r in env.upsert_cells(_messages(spark, [text])).collect()} == want
+    assert env.upsert_rows(_messages(spark, [text]), columns=list("abcdef")).select(*"abcdef").first().asDict() == want
 
 
 def test_json_jobs_run(spark):

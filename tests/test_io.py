@@ -60,3 +60,12 @@ def test_matches_sql(spark, name):
 def test_jdbc_reader_needs_a_driver(spark):
     with pytest.raises(Exception):
         io.read_jdbc(spark, "jdbc:nosuchdb:x", "t", "id", 0, 10, 2).schema
+
+
+def test_files_of_one_name_are_located_apart(spark, scratch):
+    for folder in "ab":
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/x.txt", "w") as f:
+            f.write("one\ntwo\n")
+    got = io.read_located_lines(spark, scratch + "/*").collect()
+    assert sorted((r.line_no, r.byte_offset) for r in got) == [(0, 0), (0, 0), (1, 4), (1, 4)]

@@ -64,9 +64,8 @@ def test_redelivery_changes_nothing(spark, scratch):
 
 
 def test_random_graph_is_deterministic(spark):
-    ids = spark.range(200).withColumnRenamed("id", "id")
-    a = g.random_edges(ids, 4, 2, 3, 200, seed=9)
-    b = g.random_edges(ids.repartition(5), 4, 2, 3, 200, seed=9)
+    a = g.random_edges(spark, 200, 4, 2, 3, seed=9)
+    b = g.random_edges(spark, 200, 4, 2, 3, seed=9)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where("cast(dst as bigint) < 0 or cast(dst as bigint) >= 200").count() == 0
     per = {r.src: r["count"] for r in a.groupBy("src").count().collect()}

@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from callflow.functions.text import number
 from callflow.operators import traffic as tr
 from callflow.plans import traffic as jobs
 from support import assert_same_as_sql, table_dir
@@ -73,3 +76,16 @@ def test_plan_prunes_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "arrived_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_kpi_cells_keep_empty_fields(spark):
+    area = spark.createDataFrame([(dt.datetime(2026, 3, 1), "7", 5, 6, 0.0, 11, None, None)],
+                                 "bucket timestamp, lac string, up_bytes bigint, down_bytes bigint, trans_time double, "
+                                 "total_bytes bigint, up_speed double, down_speed double")
+    assert tr.area_kpi_cells(area).first().value == "2026-03-01 00:00,7,5,6,0.0,,"
+
+
+def test_only_plain_numbers_count(spark):
+    texts = ["1.5", " 2 ", "-3e2", ".5", "NaN", "Infinity", "5d", "1f", "", "0x1", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(number("t", "double").alias("n")).collect()
+    assert [r.n for r in rows] == [1.5, 2.0, -300.0, 0.5] + [None] * 7
