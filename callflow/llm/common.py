@@ -71,10 +71,15 @@ def map_texts(df: DataFrame, columns: dict[str, str | Column], schema: str,
 
 
 def kept_by_worker(key: tuple, make: Callable):
-    """``make()``, kept under ``key`` for later tasks: Spark reuses its Python workers."""
+    """``make()``, kept under ``key`` for later tasks: Spark reuses its Python workers.
+
+    A worker keeps one such thing at a time, so the steps of a long job don't add up in its memory.
+    """
     store = sys.modules.setdefault("callflow_worker_store", types.ModuleType("callflow_worker_store"))
     found = store.__dict__
     if key not in found:
+        for old in [k for k in found if isinstance(k, tuple)]:
+            del found[old]
         found[key] = make()
     return found[key]
 

@@ -34,6 +34,8 @@ from callflow.llm.common import Memo, kept_by_worker, map_texts, stored, texts
 MOST_BITS = 20
 STRIDE = 256
 BLOCK_IDS = 1 << 20
+#: Words whose ids a worker remembers: about 100 MB.
+KEPT_WORDS = 300_000
 
 
 class Encoder:
@@ -59,9 +61,9 @@ class Encoder:
             if unicodedata.normalize("NFC", c) == c:
                 shown[ord(c)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
         self.shown = shown
-        self.plain = Memo(self._plain)
+        self.plain = Memo(self._plain, KEPT_WORDS)
         self.marks = Memo(self._whole)  # what follows a word's letters: stops, symbols, digits
-        self.words = Memo(self._word)
+        self.words = Memo(self._word, KEPT_WORDS)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
