@@ -8,7 +8,8 @@
    as the posterior probability that its similarity reaches the threshold is below ``TOLERANCE``; all
    others are verified exactly. A large component is cut into blocks and every pair of blocks is a
    task of its own, so no task holds more than two blocks and no pair becomes a row: tasks return, for
-   each text, its number of links and one partner.
+   each text, its number of links and the least text that a chain of the task's links reaches, so what
+   is linked stays connected.
 
 A pair at similarity 0.8 shares no band with probability (1 - 0.8^4)^24 = 3e-6, and less above.
 
@@ -116,6 +117,19 @@ def similar(a: list[np.ndarray], b: list[np.ndarray], alive: np.ndarray, thresho
     return out & alive
 
 
+def least_reached(link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that a chain of links reaches."""
+    first = np.full(len(link), -1)
+    for k in range(len(link)):
+        if first[k] < 0:
+            reached = front = np.arange(len(link)) == k
+            while front.any():
+                front = link[front].any(axis=0) & ~reached
+                reached = reached | front
+            first[reached] = k
+    return first
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """(node, root) for each node of ``edges`` (a, b); root is the least node of its component.
 
@@ -173,6 +187,7 @@ def _compare(threshold: float):
         memo = kept_by_worker(("words",), hash_memo)
         memo.trim()
         i, j = key[1].as_py(), key[2].as_py()
+        table = table.sort_by("id")
         ids, own, copies = (table.column(c).to_numpy() for c in ("id", "own", "copies"))
         sets = [shingles(t, memo) for t in table.column("text").cast(pa.binary()).to_pylist()]
         marks = signatures(sets)
@@ -182,20 +197,10 @@ def _compare(threshold: float):
         if i == j:
             alive = np.triu(alive, 1)
         link = similar([sets[k] for k in left], [sets[k] for k in right], alive, threshold)
-        if i == j:
-            link = link | link.T
-        n = np.zeros(len(ids), dtype=np.int64)
-        partner = ids.copy()
-        n[left] += link @ copies[right]
-        some = link.any(axis=1)
-        order = np.argsort(ids[right], kind="stable")
-        partner[left[some]] = ids[right[order[np.argmax(link[:, order], axis=1)]]][some]
-        if i != j:
-            n[right] += copies[left] @ link
-            some = link.any(axis=0)
-            order = np.argsort(ids[left], kind="stable")
-            partner[right[some]] = ids[left[order[np.argmax(link[order], axis=0)]]][some]
-        return pa.table({"id": ids, "partner": partner, "links": n})
+        both = np.zeros((len(ids), len(ids)), dtype=bool)
+        both[np.ix_(left, right)] = link
+        both |= both.T
+        return pa.table({"id": ids, "partner": ids[least_reached(both)], "links": both @ copies})
 
     return run
 

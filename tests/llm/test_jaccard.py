@@ -59,6 +59,15 @@ def test_a_large_group_of_near_copies(spark, monkeypatch, block):
     assert got == brute_force(rows)
 
 
+def test_a_group_whose_original_has_the_greatest_id(spark):
+    def text(*changed):
+        return " ".join(f"x{k}" if k in changed else f"w{k}" for k in range(100))
+
+    rows = [(1, text(20, 30)), (2, text(50)), (3, text(70)), (9, text())]  # 1 is similar to 9 only
+    got = found(jaccard.similar_texts(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert got == brute_force(rows) == {1: (1, 1), 2: (1, 2), 3: (1, 2), 9: (1, 3)}
+
+
 def test_pruning_keeps_what_may_be_similar():
     checks = jaccard.pruning(0.8)
     assert [n for n, _ in checks][-1] == jaccard.HASHES and all(0 < m < 0.8 * n for n, m in checks)
