@@ -1,10 +1,11 @@
 """The article of an HTML page, by a style tree of its site.
 
 Pages of one host are merged into a style tree: every element outside the article is a node, named by
-the tags and classes above it. For each node, Spark counts over all pages of the host how many have it
-and with how many different contents. A node's importance is that of its presentation (the entropy of
+the tags and classes above it. For each node, Spark counts over all distinct pages of the host how many have
+it and with how many different contents. A node's importance is that of its presentation (the entropy of
 the ways in which its pages lay it out) and of its content (the normalised entropy of its texts): furniture
-repeats itself, an article does not. Branches of low importance are cut from each page.
+repeats itself, an article does not. Branches of low importance are cut from each page, except one that
+holds nearly all of the page's text outside links: that is an article which other pages repeat.
 
 Some things hold without any statistics, also for a host with a single page: scripts, styles, forms,
 menus, headers, footers, sidebars and the like are no article, by their tag, role, class or id; and if a
@@ -19,7 +20,8 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import xxhash
@@ -46,12 +48,15 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>
                    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+LINK = re.compile(r"/a(?=[./]|$)")
 #: A paragraph ends where one of these begins.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
                    "h6 header hr main menu nav ol p pre section table ul".split())
 SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SALTS = 16
+#: Share of a page's text that no furniture has, even beside a short article.
+NEARLY_ALL = 0.9
 
 
 class Element(NamedTuple):
@@ -134,15 +139,30 @@ def _element(above: Element, tag: str, attributes: str) -> Element:
     return Element(tag, f"{above.path}/{tag}{classes}", furniture, main)
 
 
+def _inside(path: str, branches: Iterable[str]) -> bool:
+    return any(path == x or path.startswith(x + "/") for x in branches)
+
+
+def _main_branches(found: list[Piece], paths: frozenset[str]) -> set[str]:
+    """Those of ``paths`` that hold more than ``NEARLY_ALL`` of a page's text outside links."""
+    sizes = Counter()
+    for text, owner in found:
+        if text and not owner.furniture and not LINK.search(owner.path):
+            sizes[owner.path] += len("".join(text.split()))
+    return {x for x in paths if sum(n for path, n in sizes.items() if _inside(path, (x,))) > NEARLY_ALL * sizes.total()}
+
+
 def article(page: str, unimportant: frozenset[str]) -> str:
     """The text of a page without furniture and without the branches at ``unimportant`` paths."""
     found = list(pieces(page))
     in_main = any(p.text and p.owner.main and not p.owner.furniture and not p.text.isspace() for p in found)
+    cut = frozenset() if in_main else unimportant
+    whole = _main_branches(found, cut) if cut else set()
     kept = []
     for text, owner in found:
         if owner.furniture or in_main and not owner.main:
             continue
-        if not owner.main and unimportant and any(owner.path == x or owner.path.startswith(x + "/") for x in unimportant):
+        if cut and _inside(owner.path, cut) and not _inside(owner.path, whole):
             continue
         kept.append(" " if text is None else text)
     return " ".join("".join(kept).split())
@@ -167,12 +187,14 @@ def branches(page: str) -> dict[str, tuple[int, int]]:
 def unimportant_branches(pages: DataFrame, threshold: float) -> DataFrame:
     """(host, paths): the branches of each host whose importance is below ``threshold``."""
     def rows(batch):
-        found = [(h, p, *v) for h, page in zip(batch.column("host").to_pylist(), texts(batch), strict=True)
+        found = [(h, xxhash.xxh3_128_digest(page), p, *v)
+                 for h, page in zip(batch.column("host").to_pylist(), texts(batch), strict=True)
                  for p, v in branches(page.decode()).items()]
-        host, path, text, layout = zip(*found, strict=True) if found else ((),) * 4
-        return {"host": host, "path": path, "text": text, "layout": layout}
+        host, page, path, text, layout = zip(*found, strict=True) if found else ((),) * 5
+        return {"host": host, "page": page, "path": path, "text": text, "layout": layout}
 
-    nodes = map_texts(pages, {"host": "host", "text": "html"}, "host string, path string, text bigint, layout bigint", rows)
+    nodes = map_texts(pages, {"host": "host", "text": "html"},
+                      "host string, page binary, path string, text bigint, layout bigint", rows).distinct()  # copies count once
     node = ["host", "path"]
     kinds = nodes.groupBy(*node, "text", "layout").agg(F.count(F.lit(1)).alias("n"))
 

@@ -40,6 +40,19 @@ def test_repeated_branches_of_a_site_are_cut(spark):
     assert got == {**{k: f"Story {k} {k}" for k in range(30)}, 99: "Our shop since 1990 Story 99 99"}
 
 
+def test_copied_articles_are_not_furniture(spark):
+    page = "<html><body><div class=top>Our shop</div><div class=story><h1>News</h1><p>Story {0} is told here at length</p></div>{1}"
+    stories = [0] * 90 + list(range(1, 11))  # one story has 90 copies
+    rows = [(k, f"http://shop.example/{k}", page.format(n, "")) for k, n in enumerate(stories)]
+    rows += [(200 + k, "http://copies.example/", page.format(0, "")) for k in range(3)]
+    rows += [(300 + k, "http://stamped.example/", page.format("again and again " * 9, f"<i>{k}</i>")) for k in range(3)]
+    got = {r.page_id: r.text for r in extraction.extract_articles(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(f"Story {n} is told here at length" in got[k] for k, n in enumerate(stories))
+    assert all("Story 0 is told" in got[200 + k] and "again and again" in got[300 + k] for k in range(3))
+    assert "Our shop" not in got[95]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, "x", "<p>a"), (2, "http://", "<"), (3, "http://a/", "<p>" * 5000 + "end")]
     df = spark.createDataFrame([(*r, "host", 1) for r in rows], "page_id int, url string, html string, host string, salt int")
