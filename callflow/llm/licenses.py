@@ -1,6 +1,6 @@
 """License scan: ordered signature rules behind a keyword filter.
 
-A rule is a pattern over a text's words (lower case, one space between), a keyword that must
+A rule is a pattern over a text's words (lower case, one space between), keywords of which one must
 occur for the pattern to be tried, a priority and a confidence. Detections are resolved in order
 of priority: one whose words lie inside those of an earlier one is suppressed. The base phrases
 are always reported, whatever suppresses them.
@@ -92,6 +92,10 @@ openrail | (?:open ?rail|responsible ai)(?: m)? licen[sc]e | openrail | licenses
 llama | llama (?:[234](?: [0-9])? )?community licen[sc]e | llama[234] | llama license
 """
 
+#: Words of which a family's name holds one, where it can do without "licen".
+NAME_KEYWORDS = {"gpl": ("gnu",), "lgpl": ("gnu",)} | dict.fromkeys(
+    ("cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd"), ("cc by", "cc attribution", "creative commons"))
+
 #: How a family is mentioned: pattern with NAME, ID or PAGE to fill in, keyword, priority (first wins), confidence.
 FORMS = (
     (r"spdx license identifier ID", "spdx license", 0, 1.0),
@@ -118,22 +122,23 @@ creative-commons | creative commons licen[sc]e | creative commons | 5 | 0.5
 class Rule(NamedTuple):
     label: str
     pattern: re.Pattern
-    keyword: str
+    keywords: tuple[str, ...]  # every match holds one of them
     priority: int
     confidence: float
 
 
 def rules() -> list[Rule]:
     """All signatures, first priority first: the base phrases, each family in each form, the notices."""
-    found = [Rule(label, _bounded(phrase), phrase, 0, 1.0) for phrase, label in BASE.items()]
+    found = [Rule(label, _bounded(phrase), (phrase,), 0, 1.0) for phrase, label in BASE.items()]
     for line in FAMILIES.strip().splitlines():
         label, name, identifier, page = _fields(line)
         for form, keyword, priority, confidence in FORMS:
             text = form.replace("NAME", name).replace("FAMILY", label.replace("-", " ")).replace("ID", identifier)
-            found.append(Rule(label, _bounded(text.replace("PAGE", page)), keyword, priority, confidence))
+            keywords = NAME_KEYWORDS.get(label, (keyword,)) if form == "(?:the )?NAME" else (keyword,)
+            found.append(Rule(label, _bounded(text.replace("PAGE", page)), keywords, priority, confidence))
     for line in NOTICES.strip().splitlines():
         label, text, keyword, priority, confidence = _fields(line)
-        found.append(Rule(label, _bounded(text), keyword, int(priority), float(confidence)))
+        found.append(Rule(label, _bounded(text), (keyword,), int(priority), float(confidence)))
     return sorted(found, key=lambda r: r.priority)
 
 
@@ -159,7 +164,7 @@ class Scanner:
 
         self.rules = rules()
         self.keywords = ahocorasick.Automaton()
-        for keyword in {r.keyword for r in self.rules}:
+        for keyword in {k for r in self.rules for k in r.keywords}:
             self.keywords.add_word(keyword, keyword)
         self.keywords.make_automaton()
 
@@ -173,7 +178,7 @@ class Scanner:
         kept, places, base = [], [], set()
         starts, reach = [], []  # of the kept spans by start: the starts, and the furthest end so far
         for k, rule in enumerate(self.rules):
-            if rule.keyword not in present:
+            if present.isdisjoint(rule.keywords):
                 continue
             found = [m.span() for m in rule.pattern.finditer(joined)]
             if k < len(BASE) and found:

@@ -26,6 +26,18 @@ def test_base_equals_brute_force(spark):
         assert 0 <= r.score <= 1
 
 
+def test_the_keyword_filter_skips_no_match():
+    scanner = licenses.Scanner()
+    for text, label in [("Photo: J. Doe, CC BY-SA 4.0", "cc-by-sa"), ("GNU GPL v3", "gpl"), ("the GNU LGPL", "lgpl"),
+                        ("Creative Commons Attribution NoDerivs", "cc-by-nd"), ("CC Attribution ShareAlike", "cc-by-sa"),
+                        ("CC BY-NC-SA", "cc-by-nc-sa"), ("cc attribution noncommercial nd", "cc-by-nc-nd"),
+                        ("Creative Commons BY non-commercial", "cc-by-nc")]:
+        joined = " ".join(re.findall("[a-z0-9]+", text.lower()))
+        matching = [rule for rule in scanner.rules if rule.pattern.search(joined)]
+        assert all(any(k in joined for k in rule.keywords) for rule in matching)
+        assert label in {rule.label for rule in matching} and label in scanner.scan(text.encode())[3]
+
+
 def test_rules_and_suppression():
     scanner = licenses.Scanner()
     assert len(scanner.rules) > 250
