@@ -1,8 +1,9 @@
 """Benchmark questions in documents, also with other numbers and names.
 
 Words become a template: numbers, names (capitalised within a sentence) and units turn into typed
-placeholders, all others into lower case without the marks around them. Windows of eight template words
-are hash-joined between benchmark and documents. A document whose windows cover an item is then checked
+placeholders, all others into lower case without the marks around them. A capitalised word that begins a
+sentence may be a name or not, so its windows have two forms, one for each reading. Windows of eight template
+words are hash-joined between benchmark and documents, and an item's window counts as found in either form. A document whose windows cover an item is then checked
 for consistent slots: wherever the item repeats a number or name, the document must repeat its own one.
 
 Only windows that a bit map of fixed size finds in the benchmark leave the tasks that read the documents,
@@ -34,7 +35,7 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h h
 MARKS = "!?.,;:()[]{}\"'“”‘’«»*$%&#|<>-"
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 MEASURE = re.compile(r"[+-]?\d[\d.,]*([a-z]{1,3})")
-LITERAL, NAME, SLOT = 0, 1, 2  # NAME only where no sentence begins
+LITERAL, NAME, SLOT = 0, 1, 2  # NAME where a sentence begins: both readings
 BIT_MAP = 24  # 2^24 bits: 2 MB
 
 
@@ -67,8 +68,8 @@ class Templates:
         self.new.append((kind, xxhash.xxh3_64_intdigest(low), xxhash.xxh3_64_intdigest(place), ends, not bare))
         return len(self.table) + len(self.new) - 1
 
-    def templates(self, found: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
-        """For each text: its words, which of them count, the hash of each one's place, and which are slots."""
+    def templates(self, found: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+        """For each text: its words, which of them count, and for both readings the hash of each one's place and which are slots."""
         if len(self.table) > self.most:
             self._reset()
         split = [t.split() for t in found]
@@ -77,9 +78,9 @@ class Templates:
         for words, code in zip(split, codes, strict=True):
             rows = self.table[code]
             begins = np.concatenate([[True], rows["ends"][:-1]])[:len(rows)]
-            slot = (rows["kind"] == SLOT) | (rows["kind"] == NAME) & ~begins
             used = np.flatnonzero(~rows["empty"])
-            yield words, used, np.where(slot, rows["place"], rows["low"])[used], slot[used]
+            slots = [(rows["kind"] == SLOT) | (rows["kind"] == NAME) & ~begins, rows["kind"] != LITERAL]
+            yield words, used, [(np.where(slot, rows["place"], rows["low"])[used], slot[used]) for slot in slots]
 
 
 def _windows(places: np.ndarray, widths: list[int]) -> list[tuple[int, np.ndarray]]:
@@ -92,31 +93,35 @@ def _slots(words: list[bytes], used: np.ndarray, slot: np.ndarray, at: int, widt
 
 
 def _hits(df: DataFrame, id_column: str, text_column: str, widths: list[int] | None, known: np.ndarray | None) -> DataFrame:
-    """(id, window, slots) of each distinct window; of documents, only windows in the ``known`` bit map.
+    """(id, window, plain, width, slots) of each distinct window; of documents, only windows in the ``known`` bit map.
 
+    ``plain`` is the window's hash in the form in which words that begin a sentence are no names.
     Without ``widths``, a text is cut into windows of ``WIDTH`` words, or is one window if shorter.
     """
     def rows(batch, templates):
-        ids, found, slots, width_of = [], [], [], []
-        for name, (words, used, places, slot) in zip(
+        ids, found, plain, slots, width_of = [], [], [], [], []
+        for name, (words, used, forms) in zip(
                 batch.column("id").to_pylist(), templates.templates(texts(batch)), strict=True):
-            for width, hashes in _windows(places, widths or [max(1, min(WIDTH, len(places)))]):
-                if known is not None:
-                    bit = hashes >> np.uint64(64 - BIT_MAP)
-                    at = np.flatnonzero(known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    at = at[np.unique(hashes[at], return_index=True)[1]]
-                else:
-                    at = np.unique(hashes, return_index=True)[1]
-                ids += [name] * len(at)
-                found.append(hashes[at])
-                slots += [_slots(words, used, slot, k, width) for k in at.tolist()]
-                width_of += [width] * len(at)
-        return {"id": pa.array(ids, batch.column("id").type), "slots": slots, "width": width_of,
-                "window": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)}
+            wanted = widths or [max(1, min(WIDTH, len(used)))]
+            first = dict(_windows(forms[0][0], wanted))
+            for k, (places, slot) in enumerate(forms):
+                for width, hashes in _windows(places, wanted) if k else first.items():
+                    at = np.flatnonzero(hashes != first[width]) if k else np.arange(len(hashes))
+                    if known is not None:
+                        bit = hashes[at] >> np.uint64(64 - BIT_MAP)
+                        at = at[(known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+                    at = at[np.unique((first[width] if known is None else hashes)[at], return_index=True)[1]]
+                    ids += [name] * len(at)
+                    found.append(hashes[at])
+                    plain.append(first[width][at])
+                    slots += [_slots(words, used, slot, i, width) for i in at.tolist()]
+                    width_of += [width] * len(at)
+        found, plain = (np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64) for x in (found, plain))
+        return {"id": pa.array(ids, batch.column("id").type), "slots": slots, "width": width_of, "window": found, "plain": plain}
 
     kind = df.schema[id_column].dataType.simpleString()
     return map_texts(df.where(F.col(id_column).isNotNull()), {"id": id_column, "text": text_column},
-                     f"id {kind}, window bigint, width int, slots array<string>", rows, lambda: (Templates(),))
+                     f"id {kind}, window bigint, plain bigint, width int, slots array<string>", rows, lambda: (Templates(),))
 
 
 def _bit_map(items: DataFrame) -> np.ndarray:
@@ -141,10 +146,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_i
     items = stored(_hits(benchmark, item_column, item_text, None, None).distinct(), "benchmark-windows")
     widths = sorted(r["width"] for r in items.select("width").distinct().collect())  # at most WIDTH values
     hits = stored(_hits(docs, id_column, text_column, widths, _bit_map(items)), "document-windows")
-    sizes = items.groupBy("id").agg(F.count_distinct("window").alias("size"))
+    sizes = items.groupBy("id").agg(F.count_distinct("plain").alias("size"))
     both = hits.select("id", "window", "slots").join(
-        items.select(F.col("id").alias("item"), "window", F.col("slots").alias("item_slots")), "window")
-    covered = both.groupBy("id", "item").agg(F.count_distinct("window").alias("n")) \
+        items.select(F.col("id").alias("item"), "window", "plain", F.col("slots").alias("item_slots")), "window") \
+        .groupBy("id", "item", "plain").agg(F.min(F.struct(  # one form of each window: the plain one if it fits
+            (F.col("window") != F.col("plain")).alias("read_as_name"), "item_slots", "slots")).alias("best")).select("id", "item", "plain", "best.*")
+    covered = both.groupBy("id", "item").agg(F.count(F.lit(1)).alias("n")) \
         .join(sizes.select(F.col("id").alias("item"), "size"), "item") \
         .select("id", "item", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= least_coverage)
     slots = both.select("id", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).select("id", "item", "s.*") \

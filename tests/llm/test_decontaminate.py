@@ -32,6 +32,14 @@ def test_all_verbatim_copies_and_nothing_else(spark):
     assert {(r.doc_id, r.item_id) for r in jobs.benchmark_leaks(spark, folder).collect()} == want
 
 
+def test_names_that_begin_sentences(spark):
+    item = "Tom has 3 apples. Tom eats 2 apples. How many apples does Tom have?"
+    docs = [(1, item.replace("Tom", "Ann")), (2, item), (3, "Ann has 3 apples. Bob eats 2 apples. How many apples does Cat have?")]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id int, text string"),
+                                   spark.createDataFrame([(7, item)], "item_id int, text string"), least_consistency=0.99).collect()
+    assert {r.doc_id: (r.coverage, r.changed > 0) for r in got} == {1: (1.0, True), 2: (1.0, False)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     assert decontaminate.without_leaks(odd_docs, items).count() == odd_docs.count()
