@@ -10,6 +10,9 @@ Each module holds one operator on DataFrames of documents or pages:
 * ``licenses``, ``secrets``, ``toxicity`` -- scans of whole texts
 * ``extraction``     -- the article of an HTML page, without its site's furniture
 * ``gru``            -- log-probability of whole texts under a recurrent language model
+* ``whitening``      -- whitened principal components of embeddings
+* ``variants``       -- misspelt words and the frequent words they stand for
+* ``simhash``        -- near duplicates by fingerprints of few different bits
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -1,7 +1,7 @@
 """The text operators applied to a folder of tables: ``job(spark, base_dir)``.
 
 ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html) are Parquet tables in ``base_dir``. Every job reads all rows and
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) are Parquet tables in ``base_dir``. Every job reads all rows and
 whole texts.
 """
 
@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callflow.llm import decontaminate, extraction, gru, jaccard, licenses, mixing, quality, secrets, token_files, toxicity
+from callflow.llm import (
+    decontaminate, extraction, gru, jaccard, licenses, mixing, quality, secrets, simhash, token_files, toxicity, variants, whitening)
 from callflow.llm.common import remainder_of_id
 from callflow.session import work_path
 from callflow.sources.tables import read_table
@@ -79,6 +80,21 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
 
 
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened coordinates of each embedding."""
+    return whitening.whiten_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of seven letters or more with the frequent word that each is probably a misspelling of."""
+    return variants.spelling_variants(variants.count_words(read_table(spark, base_dir, "documents")))
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of documents that fingerprints within two bits connect."""
+    return simhash.fingerprint_groups(read_table(spark, base_dir, "documents"))
+
+
 def topic() -> Column:
     """A coarse topic by what a text holds: license terms, contact data, listings, short notes or prose."""
     text = F.coalesce("text", F.lit(""))
