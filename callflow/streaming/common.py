@@ -5,7 +5,8 @@ message stream from Kafka. Sinks: a :class:`BatchTable`, a folder written one
 micro-batch at a time as ``batch_id=N`` sub-folders in overwrite mode. A
 replayed batch (same id after a restart) rewrites exactly its own folder, so
 output is idempotent; readers take what they need from ``batch_id <= N``.
-The final state of a keyed table is a latest-per-key read over the batches.
+The final state of a keyed table is a latest-per-key read over the batches, which
+the table merges as it grows.
 """
 
 from __future__ import annotations
@@ -68,34 +69,102 @@ def message_stream(spark: SparkSession, brokers: str, topics: Sequence[str], sta
 
 
 class BatchTable:
-    """A table written one micro-batch at a time under ``root/batch_id=N``."""
+    """A table written one micro-batch at a time under ``root/batch_id=N``.
 
-    def __init__(self, root: str, schema: str):
+    With ``merge``, batches are also merged into longer and longer runs: every fourth batch merges the last four,
+    every eighth the last eight, and so on, each from the runs before it. A read takes the longest runs and so
+    opens a number of folders that grows with the logarithm of the number of batches. ``merge`` reduces the rows of a
+    run (the latest per key, a sum); reads over runs must give the same as over batches. Batches stay
+    as they are: a replayed batch reads the table as it was before it.
+    """
+
+    def __init__(self, root: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.merge = merge
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] | None = None) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(batch_id))
-
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether any batch has been written (any file system, through Hadoop's API)."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+    def run_path(self, first: int, last: int) -> str:
+        return f"{self.root}_merged/{first}-{last}"
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(batch_id))
+        length = (batch_id + 1) & -(batch_id + 1)  # the greatest power of two that divides the number of batches
+        if self.merge and length >= SHORTEST_RUN:
+            spark, first = df.sparkSession, batch_id + 1 - length
+            rows = self._read(spark, self._pieces(spark, batch_id, first, length // 2))
+            if rows is not None:
+                columns = [f.name for f in rows.schema]
+                self.merge(rows).select(*columns).write.mode("overwrite").partitionBy(*partition_by).parquet(
+                    self.run_path(first, batch_id))
+
+    def _pieces(self, spark: SparkSession, upto: int | None, first: int = 0, longest: int | None = None) -> list[tuple[int, int]]:
+        """Runs and single batches (first, last) that hold the batches from ``first`` to ``upto``, the longest runs first."""
+        batches = sorted(int(n.split("=")[1]) for n in _names(spark, self.root) if n.startswith("batch_id="))
+        runs: dict[int, list[int]] = {}
+        for name in _names(spark, self.root + "_merged") if self.merge else []:
+            begin, end = map(int, name.split("-"))
+            if (upto is None or end <= upto) and (longest is None or end - begin < longest):
+                runs.setdefault(begin, []).append(end)
+        out: list[tuple[int, int]] = []
+        for n in batches:
+            if n < first or (upto is not None and n > upto) or (out and n <= out[-1][1]):
+                continue
+            done = [end for end in sorted(runs.get(n, []), reverse=True) if _names(spark, self.run_path(n, end), "_SUCCESS")]
+            out.append((n, done[0] if done else n))
+        return out
+
+    def _read(self, spark: SparkSession, pieces: list[tuple[int, int]]) -> DataFrame | None:
+        reader = spark.read.schema(self.schema + ", batch_id int")
+        single = [self.path(a) for a, b in pieces if a == b]
+        parts = [reader.option("basePath", self.root).parquet(*single)] if single else []
+        for a, b in pieces:
+            if a < b:
+                parts.append(spark.read.schema(self.schema + ", batch_id int").parquet(self.run_path(a, b)))
+        out = None
+        for part in parts:
+            out = part if out is None else out.unionByName(part)
+        return out
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """All rows of batches ``<= upto`` (all batches when None), with ``batch_id``."""
-        if not self.exists(spark):
-            return spark.createDataFrame([], self.schema + ", batch_id int")
-        df = spark.read.schema(self.schema + ", batch_id int").option("basePath", self.root).parquet(self.root)
-        return df if upto is None else df.where(F.col("batch_id") <= upto)
+        """The rows of batches ``<= upto`` (all batches when None), with ``batch_id``."""
+        found = self._read(spark, self._pieces(spark, upto))
+        return spark.createDataFrame([], self.schema + ", batch_id int") if found is None else found
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, as written."""
+        return self._read(spark, [(batch_id, batch_id)])
+
+
+#: Fewer batches than this are not merged.
+SHORTEST_RUN = 4
+
+
+def _names(spark: SparkSession, path: str, only: str | None = None) -> list[str]:
+    """Names in a folder (any file system, through Hadoop's API); empty if there is no such folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if only is not None:
+        return [only] if fs.exists(jvm.org.apache.hadoop.fs.Path(path, only)) else []
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def sum_by(key: Sequence[str], sums: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that adds up ``sums`` for each ``key``."""
+    return lambda df: df.groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums], F.max("batch_id").alias("batch_id"))
+
+
+def latest_by(key: Sequence[str], order: Sequence[Column | str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps the row with the greatest ``order`` per ``key``."""
+    return lambda df: latest(df, key, order)
+
+
+def every_row(df: DataFrame) -> DataFrame:
+    """A merge that keeps all rows, in fewer files."""
+    return df
 
 
 def latest(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

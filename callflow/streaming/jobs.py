@@ -1,4 +1,4 @@
-"""Streaming jobs: KPI load, session report, message ingest, CDR loads and cell-table streams.
+"""Streaming jobs: KPI load, message ingest, CDR loads and cell-table streams (sessions: ``callflow.streaming.sessions``).
 
 Every job is a small class with ``handle(batch, batch_id)`` (the
 ``foreachBatch`` body), ``start(stream, checkpoint, trigger)`` and
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callflow.functions.timefmt import format_utc
-from callflow.operators import cdr, envelopes, sessions
+from callflow.operators import cdr, envelopes
 from callflow.operators import cells as kv
 from callflow.operators import traffic as tr
 from callflow.sources.io import locate_lines
-from callflow.streaming.common import BatchTable, latest, run_batches
+from callflow.streaming.common import BatchTable, every_row, latest, latest_by, run_batches, sum_by
 
 
 class _Job:
@@ -50,13 +50,15 @@ class TrafficKpiLoad(_Job):
 
     Each batch stores its partial sums per (bucket, lac, group, subscriber),
     partitioned by day, then recomputes the KPIs of the buckets it touched from
-    the partials of all batches so far: late lines update their bucket, and
-    shares always sum to one per bucket.
+    the stored sums: late lines update their bucket, and shares always sum to one
+    per bucket. Batches are merged into one sum per key as they add up, so a
+    batch reads what its days hold, not every batch there was.
     """
 
     def __init__(self, root: str):
-        self.fine = BatchTable(root + "/partials", _FINE)
-        self.cells = BatchTable(root + "/kpi_cells", _KPI)
+        self.fine = BatchTable(root + "/partials", _FINE,
+                               sum_by(["day", "bucket", "lac", "service_group", "sub"], ["su", "sd", "stt"]))
+        self.cells = BatchTable(root + "/kpi_cells", _KPI, latest_by(["row_key"], ["batch_id"]))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,7 +69,7 @@ class TrafficKpiLoad(_Job):
             F.sum("up").alias("su"), F.sum("down").alias("sd"), F.sum("tt").alias("stt"))
         fine = fine.withColumn("day", format_utc("bucket", "yyyy-MM-dd"))
         self.fine.write(fine, batch_id, partition_by=["day"])
-        mine = self.fine.read(spark).where(F.col("batch_id") == batch_id)
+        mine = self.fine.batch(spark, batch_id)
         days = [r["day"] for r in mine.select("day").distinct().collect()]
         if not days:
             return
@@ -100,64 +102,7 @@ class TrafficKpiLoad(_Job):
         return latest(self.cells.read(spark), ["row_key"], ["batch_id"]).select("row_key", "family", "qualifier", "value")
 
 
-# ---------------------------------------------------------------------------
-# Session report
-# ---------------------------------------------------------------------------
-
 _CELLS4 = "row_key string, family string, qualifier string, value string"
-_EVENTS = "file_name string, line_no bigint, ip string, ts timestamp, line string"
-REPORT_COUNTERS = ["active_sessions", "new_sessions", "expired_sessions", "tick_events", "session_events",
-                   "total_session_ms", "under_1_min", "one_to_ten_min", "over_10_min"]
-_CONTRIB = "ip string, tick timestamp, " + ", ".join(f"{c} bigint" for c in REPORT_COUNTERS)
-_TAGS = "file_name string, line_no bigint, session_start timestamp, text string"
-
-
-class SessionReport(_Job):
-    """Nine session counters per ten-second tick, and every event tagged with its session start.
-
-    Counters are sums over sessions, and sessions belong to one client, so each
-    batch re-sessionizes only the clients it has events for (from all their
-    events so far) and replaces those clients' parts; the report is the sum of
-    the latest part of every client.
-    """
-
-    def __init__(self, root: str, timeout_s: int = sessions.TIMEOUT_SECONDS, tick_s: int = sessions.TICK_SECONDS):
-        self.events = BatchTable(root + "/events", _EVENTS)
-        self.parts = BatchTable(root + "/parts", _CONTRIB)
-        self.tags = BatchTable(root + "/tagged", _TAGS)
-        self.cells = BatchTable(root + "/counter_cells", _CELLS4)
-        self.timeout_s, self.tick_s = timeout_s, tick_s
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = sessions.log_events(batch.select("file_name", "line_no", "line"))
-        self.events.write(ev.select("file_name", "line_no", "ip", "ts", "line"), batch_id)
-        mine = self.events.read(spark).where(F.col("batch_id") == batch_id).select("ip").distinct()
-        every = self.events.read(spark, upto=batch_id).drop("batch_id").join(mine, "ip", "left_semi")
-        parts = sessions.tick_metrics(every, self.timeout_s, self.tick_s, with_spans=True, by_ip=True)
-        self.parts.write(parts.select("ip", "tick", *REPORT_COUNTERS), batch_id)
-        self.tags.write(sessions.tag_events(every, self.timeout_s), batch_id)
-        # Publish the counters of every tick this batch changed, as cells under the newest-first key.
-        ticks = self.parts.read(spark).where(F.col("batch_id") == batch_id).select("tick").distinct()
-        changed = self._report(spark, batch_id).join(ticks, "tick", "left_semi")
-        self.cells.write(sessions.counter_cells(changed), batch_id)
-
-    def _report(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        parts = self.parts.read(spark, upto)
-        newest = parts.withColumn("_m", F.max("batch_id").over(Window.partitionBy("ip"))).where("batch_id = _m")
-        report = newest.groupBy("tick").agg(*[F.sum(c).cast("bigint").alias(c) for c in REPORT_COUNTERS])
-        return report.where((F.col("active_sessions") > 0) | (F.col("expired_sessions") > 0))
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        return self._report(spark)
-
-    def counter_cells(self, spark: SparkSession) -> DataFrame:
-        """The counter table as written: latest cell per (row key, counter)."""
-        return latest(self.cells.read(spark), ["row_key", "qualifier"], ["batch_id"]).select(
-            "row_key", "family", "qualifier", "value")
-
-    def tagged_text(self, spark: SparkSession) -> DataFrame:
-        return latest(self.tags.read(spark), ["file_name", "line_no"], ["batch_id"]).select("text")
 
 
 # ---------------------------------------------------------------------------
@@ -179,8 +124,14 @@ class UpsertCells(_Job):
     """
 
     def __init__(self, root: str, routed: bool, table: str = "profile"):
-        self.cells = BatchTable(root + "/cells", _MSG_CELLS)
-        self.rejects = BatchTable(root + "/rejected", "rejected bigint")
+        place = F.struct("msg_time", "topic", "kpartition", "koffset")
+        if routed:
+            merge = latest_by(["table_name", "row_key", "family", "qualifier"], [place, "kv_index", "value_index"])
+        else:  # the first delivery of every message stays, so that a later one is known
+            merge = lambda df: df.withColumn("_first", F.min(place).over(Window.partitionBy("content"))) \
+                .where(place == F.col("_first")).drop("_first")
+        self.cells = BatchTable(root + "/cells", _MSG_CELLS, merge)
+        self.rejects = BatchTable(root + "/rejected", "rejected bigint", every_row)
         self.routed, self.table = routed, table
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -222,11 +173,12 @@ class HotelParquet(_Job):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = envelopes.upsert_rows(batch.where(F.col("topic") == self.topic))
-        rows = rows.select(*envelopes.HOTEL_COLUMNS, format_utc("msg_time", "yyyyMMdd").alias("dt"))
-        for r in rows.select("dt").distinct().collect():
+        rows = rows.select(*envelopes.HOTEL_COLUMNS, format_utc("msg_time", "yyyyMMdd").alias("dt")).persist()
+        for r in rows.select("dt").distinct().collect():  # a batch holds few dates; each is written from the parsed rows
             part = rows.where(F.col("dt") == r["dt"])
             part.repartition(self.n_files).write.mode("overwrite").parquet(
                 f"{self.root}/{self.prefix}{r['dt']}/batch_id={batch_id}")
+        rows.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         schema = ", ".join(f"{c} string" for c in envelopes.HOTEL_COLUMNS) + ", dt string"
@@ -246,8 +198,8 @@ class CdrFilterLoad(_Job):
     """New CDR files: keep watched callers or callees (before decoding), decode, store cells."""
 
     def __init__(self, root: str, numbers: DataFrame):
-        self.cells = BatchTable(root + "/cells", _CELLS4)
-        self.rejects = BatchTable(root + "/rejected", "file_name string, line_no bigint, error string")
+        self.cells = BatchTable(root + "/cells", _CELLS4, latest_by(["row_key", "family", "qualifier"], ["batch_id"]))
+        self.rejects = BatchTable(root + "/rejected", "file_name string, line_no bigint, error string", every_row)
         self.numbers = numbers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -267,19 +219,25 @@ class CdrFilterLoad(_Job):
 
 
 class DelimitedCdrLoad(_Job):
-    """Delimited CDR messages to watched callees, re-keyed and stored whole as ``info:common``."""
+    """Delimited CDR messages to watched callees, re-keyed and stored whole as ``info:common``.
+
+    Of several values for a key, the one with the greatest (msg_time, kpartition, koffset, topic) counts.
+    """
+
+    ORDER = ["msg_time", "kpartition", "koffset", "topic"]
 
     def __init__(self, root: str, numbers: DataFrame):
-        self.cells = BatchTable(root + "/cells", _CELLS4 + ", msg_time timestamp, kpartition int, koffset bigint")
+        self.cells = BatchTable(root + "/cells", _CELLS4 + ", msg_time timestamp, kpartition int, koffset bigint, topic string",
+                                latest_by(["row_key"], self.ORDER))
         self.numbers = numbers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         kept = cdr.delimited_filter(batch, self.numbers)
         self.cells.write(kept.select("row_key", F.lit("info").alias("family"), F.lit("common").alias("qualifier"),
-                                     F.col("msg_value").alias("value"), "msg_time", "kpartition", "koffset"), batch_id)
+                                     F.col("msg_value").alias("value"), *self.ORDER), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return latest(self.cells.read(spark), ["row_key"], ["msg_time", "kpartition", "koffset"]).select(
+        return latest(self.cells.read(spark), ["row_key"], self.ORDER).select(
             "row_key", "family", "qualifier", "value")
 
 
@@ -300,7 +258,7 @@ class ChangeStream(_Job):
     """
 
     def __init__(self, root: str, cells: DataFrame, kind: str, write_ts: int):
-        self.changes = BatchTable(root + "/changes", _CHANGES)
+        self.changes = BatchTable(root + "/changes", _CHANGES, every_row)
         self.base, self.kind, self.write_ts = cells, kind, write_ts
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -327,8 +285,8 @@ class GuardedStream(_Job):
     """
 
     def __init__(self, root: str, cells: DataFrame, write_ts: int):
-        self.rows = BatchTable(root + "/rows", _ROWSTATE)
-        self.decisions = BatchTable(root + "/decisions", "seq bigint, applied boolean")
+        self.rows = BatchTable(root + "/rows", _ROWSTATE, latest_by(["row_key"], ["batch_id"]))
+        self.decisions = BatchTable(root + "/decisions", "seq bigint, applied boolean", every_row)
         self.base, self.write_ts = kv.newest(cells), write_ts
 
     def _current(self, spark: SparkSession, keys: DataFrame, before: int) -> DataFrame:
@@ -366,7 +324,7 @@ class BulkGetStream(_Job):
     """Each request enriched with the current row of a (static) cell table."""
 
     def __init__(self, root: str, cells: DataFrame):
-        self.out = BatchTable(root + "/results", _GET)
+        self.out = BatchTable(root + "/results", _GET, every_row)
         self.cells = cells
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -380,7 +338,7 @@ class RangeScanStream(_Job):
     """A key-range scan of a table replayed as a stream; rows assembled from all batches."""
 
     def __init__(self, root: str, start: str | None, stop: str | None):
-        self.out = BatchTable(root + "/cells", kv.CELL_SCHEMA)
+        self.out = BatchTable(root + "/cells", kv.CELL_SCHEMA, every_row)
         self.start_key, self.stop_key = start, stop
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
