@@ -87,7 +87,7 @@ def kept_by_worker(key: tuple, make: Callable):
 class Memo(dict):
     """A dictionary that computes what it lacks; :meth:`trim` keeps its size bounded."""
 
-    def __init__(self, make: Callable, most: int = 1_000_000):
+    def __init__(self, make: Callable, most: int = 250_000):
         super().__init__()
         self.make, self.most = make, most
 

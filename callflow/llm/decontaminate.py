@@ -3,8 +3,10 @@
 Words become a template: numbers, names (capitalised within a sentence) and units turn into typed
 placeholders, all others into lower case without the marks around them. A capitalised word that begins a
 sentence may be a name or not, so its windows have two forms, one for each reading. Windows of eight template
-words are hash-joined between benchmark and documents, and an item's window counts as found in either form. A document whose windows cover an item is then checked
-for consistent slots: wherever the item repeats a number or name, the document must repeat its own one.
+words are hash-joined between benchmark and documents, and an item's window counts as found in either form. Windows that
+stand as far apart in the document as in the item form a passage; so that words put in between don't hide a copy, the first
+occurrences of all windows in the document are looked at together as well. A passage that covers an item is then checked
+for consistent slots: wherever the item repeats a number or name, the passage must repeat its own one.
 
 Only windows that a bit map of fixed size finds in the benchmark leave the tasks that read the documents,
 so the join moves leaks and few others, however large the corpus or the benchmark is.
@@ -24,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callflow.llm.common import Memo, map_texts, mix, stored, texts, windows
+from callflow.llm.common import Memo, kept_by_worker, map_texts, mix, stored, texts, windows
 
 WIDTH = 8
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs ms inch inches foot feet yard yards "
@@ -37,6 +39,7 @@ NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 MEASURE = re.compile(r"[+-]?\d[\d.,]*([a-z]{1,3})")
 LITERAL, NAME, SLOT = 0, 1, 2  # NAME where a sentence begins: both readings
 BIT_MAP = 24  # 2^24 bits: 2 MB
+ANYWHERE = -(1 << 31)  # the passage of all first occurrences
 
 
 class Templates:
@@ -44,7 +47,7 @@ class Templates:
 
     TABLE = np.dtype([("kind", "i1"), ("low", "u8"), ("place", "u8"), ("ends", "?"), ("empty", "?")])
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 250_000):
         self.most = most
         self._reset()
 
@@ -93,13 +96,14 @@ def _slots(words: list[bytes], used: np.ndarray, slot: np.ndarray, at: int, widt
 
 
 def _hits(df: DataFrame, id_column: str, text_column: str, widths: list[int] | None, known: np.ndarray | None) -> DataFrame:
-    """(id, window, plain, width, slots) of each distinct window; of documents, only windows in the ``known`` bit map.
+    """(id, window, plain, width, place, first, slots) of each window; of documents, only windows in the ``known`` bit map.
 
+    ``place`` is where the window begins, and ``first`` whether it is the first of its kind in the text.
     ``plain`` is the window's hash in the form in which words that begin a sentence are no names.
     Without ``widths``, a text is cut into windows of ``WIDTH`` words, or is one window if shorter.
     """
     def rows(batch, templates):
-        ids, found, plain, slots, width_of = [], [], [], [], []
+        ids, found, plain, slots, width_of, places_of, firsts = [], [], [], [], [], [], []
         for name, (words, used, forms) in zip(
                 batch.column("id").to_pylist(), templates.templates(texts(batch)), strict=True):
             wanted = widths or [max(1, min(WIDTH, len(used)))]
@@ -110,18 +114,23 @@ def _hits(df: DataFrame, id_column: str, text_column: str, widths: list[int] | N
                     if known is not None:
                         bit = hashes[at] >> np.uint64(64 - BIT_MAP)
                         at = at[(known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
-                    at = at[np.unique((first[width] if known is None else hashes)[at], return_index=True)[1]]
+                    new = np.zeros(len(at), dtype=bool)
+                    new[np.unique(hashes[at], return_index=True)[1]] = True
+                    places_of += at.tolist()
+                    firsts += new.tolist()
                     ids += [name] * len(at)
                     found.append(hashes[at])
                     plain.append(first[width][at])
                     slots += [_slots(words, used, slot, i, width) for i in at.tolist()]
                     width_of += [width] * len(at)
         found, plain = (np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64) for x in (found, plain))
-        return {"id": pa.array(ids, batch.column("id").type), "slots": slots, "width": width_of, "window": found, "plain": plain}
+        return {"id": pa.array(ids, batch.column("id").type), "slots": slots, "width": width_of, "window": found, "plain": plain,
+                "place": places_of, "first": firsts}
 
     kind = df.schema[id_column].dataType.simpleString()
     return map_texts(df.where(F.col(id_column).isNotNull()), {"id": id_column, "text": text_column},
-                     f"id {kind}, window bigint, plain bigint, width int, slots array<string>", rows, lambda: (Templates(),))
+                     f"id {kind}, window bigint, plain bigint, width int, place int, first boolean, slots array<string>", rows,
+                     lambda: (kept_by_worker(("templates",), Templates),))
 
 
 def _bit_map(items: DataFrame) -> np.ndarray:
@@ -139,31 +148,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_i
                least_consistency: float = 0.8) -> DataFrame:
     """Benchmark items that documents hold.
 
-    Returns one row for each document and item: ``coverage``, the share of the item's windows that the
-    document has, ``consistency``, the share of slots that agree with the most frequent replacement of
+    Returns one row for each document and item, for the passage that covers most of the item: ``coverage``, the share of the
+    item's windows that it has, ``consistency``, the share of slots that agree with the most frequent replacement of
     their value, and ``changed``, the number of slots with another value than the item's.
     """
     items = stored(_hits(benchmark, item_column, item_text, None, None).distinct(), "benchmark-windows")
     widths = sorted(r["width"] for r in items.select("width").distinct().collect())  # at most WIDTH values
     hits = stored(_hits(docs, id_column, text_column, widths, _bit_map(items)), "document-windows")
     sizes = items.groupBy("id").agg(F.count_distinct("plain").alias("size"))
-    both = hits.select("id", "window", "slots").join(
-        items.select(F.col("id").alias("item"), "window", "plain", F.col("slots").alias("item_slots")), "window") \
-        .groupBy("id", "item", "plain").agg(F.min(F.struct(  # one form of each window: the plain one if it fits
-            (F.col("window") != F.col("plain")).alias("read_as_name"), "item_slots", "slots")).alias("best")).select("id", "item", "plain", "best.*")
-    covered = both.groupBy("id", "item").agg(F.count(F.lit(1)).alias("n")) \
+    both = hits.select("id", "window", "slots", "place", "first").join(
+        items.select(F.col("id").alias("item"), "window", "plain", F.col("slots").alias("item_slots"), F.col("place").alias("item_place"),
+                     F.col("first").alias("item_first")), "window")
+    apart = F.col("place") - F.col("item_place")
+    passages = F.array_compact(F.array(apart, F.when(F.col("first") & F.col("item_first"), ANYWHERE)))
+    passage = ["id", "item", "passage"]
+    both = both.withColumn("passage", F.explode(passages)).groupBy(*passage, "plain").agg(F.min(F.struct(
+        (F.col("window") != F.col("plain")).alias("read_as_name"), "item_slots", "slots")).alias("best")) \
+        .select(*passage, "plain", "best.*")  # one form of each window: the plain one if it fits
+    covered = both.groupBy(*passage).agg(F.count(F.lit(1)).alias("n")) \
         .join(sizes.select(F.col("id").alias("item"), "size"), "item") \
-        .select("id", "item", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= least_coverage)
-    slots = both.select("id", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).select("id", "item", "s.*") \
-        .groupBy("id", "item", "item_slots", "slots").count() \
-        .groupBy("id", "item", "item_slots").agg(
+        .select(*passage, (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= least_coverage)
+    slots = both.select(*passage, F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).select(*passage, "s.*") \
+        .groupBy(*passage, "item_slots", "slots").count() \
+        .groupBy(*passage, "item_slots").agg(
             F.max("count").alias("agree"), F.sum("count").alias("all"),
             F.coalesce(F.sum(F.when(~F.col("item_slots").eqNullSafe(F.col("slots")), F.col("count"))), F.lit(0)).alias("changed")) \
-        .groupBy("id", "item").agg((F.sum("agree") / F.sum("all")).alias("consistency"), F.sum("changed").alias("changed"))
-    return covered.join(slots, ["id", "item"], "left").select(
-        F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage",
-        F.coalesce("consistency", F.lit(1.0)).alias("consistency"), F.coalesce("changed", F.lit(0)).alias("changed")) \
+        .groupBy(*passage).agg((F.sum("agree") / F.sum("all")).alias("consistency"), F.sum("changed").alias("changed"))
+    found = covered.join(slots, passage, "left").select(
+        "id", "item", "coverage", F.coalesce("consistency", F.lit(1.0)).alias("consistency"), F.coalesce("changed", F.lit(0)).alias("changed")) \
         .where(F.col("consistency") >= least_consistency)
+    best = F.max(F.struct("coverage", "consistency", (-F.col("changed")).alias("same"))).alias("best")
+    return found.groupBy("id", "item").agg(best).select(
+        F.col("id").alias(id_column), F.col("item").alias(item_column), "best.coverage", "best.consistency", (-F.col("best.same")).alias("changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:

@@ -188,6 +188,9 @@ def _compare(threshold: float):
         memo.trim()
         i, j = key[1].as_py(), key[2].as_py()
         table = table.sort_by("id")
+        seen = set()  # repeated rows count once
+        table = table.filter(pa.array([not (row in seen or seen.add(row)) for row in zip(
+            table.column("id").to_pylist(), table.column("text").to_pylist(), strict=True)], pa.bool_()))
         ids, own, copies = (table.column(c).to_numpy() for c in ("id", "own", "copies"))
         sets = [shingles(t, memo) for t in table.column("text").cast(pa.binary()).to_pylist()]
         marks = signatures(sets)
@@ -200,6 +203,7 @@ def _compare(threshold: float):
         both = np.zeros((len(ids), len(ids)), dtype=bool)
         both[np.ix_(left, right)] = link
         both |= both.T
+        both &= ids[:, None] != ids[None, :]
         return pa.table({"id": ids, "partner": ids[least_reached(both)], "links": both @ copies})
 
     return run

@@ -18,6 +18,8 @@ from callflow.llm.common import remainder_of_id
 from callflow.session import work_path
 from callflow.sources.tables import read_table
 
+#: Share of all tokens that a mixture keeps at most.
+MIXTURE = 0.8
 #: Tokenizer file in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
 
@@ -105,5 +107,5 @@ def topic() -> Column:
 def mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics have flatter token shares, with their rates."""
     docs = read_table(spark, base_dir, "documents")
-    return mixing.sample_to_targets(docs, {"source": "source", "lang": "lang", "topic": topic()}) \
+    return mixing.sample_to_targets(docs, {"source": "source", "lang": "lang", "topic": topic()}, size=MIXTURE) \
         .select("doc_id", "source", "lang", topic().alias("topic"), "rate")

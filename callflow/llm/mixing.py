@@ -2,8 +2,12 @@
 
 Token counts are summed up by cell (one value of each dimension, such as source, language and topic). The
 cells' weights are then scaled to each dimension's target shares in turn, again and again, until all
-shares hold at once. A cell's rate is its fitted weight by its tokens, scaled so that the largest rate is 1;
-a document is kept with its cell's probability, decided by a hash of its id.
+shares hold at once. A cell's rate is its fitted weight by its tokens; a document is kept with its cell's probability, decided
+by a hash of its id.
+
+How much stays is a choice. Without ``size``, the targets hold exactly, and the rarest cell, at rate 1, sets the size of the
+sample. With ``size``, a share of all tokens, cells too rare for their target are kept whole and fall short of it,
+and all others are fitted to their targets.
 
 Everything is DataFrame and SQL functions. A dominant source is one number in each task before the
 shuffle, and the cells, not the documents, go through the rounds.
@@ -50,10 +54,12 @@ def tempered(cells: DataFrame, key: str, power: float) -> DataFrame:
     return sums.join(F.broadcast(total), how="cross").select(key, (F.col("target") / F.col("all")).alias("target"))  # one row
 
 
-def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float = 1e-4, most_rounds: int = 100) -> DataFrame:
+def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float = 1e-4, most_rounds: int = 100,
+         size: float | None = None) -> DataFrame:
     """Cells with ``weight`` fitted to the targets (``key_k``, ``target``) of each dimension.
 
-    Ends when no scaling factor of a round is farther than ``tolerance`` from 1. Targets that contradict
+    The weights sum to 1 or, with ``size``, to that share of all tokens at most, and none exceeds its cell's tokens.
+    Ends when no weight changes by a factor farther than ``tolerance`` from 1 in a round. Targets that contradict
     each other, or demand tokens of cells that don't exist, have no exact solution; ``most_rounds`` ends these.
     """
     step = StepStore(cells.sparkSession, "mixing-rounds")
@@ -62,37 +68,39 @@ def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float = 1e-4, mo
         cells = cells.join(target.select(f"key_{k}", F.col("target").alias(f"target_{k}")), f"key_{k}")
     cells = step(cells.where("tokens > 0").where(functools.reduce(Column.__and__, [F.col(f"target_{k}") > 0 for k in range(len(keys))]))
                  .withColumn("weight", F.col("tokens").cast("double")).withColumn("change", F.lit(0.0)))
+    all_tokens = 1.0 if size is None else size * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    most = F.lit(float("inf")) if size is None else F.col("tokens").cast("double")
     for _ in range(most_rounds):
-        cells = cells.withColumn("change", F.lit(0.0))
+        cells = cells.withColumn("before", F.col("weight"))
         for k, key in enumerate(keys):
             share = cells.groupBy(key).agg(F.sum("weight").alias("sum"))
-            factor = F.col(f"target_{k}") / F.col("sum")
-            cells = cells.join(share, key).withColumn("change", F.greatest("change", F.abs(F.log(factor)))) \
-                .withColumn("weight", F.col("weight") * factor).drop("sum")
-        cells = step(cells)
+            factor = F.col(f"target_{k}") * all_tokens / F.col("sum")
+            cells = cells.join(share, key).withColumn("weight", F.least(F.col("weight") * factor, most)).drop("sum")
+        cells = step(cells.withColumn("change", F.abs(F.log(F.col("weight") / F.col("before")))).drop("before"))
         if (cells.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
             break
     return cells.select(*keys, "tokens", "weight")
 
 
 def sample_to_targets(docs: DataFrame, dimensions: dict[str, Column | str], *, power: float = 0.8,
-                      targets: dict[str, DataFrame] | None = None, id_column: str = "doc_id", text_column: str = "text",
-                      seed: int = 0) -> DataFrame:
+                      targets: dict[str, DataFrame] | None = None, size: float | None = None, id_column: str = "doc_id",
+                      text_column: str = "text", rate_column: str | None = "rate", seed: int = 0) -> DataFrame:
     """Sample documents so that their tokens have the target shares in every dimension.
 
     ``targets`` gives (value, target) for a dimension by name; the others get their present shares
-    :func:`tempered` by ``power``. Adds ``rate``, each document's probability.
+    :func:`tempered` by ``power``. Adds ``rate_column``, each document's probability, in place of a column of that name.
     """
     cells = token_cells(docs, dimensions, text_column)
     wanted = [targets[name].select(F.coalesce(F.col("value").cast("string"), F.lit(NULL)).alias(f"key_{k}"), "target")
               if targets and name in targets else tempered(cells, f"key_{k}", power) for k, name in enumerate(dimensions)]
-    fitted = rake(cells, wanted).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    largest = fitted.agg(F.max("ratio")).first()[0] or 1.0
+    fitted = rake(cells, wanted, size=size).withColumn("ratio", F.col("weight") / F.col("tokens"))
+    largest = 1.0 if size is not None else fitted.agg(F.max("ratio")).first()[0] or 1.0
     keys = [f"key_{k}" for k in range(len(dimensions))]
     rates = fitted.select(*keys, (F.col("ratio") / largest).alias("rate")) \
         .union(cells.where("tokens = 0").select(*keys, F.lit(1.0)))
     chance = F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed)), 11) / float(1 << 53)
-    columns = [F.col(f"doc.`{c}`") for c in docs.columns]
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c != rate_column]
+    if rate_column is not None:
+        columns.append(F.col("cell_rate").alias(rate_column))
     numbered = docs.select(F.struct("*").alias("doc"), *_keys(dimensions), chance.alias("chance"))
-    return numbered.join(rates.withColumnRenamed("rate", "cell_rate"), keys).where("chance < cell_rate") \
-        .select(*columns, F.col("cell_rate").alias("rate"))
+    return numbered.join(rates.withColumnRenamed("rate", "cell_rate"), keys).where("chance < cell_rate").select(*columns)

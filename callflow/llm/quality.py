@@ -174,9 +174,9 @@ def train(docs: DataFrame, labels: DataFrame, *, label: str = "quality", id_colu
           text_column: str = "text", most_labels: int = 20_000) -> Trees:
     """Fit the trees on at most ``most_labels`` labelled documents (1: good)."""
     sample = training_sample(labels, id_column, label, most_labels)
-    known = docs.join(F.broadcast(sample.withColumnRenamed("id", id_column)), id_column)  # at most most_labels rows
-    labelled = known.select(F.struct(id_column, "label").alias("row"), text_column)
-    rows = _measured(labelled, "row", text_column, None, 0.0).select("row.label", "statistics").toPandas()
+    known = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
+        .join(F.broadcast(sample), "id")  # at most most_labels rows
+    rows = _measured(known.select(F.struct("id", "label").alias("row"), "text"), "row", "text", None, 0.0).select("row.label", "statistics").toPandas()
     x = np.array(rows["statistics"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     return fit_trees(x, rows["label"].to_numpy(dtype=float))
 

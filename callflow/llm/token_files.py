@@ -14,7 +14,7 @@ Any block decodes on its own: one table lookup gives the next id and its length,
 checkpoints of a block advance together.
 
 Null texts count as empty (only the end id). Rows with a null id come first; repeated ids stay
-next to each other, ordered by content. An empty table gives an empty file set. Other columns are not read.
+next to each other, in an order that their content fixes. An empty table gives an empty file set. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -56,6 +56,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         shown = {}
         for c in map(chr, range(0x80, 0x800)):
             if unicodedata.normalize("NFC", c) == c:
@@ -66,11 +67,11 @@ class Encoder:
         self.words = Memo(self._word, KEPT_WORDS)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
 
     def _plain(self, word: str) -> bytes:
         shown = word if word.isascii() else word.translate(self.shown)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(shown)])
+        return b"".join([t.id.to_bytes(self.width, "little") for t in self.model.tokenize(shown)])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
@@ -86,7 +87,7 @@ class Encoder:
         return self._whole(text)
 
     def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian 32-bit integers."""
+        """The ids as little-endian integers of ``width`` bytes, which the size of the vocabulary sets."""
         if any(s in text for s in self.special):
             return self._whole(text.decode())
         return b"".join(map(self.words.__getitem__, text.split()))
@@ -179,32 +180,35 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n: int, table: np.ndarray) -> n
 
 
 def tokenize(docs: DataFrame, tokenizer: str, *, end: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_tokens, tokens) of each text; ``tokens`` holds little-endian 32-bit ids with ``end`` last."""
-    closing = np.array([end], dtype="<u4").tobytes()
-
+    """(id, n_tokens, tokens) of each text; ``tokens`` holds little-endian ids of two or four bytes with ``end`` last."""
     def rows(batch, encoder):
         encoder.trim()
+        closing = end.to_bytes(encoder.width, "little")
         found = [encoder.encode(t) + closing for t in texts(batch)]
-        return {"id": batch.column("id"), "n_tokens": [len(x) // 4 for x in found], "tokens": found}
+        return {"id": batch.column("id"), "n_tokens": [len(x) // encoder.width for x in found], "tokens": found}
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_texts(docs, {"id": id_column, "text": text_column}, f"id {kind}, n_tokens bigint, tokens binary",
                      rows, lambda: (kept_by_worker(("encoder", tokenizer), lambda: Encoder(tokenizer)),))
 
 
+def _ids(tokens: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(tokens, dtype=f"<u{len(tokens) // n}")  # a text has its end id at least
+
+
 def count_ids(tokens: DataFrame) -> DataFrame:
     """(token, n) over the whole corpus; each task adds up its own ids before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype="<u4")
+            ids = np.concatenate([np.zeros(0, np.uint32), *map(_ids, *(batch.column(c).to_pylist() for c in ("tokens", "n_tokens")))])
             n = np.bincount(ids, minlength=len(total))
             n[:len(total)] += total
             total = n
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "n"])
 
-    return tokens.select("tokens").mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    return tokens.select("tokens", "n_tokens").mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end: int = 1, id_column: str = "doc_id",
@@ -226,19 +230,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end: int =
         part, names, held, size, start, number = None, [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), dtype="<u4")
+            ids = np.concatenate(held)
             bits, checkpoints = pack(ids, codes, lengths)
-            columns = [[part], [number], [start], [len(ids)], [names], [[len(h) // 4 for h in held]], [bits],
+            columns = [[part], [number], [start], [len(ids)], [names], [[len(h) for h in held]], [bits],
                        [checkpoints.astype("<i8").tobytes()]]
             return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, fields, strict=True)],
                                               schema=fields)
 
         for batch in batches:
-            for p, name, ids in zip(*(batch.column(c).to_pylist() for c in ("part", "id", "tokens")), strict=True):
+            for p, name, ids, n in zip(*(batch.column(c).to_pylist() for c in ("part", "id", "tokens", "n_tokens")), strict=True):
                 part = p
                 names.append(name)
-                held.append(ids)
-                size += len(ids) // 4
+                held.append(_ids(ids, n))
+                size += n
                 if size >= BLOCK_IDS:
                     yield block()
                     names, held, start, size, number = [], [], start + size, 0, number + 1
@@ -252,8 +256,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end: int =
     schema = (f"part int, block bigint, start bigint, n bigint, ids array<{kind}>, sizes array<bigint>, bits binary, "
               "checkpoints binary")
     fields = to_arrow_schema(_parse_datatype_string(schema))
-    ranges = tokens.repartitionByRange("id", "n_tokens", "tokens").sortWithinPartitions("id", "n_tokens", "tokens")
-    ranges.withColumn("part", F.spark_partition_id()).select("part", "id", "tokens").mapInArrow(run, schema) \
+    # Spark samples the sort columns on the driver: a hash stands for the ids there
+    order = ["id", "n_tokens", "mark"]
+    ranges = tokens.withColumn("mark", F.xxhash64("tokens")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.withColumn("part", F.spark_partition_id()).select("part", "id", "tokens", "n_tokens").mapInArrow(run, schema) \
         .write.parquet(f"{path}/blocks")
 
 

@@ -9,7 +9,9 @@ def odd_docs(spark):
     """Made-up rows: null, empty, tiny and long texts, repeated rows, null ids, extra and oddly named columns."""
     rows = [(i, t, "en", None if i % 3 else "s", i, "x") for i, t in enumerate(ODD_TEXTS)]
     rows += [rows[4], rows[4], (None, "no id here at all", None, None, None, None)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, id bigint, words string")
+    return spark.createDataFrame(
+        [(*r, 1, 0.5) for r in rows],
+        "doc_id bigint, text string, lang string, source string, id bigint, words string, label int, rate double")
 
 
 @pytest.fixture(scope="session")

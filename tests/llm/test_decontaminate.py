@@ -40,6 +40,15 @@ def test_names_that_begin_sentences(spark):
     assert {r.doc_id: (r.coverage, r.changed > 0) for r in got} == {1: (1.0, True), 2: (1.0, False)}
 
 
+def test_copy_after_like_phrases(spark):
+    """The document says much the same about somebody else before it copies the question."""
+    item = "Tom has red apples and Tom has green apples. How many apples does Tom have in all?"
+    docs = [(1, "Then Bob has red apples and Bob has green apples. " + item), (2, item + " " + item), (3, "Then Bob has red apples and Bob has.")]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id int, text string"),
+                                   spark.createDataFrame([(7, item)], "item_id int, text string")).collect()
+    assert {r.doc_id: (r.coverage, r.consistency, r.changed) for r in got} == {1: (1.0, 1.0, 0), 2: (1.0, 1.0, 0)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     assert decontaminate.without_leaks(odd_docs, items).count() == odd_docs.count()

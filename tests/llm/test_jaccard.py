@@ -68,6 +68,12 @@ def test_a_group_whose_original_has_the_greatest_id(spark):
     assert got == brute_force(rows) == {1: (1, 1), 2: (1, 2), 3: (1, 2), 9: (1, 3)}
 
 
+def test_repeated_rows_count_once(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(5, text), (5, text), (6, text + " more")]
+    assert found(jaccard.similar_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))) == {5: (5, 1), 6: (5, 1)}
+
+
 def test_pruning_keeps_what_may_be_similar():
     checks = jaccard.pruning(0.8)
     assert [n for n, _ in checks][-1] == jaccard.HASHES and all(0 < m < 0.8 * n for n, m in checks)

@@ -30,5 +30,18 @@ def test_sample_has_the_target_shares(spark):
 def test_odd_rows(odd_docs, no_docs):
     by = {"source": "source", "lang": "lang"}
     got = mixing.sample_to_targets(odd_docs, by)
-    assert got.columns == [*odd_docs.columns, "rate"] and 0 < got.count() <= odd_docs.count()
+    assert got.columns == odd_docs.columns and 0 < got.count() <= odd_docs.count()  # "rate" is replaced
     assert mixing.sample_to_targets(no_docs, by).count() == 0
+
+
+def test_a_rare_cell_does_not_set_the_size(spark):
+    """A made-up corpus with a source of three documents: it stays whole, and the others meet the size and their targets."""
+    rows = [(k, "word " * 10, "rare" if k < 3 else "big" if k % 4 else "small", "x") for k in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, rate string")
+    got = mixing.sample_to_targets(docs, {"source": "source"}, power=0.5, size=0.6).toPandas()
+    n = got.source.value_counts()
+    assert n["rare"] == 3 and abs(len(got) - 0.6 * 20_000) < 700
+    want = 0.6 * 20_000 * np.sqrt([15_000, 5_000]) / (np.sqrt(15_000) + np.sqrt(5_000) + np.sqrt(3))
+    assert np.allclose([n["big"], n["small"]], np.minimum(want, [15_000, 5_000]), rtol=0.05)
+    assert list(got.columns) == ["doc_id", "text", "source", "rate"] and got.rate.max() <= 1
+    assert mixing.sample_to_targets(docs, {"source": "source"}, size=0.6, rate_column=None).columns == docs.columns

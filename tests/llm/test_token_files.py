@@ -34,7 +34,7 @@ def test_files_give_back_the_tokenizer_s_ids(spark):
 def test_words_alone_give_the_ids_of_the_text(text):
     encoder = token_files.Encoder(jobs.tokenizer_path())
     want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text.encode()), dtype="<u4").tolist() == want
+    assert np.frombuffer(encoder.encode(text.encode()), dtype=f"<u{encoder.width}").tolist() == want
 
 
 @pytest.mark.parametrize("counts", [[5], [0, 3, 0, 9], [1] * 300, [2 ** k for k in range(40)], [0, 0]])
