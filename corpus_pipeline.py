@@ -32,7 +32,8 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, base_dir: str
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents sampled towards flatter shares of sources, languages and topics."""
-    return mixing.sample_to_targets(docs, {"source": "source", "lang": "lang", "topic": jobs.topic()}).select(*docs.columns)
+    return mixing.sample_to_targets(docs, {"source": "source", "lang": "lang", "topic": jobs.topic()}, size=jobs.MIXTURE,
+                                    rate_column=None)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
