@@ -59,7 +59,8 @@ def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float = 1e-4, mo
     """Cells with ``weight`` fitted to the targets (``key_k``, ``target``) of each dimension.
 
     The weights sum to 1 or, with ``size``, to that share of all tokens at most, and none exceeds its cell's tokens.
-    Ends when no weight changes by a factor farther than ``tolerance`` from 1 in a round. Targets that contradict
+    Ends when no weight changes by a factor farther than ``tolerance`` from 1 in a round; with ``size``, where weights at their
+    bound may keep others from settling, when less than that share of all weight moves. Targets that contradict
     each other, or demand tokens of cells that don't exist, have no exact solution; ``most_rounds`` ends these.
     """
     step = StepStore(cells.sparkSession, "mixing-rounds")
@@ -76,8 +77,9 @@ def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float = 1e-4, mo
             share = cells.groupBy(key).agg(F.sum("weight").alias("sum"))
             factor = F.col(f"target_{k}") * all_tokens / F.col("sum")
             cells = cells.join(share, key).withColumn("weight", F.least(F.col("weight") * factor, most)).drop("sum")
-        cells = step(cells.withColumn("change", F.abs(F.log(F.col("weight") / F.col("before")))).drop("before"))
-        if (cells.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
+        cells = step(cells.withColumn("change", F.abs(F.log(F.col("weight") / F.col("before")))))
+        moved = F.max("change") if size is None else F.sum(F.abs(F.col("weight") - F.col("before"))) / F.sum("weight")
+        if (cells.agg(moved).first()[0] or 0.0) <= tolerance:
             break
     return cells.select(*keys, "tokens", "weight")
 
