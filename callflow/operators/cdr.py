@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callflow.functions.errors import apply_policy
 from callflow.functions.text import btrim_control, split_literal
 
 CHARSET = "GBK"
@@ -235,10 +236,69 @@ def decoded_values(record_col: str = "record") -> Column:
 
 
 def decode_values(records: DataFrame, record_col: str = "record", legacy: bool = False,
-                  keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
-    """Decodable records with ``tag``, the layout ``_L`` and ``_values`` (field texts in layout order)."""
-    df = with_layout(records, record_col, legacy).where(F.col("error").isNull())
-    return df.select(*keep, "tag", "_L", decoded_values(record_col).alias("_values"))
+                  keep: Sequence[str] = ("file_name", "line_no"), on_error: str = "drop") -> DataFrame:
+    """Decodable records with ``tag``, the layout ``_L`` and ``_values`` (field texts in layout order).
+
+    ``on_error`` says what becomes of the others (see :mod:`callflow.functions.errors`).
+    """
+    df = apply_policy(with_layout(records, record_col, legacy), on_error)
+    kept = ["error"] if "error" in df.columns else []
+    return df.select(*keep, "tag", "_L", decoded_values(record_col).alias("_values"), *kept)
+
+
+def read_fields(records: DataFrame, names: Sequence[str], record_col: str = "record", legacy: bool = False) -> DataFrame:
+    """``tag`` and the named fields of each decodable record, trimmed; null where its layout lacks a field.
+
+    Only these fields are cut from the record and decoded.
+    """
+    spark = records.sparkSession
+    enable_charsets(spark)
+    rows = []
+    for tag in TAGS:
+        found, offs, widths, _, total = layout(tag, legacy)
+        rows.append((tag, total, *[(offs[found.index(n)], widths[found.index(n)]) if n in found else None for n in names]))
+    places = spark.createDataFrame(rows, "tag string, _total int, " + ", ".join(f"_{n} struct<o:int,w:int>" for n in names))
+    tagged = records.select(record_col).withColumn("tag", F.decode(F.substring(record_col, 1, 2), "ISO-8859-1"))
+    known = tagged.join(F.broadcast(places), "tag").where(F.octet_length(record_col) >= F.col("_total"))  # eleven rows
+    return known.select("tag", *[
+        F.when(F.col(f"_{n}").isNotNull(), btrim_control(slice_text(F.col(record_col), F.col(f"_{n}.o"), F.col(f"_{n}.w")))).alias(n)
+        for n in names])
+
+
+def monthly_usage(records: DataFrame) -> DataFrame:
+    """Each subscriber's month: records, talk time, messages, data volume, charges and different people called.
+
+    People called are counted by an aggregate over (subscriber, month, number) before the one over (subscriber, month). Numbers
+    are digits with an optional minus; anything else counts as 0.
+    """
+    fees, volumes = ["Mob_fee", "Toll_fee", "Inf_fee", "fee"], ["up_volume", "down_volume"]
+    df = read_fields(records, ["subno", "start_time", "Show_time", "B_subno", "duration", *volumes, *fees])
+    value = lambda c: F.when(F.col(c).rlike("^-?[0-9]+$"), F.col(c).cast("bigint")).otherwise(0)
+    of = lambda *tags: F.col("tag").isin(*tags)
+    amounts = {"records": F.lit(1), "voice_seconds": F.when(of("01", "11"), value("duration")).otherwise(0),
+               "messages": of("02", "12").cast("bigint"), "data_volume": F.when(of("03", "13"), value(volumes[0]) + value(volumes[1])).otherwise(0),
+               "charges": value("Mob_fee") + value("Toll_fee") + value("Inf_fee") + value("fee")}  # bills have ``fee`` alone
+    month = F.substring(F.coalesce("Show_time", "start_time"), 1, 6)
+    df = df.select(F.col("subno").alias("subscriber"), month.alias("month"),
+                   F.when(of("01", "11") & (F.col("B_subno") != ""), F.col("B_subno")).alias("contact"),
+                   *[v.cast("bigint").alias(k) for k, v in amounts.items()]) \
+        .where((F.col("subscriber") != "") & F.col("month").rlike("^[0-9]{6}$"))
+    sums = [F.sum(k).alias(k) for k in amounts]
+    return df.groupBy("subscriber", "month", "contact").agg(*sums).groupBy("subscriber", "month").agg(*sums, F.count("contact").alias("contacts"))
+
+
+def call_pairs(lines: DataFrame, record_col: str = "record") -> DataFrame:
+    """(src, dst) of every call, message and session in older-layout files, cut straight from the record's bytes.
+
+    Header lines, bills, records that end before the callee and records without a caller or callee are left out.
+    """
+    enable_charsets(lines.sparkSession)
+    names, offs, widths, _, _ = layout("01", legacy=True)
+    number = {n: (offs[names.index(n)], widths[names.index(n)]) for n in ("subno", "B_subno")}
+    cut = lambda n: btrim_control(slice_text(F.col(record_col), *number[n]))
+    tag = F.decode(F.substring(record_col, 1, 2), "ISO-8859-1")
+    used = (F.col("line_no") > 0) & tag.isin(*CALLEE_TAGS) & (F.octet_length(record_col) >= sum(number["B_subno"]))
+    return lines.where(used).select(cut("subno").alias("src"), cut("B_subno").alias("dst")).where((F.col("src") != "") & (F.col("dst") != ""))
 
 
 def decode(records: DataFrame, record_col: str = "record", legacy: bool = False,

@@ -61,8 +61,16 @@ def key_range(start: str | None, stop: str | None, col: str = "row_key") -> Colu
     return cond
 
 
-def range_scan(cells: DataFrame, start: str | None, stop: str | None,
-               families: Sequence[str] | None = None) -> DataFrame:
+def chosen_columns(columns: Sequence[tuple[str, str]]) -> Column:
+    """Whether a cell is in one of the (family, qualifier) columns; plain comparisons, so that they reach the scan."""
+    found = F.lit(False)
+    for family, qualifier in columns:
+        found = found | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    return found
+
+
+def range_scan(cells: DataFrame, start: str | None, stop: str | None, families: Sequence[str] | None = None,
+               columns: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Rows with keys in [start, stop), each with its current cells.
 
     The key range is a plain filter, so it reaches the Parquet scan as a pushed
@@ -71,9 +79,41 @@ def range_scan(cells: DataFrame, start: str | None, stop: str | None,
     df = cells.where(key_range(start, stop))
     if families:
         df = df.where(F.col("family").isin(list(families)))
+    if columns:
+        df = df.where(chosen_columns(columns))
     return assemble_rows(newest(df))
 
 
+def counter_text(value: Column) -> Column:
+    """An 8-byte big-endian counter in decimal; empty for values of another length."""
+    return F.when(F.octet_length(value) == 8, F.conv(F.hex(value), 16, -10)).otherwise("")
+
+
+def row_text(cells: DataFrame, columns: Sequence[tuple[str, str]], counters: Sequence[str] = ("n",)) -> DataFrame:
+    """(row_key, line): each row as ``key:(qualifier,value)(qualifier,value)...`` with its chosen cells in the given order.
+
+    Values are UTF-8 text, in the ``counters`` families numbers. Rows without a chosen cell are left out.
+    """
+    current = newest(cells.where(chosen_columns(columns)))
+    text = F.when(F.col("family").isin(list(counters)), counter_text(F.col("value"))).otherwise(F.col("value").cast("string"))
+    shown = F.concat(F.lit("("), "qualifier", F.lit(","), text, F.lit(")"))
+    parts = [F.max(F.when((F.col("family") == f) & (F.col("qualifier") == q), shown)).alias(f"_{k}") for k, (f, q) in enumerate(columns)]
+    return current.groupBy("row_key").agg(*parts).select(
+        "row_key", F.concat("row_key", F.lit(":"), *[F.coalesce(f"_{k}", F.lit("")) for k in range(len(columns))]).alias("line"))
+
+
+def reconcile(sent: DataFrame, cells: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Compare the last value sent for each cell with what the table holds: ``missing``, ``same`` or ``different``.
+
+    ``sent`` has row_key, family, qualifier and text ``value``; the greatest ``order`` is the last.
+    Bytes are compared, so case and blanks count.
+    """
+    last = sent.groupBy(*CELL).agg(F.max(F.struct(*order, "value")).alias("_s")).select(*CELL, F.col("_s.value").alias("sent"))
+    held = newest(cells).select(*CELL, F.col("value").alias("held"))
+    state = F.when(F.col("held").isNull(), "missing").when(F.col("held") == F.col("sent").cast("binary"), "same").otherwise("different")
+    return last.join(held, CELL, "left").select(*CELL, "sent", "held", state.alias("state"))
+
+
 def bulk_get(cells: DataFrame, requests: DataFrame, key_col: str = "row_key") -> DataFrame:
     """One result per request row (misses and repeats included): found flag and sorted cells."""
     wanted = requests.select(F.col(key_col).alias("row_key")).distinct()

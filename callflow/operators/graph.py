@@ -211,24 +211,26 @@ def _factors(edges: DataFrame, weighted: bool) -> DataFrame:
     return edges.join(total, "src").select("src", "dst", (num / F.col("total")).alias("c"))
 
 
-def _step(ranks: DataFrame, factors: DataFrame, verts: DataFrame, reset: float) -> DataFrame:
-    """One round: every vertex's received rank, with zero rows for vertices nobody links to.
+def _step(ranks: DataFrame, factors: DataFrame, verts: DataFrame, reset: float, unreached: float | None = None) -> DataFrame:
+    """One round: every vertex's received rank, with empty rows for vertices nobody links to.
 
     A union and one (partially aggregated) sum per vertex: one shuffle per round.
     """
     contrib = factors.join(ranks.withColumnRenamed("vertex", "src"), "src") \
         .select(F.col("dst").alias("vertex"), (F.col("r") * F.col("c")).alias("x"))
-    every = verts.select("vertex", F.lit(0.0).alias("x")).unionByName(contrib)
+    every = verts.select("vertex", F.lit(None).cast("double").alias("x")).unionByName(contrib)
     s = every.groupBy("vertex").agg(F.sum("x").alias("s"))
-    return s.select("vertex", (F.lit(reset) + F.lit(1 - reset) * F.col("s")).alias("r"))
+    rank = F.lit(reset) + F.lit(1 - reset) * F.col("s")
+    return s.select("vertex", F.coalesce(rank, F.lit(reset if unreached is None else unreached)).alias("r"))
 
 
 def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float = 1.0, weighted: bool = False,
-             checkpoint_every: int = 5, tolerance: float | None = None) -> DataFrame:
+             checkpoint_every: int = 5, tolerance: float | None = None, unreached: float | None = None) -> DataFrame:
     """Fixed-round PageRank, unnormalized; sinks do not pass rank on.
 
     r(v) = reset + (1 - reset) * sum over u->v of r(u) * c(u, v), with c = 1/outdeg
     (or w/W(u) when ``weighted``), for all vertices at once, from r = ``start``.
+    Vertices without in-edges have rank ``unreached`` after every round, ``reset`` by default.
 
     With ``tolerance``, the loop ends early once the last round's total change
     (L1 norm) proves that no rank can move by more than ``tolerance`` in the
@@ -240,7 +242,7 @@ def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float =
     factors = _kept_by(StepStore(edges.sparkSession, "pagerank-edges", keep=2)(_factors(edges, weighted)), "src")
     ranks = verts.select("vertex", F.lit(float(start)).alias("r"))
     for i in range(1, rounds + 1):
-        new = _step(ranks, factors, verts, reset)
+        new = _step(ranks, factors, verts, reset, unreached)
         check = tolerance is not None and (i % checkpoint_every == 0 or i == rounds)
         # The round before a check is stored too, so the check compares two stored rounds.
         before_check = tolerance is not None and (i + 1) % checkpoint_every == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callflow.functions.errors import apply_policy
 from callflow.functions.text import number, split_literal
 from callflow.functions.timefmt import floor_time, format_utc, parse_utc
 
@@ -53,15 +54,16 @@ def with_error(lines: DataFrame, line_col: str = "line", time_format: str = TIME
 
 
 def decode(lines: DataFrame, line_col: str = "line", time_format: str = TIME_FORMAT,
-           bucket_seconds: int = BUCKET_SECONDS, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+           bucket_seconds: int = BUCKET_SECONDS, keep: tuple[str, ...] = ("file_name", "line_no"),
+           on_error: str = "drop") -> DataFrame:
     """Typed traffic records for the good lines, with ``bucket`` = first_time floored.
 
     Bytes and packets are bigint, speeds double, trans_time = field 26 / 100000;
-    fields that are not numbers become null. Bad lines are left out; use
-    :func:`rejected` to quarantine them.
+    fields that are not numbers become null. ``on_error`` says what becomes of bad
+    lines (see :mod:`callflow.functions.errors`); :func:`rejected` returns them alone.
     """
-    df = with_error(lines, line_col, time_format).where(F.col("error").isNull())
-    cols = [F.col(k) for k in keep]
+    df = apply_policy(with_error(lines, line_col, time_format), on_error)
+    cols = [F.col(k) for k in (*keep, "error") if k in df.columns]
     for i, name in enumerate(FIELDS):
         raw = F.get(F.col("_f"), i)
         if name in TIME_FIELDS:
@@ -226,3 +228,20 @@ def area_kpi_cells(area: DataFrame) -> DataFrame:
 
 def service_kpi_cells(share: DataFrame) -> DataFrame:
     return share.select(*service_kpi_cell())
+
+
+def busy_hours(lines: DataFrame) -> DataFrame:
+    """Each area's hour with the most bytes on every day (the earliest of equals) and its share of the day's bytes.
+
+    Hours are summed up first, so the choice is made among 24 rows for each area and day. Byte fields
+    other than 1 to 18 digits count as 0.
+    """
+    df = with_error(lines).where(F.col("error").isNull())
+    size = lambda i: F.when(F.get("_f", F.lit(i)).rlike("^[0-9]{1,18}$"), F.get("_f", F.lit(i)).cast("bigint")).otherwise(0)
+    hours = df.select(F.substring(F.get("_f", F.lit(1)), 1, 10).cast("date").alias("day"), F.get("_f", F.lit(9)).alias("lac"),
+                      floor_time(_first_time(F.col("_f"), TIME_FORMAT), 3600).alias("hour"), (size(22) + size(23)).alias("bytes")) \
+        .groupBy("day", "lac", "hour").agg(F.sum("bytes").alias("bytes"))
+    best = hours.groupBy("day", "lac").agg(F.min(F.struct((-F.col("bytes")).alias("less"), "hour")).alias("best"), F.sum("bytes").alias("day_bytes"))
+    busy = -F.col("best.less")
+    return best.select("day", "lac", F.col("best.hour").alias("busy_hour"), busy.alias("busy_bytes"), "day_bytes",
+                       F.try_divide(busy.cast("double"), "day_bytes").alias("share"))

@@ -121,3 +121,9 @@ def cdr_duplicate_sequence(spark: SparkSession, base: str) -> DataFrame:
 def cdr_decode_legacy(spark: SparkSession, base: str) -> DataFrame:
     """Records of older-layout files (24-byte numbers, one header line a file) with the file id from the name."""
     return cdr.decode_legacy(read_table(spark, base, "boss_cdr_legacy"))
+
+
+def monthly_usage_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Each subscriber's month: talk time, messages, data volume, charges and people called; bad records are quarantined."""
+    side_output(cdr.rejected(_records(spark, base)).select("file_name", "line_no", "tag", "error"), "cdr-quarantine")
+    return cdr.monthly_usage(_records(spark, base))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callflow.operators import cells as kv
 from callflow.operators import envelopes as env
-from callflow.plans.outputs import side_output, write_and_read
+from callflow.plans.outputs import output_path, side_output, write_and_read
 from callflow.sources.tables import read_table, spread
 
 # Writes without their own timestamp use this clock value (2026-03-05 00:00:00 UTC, epoch ms).
@@ -263,3 +263,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+#: Columns of the subscriber text export, in the order of each line.
+EXPORT_COLUMNS = [("info", "brand"), ("info", "city"), ("n", "calls")]
+#: The table that profile messages are loaded into.
+PROFILE_TABLE = "subscriber_profile"
+
+
+def subscriber_text_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Brand, city and calls of each subscriber as one line of text; the lines are written as text files to ``path``."""
+    rows = write_and_read(kv.row_text(_cells(spark, base), EXPORT_COLUMNS), "subscriber-lines")
+    rows.select("line").write.text(output_path(rows, "subscriber-text", path))
+    return rows
+
+
+def upsert_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """The last value that the upsert messages sent for each subscriber cell beside the value that the cell table holds."""
+    sent = env.upsert_cells(read_table(spark, base, "upsert_messages")).where(F.col("table_name") == PROFILE_TABLE)
+    return kv.reconcile(sent, _cells(spark, base), ["msg_time", "topic", "kpartition", "koffset", "kv_index", "value_index"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callflow.operators import cdr
 from callflow.operators import graph as g
 from callflow.plans.outputs import side_output, write_and_read
 from callflow.sources.tables import read_lines, read_table
@@ -101,3 +102,18 @@ def random_call_graph(spark: SparkSession, base: str, n_vertices: int | None = N
     if n_vertices is None:
         n_vertices = read_table(spark, base, "kv_cells").select("row_key").distinct().count()
     return g.random_edges(spark, n_vertices, max_degree, rounds, per_round)
+
+
+def cdr_influence_report(spark: SparkSession, base: str) -> DataFrame:
+    """Calls made and taken, core number and PageRank of every subscriber in the older billing files.
+
+    Ranks are those of 1000 rounds; rounds that can no longer move a rank by 1e-12 are not run.
+    """
+    calls = cdr.call_pairs(read_table(spark, base, "boss_cdr_legacy"))
+    edges = write_and_read(calls.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")), "influence-graph")
+    made = edges.select(F.col("src").alias("vertex"), F.col("weight").alias("o"), F.lit(0).cast("bigint").alias("i"))
+    taken = edges.select(F.col("dst").alias("vertex"), F.lit(0).cast("bigint").alias("o"), F.col("weight").alias("i"))
+    counts = made.union(taken).groupBy("vertex").agg(F.sum("o").alias("calls_out"), F.sum("i").alias("calls_in"))
+    ranks = g.pagerank(edges, REPORT_ROUNDS, tolerance=1e-12, unreached=1.0, checkpoint_every=10)
+    return counts.join(g.core_numbers(edges), "vertex").join(ranks, "vertex").select(
+        F.col("vertex").alias("subscriber"), "calls_out", "calls_in", F.col("core").cast("int").alias("core"), "page_rank")

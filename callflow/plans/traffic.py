@@ -155,3 +155,8 @@ def kpi_cells(spark: SparkSession, base: str) -> DataFrame:
 def configured_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Records, uplink bytes and raw transfer time grouped by radio type and APN."""
     return tr.configured_aggregate(_feed(spark, base), keys=[("rat", 17), ("apn", 16)])
+
+
+def area_busy_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Each location area's busiest hour of every day, for capacity planning."""
+    return tr.busy_hours(_feed(spark, base))
