@@ -87,6 +87,21 @@ def test_monthly_usage(spark):
     assert got == {k: (w["records"], w["voice"], w["messages"], w["data"], w["charges"], len(people[k])) for k, w in want.items()}
 
 
+def test_older_layout(spark):
+    want = {}
+    for r in rows(spark, "boss_cdr_legacy"):
+        tag, fields = plain_fields(r.record, legacy=True)
+        if r.line_no and tag:
+            want[r.file_name, r.line_no] = (r.file_name.split(".")[2], tag, fields)
+    got = cdr.cdr_decode_legacy(spark, table_dir(BASE)).collect()
+    trim = "".join(map(chr, range(33)))
+    same = {(r.file_name, r.line_no): (r.file_id, r.tag, {k: v.strip(trim) for k, v in r.fields.items()}) for r in got}
+    assert same.keys() == want.keys() and len(want) > 300
+    numbers = ("subno", "B_subno", "start_time", "duration", "fee", "Show_time")
+    for key, (file_id, tag, fields) in want.items():
+        assert same[key][:2] == (file_id, tag) and all(same[key][2].get(n) == fields.get(n) for n in numbers)
+
+
 def test_influence_report(spark):
     calls = Counter()
     for r in rows(spark, "boss_cdr_legacy"):
