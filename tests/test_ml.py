@@ -69,3 +69,11 @@ def test_report_quality(spark):
 def test_matches_sql(spark, name):
     base = table_dir("sf0.01")
     assert assert_same_as_sql(getattr(jobs, name)(spark, base), getattr(jobs, name.upper() + "_SQL"), base) > 0
+
+
+def test_regression_tree_predicts_leaf_means(spark):
+    rows = jobs.decision_tree_regressor(spark, table_dir("sf0.01"))
+    leaves = rows.where("part = 'train'").groupBy("prediction").agg(F.avg("label").alias("mean")).collect()
+    assert 2 < len(leaves) <= 2 ** jobs.MAX_DEPTH
+    assert all(r.prediction == pytest.approx(r["mean"]) for r in leaves)
+    assert rows.select("prediction").distinct().count() <= len(leaves)
