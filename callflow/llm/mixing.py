@@ -6,8 +6,8 @@ shares hold at once. A cell's rate is its fitted weight by its tokens; a documen
 by a hash of its id.
 
 How much stays is a choice. Without ``size``, the targets hold exactly, and the rarest cell, at rate 1, sets the size of the
-sample. With ``size``, a share of all tokens, cells too rare for their target are kept whole and fall short of it,
-and all others are fitted to their targets.
+sample. With ``size``, a share of all tokens, values too rare for their target are kept whole, and all others share
+what is left in the proportions of their targets.
 
 Everything is DataFrame and SQL functions. A dominant source is one number in each task before the
 shuffle, and the cells, not the documents, go through the rounds.
@@ -54,31 +54,59 @@ def tempered(cells: DataFrame, key: str, power: float) -> DataFrame:
     return sums.join(F.broadcast(total), how="cross").select(key, (F.col("target") / F.col("all")).alias("target"))  # one row
 
 
-def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float = 1e-4, most_rounds: int = 100,
+def reachable(cells: DataFrame, key: str, target: str, size: float) -> DataFrame:
+    """Targets in tokens (``key``, ``target``, ``whole``) that sum to ``size``.
+
+    Values with fewer tokens than their share are ``whole``: their target is what they have, and the other values
+    share the rest. Only single numbers reach the driver.
+    """
+    values = stored(cells.groupBy(key).agg(F.sum("tokens").cast("double").alias("total"), F.first(target).alias("share")),
+                    "mixing-values")
+    scale, before = size / (values.agg(F.sum("share")).first()[0] or 1.0), None
+    while scale != before:  # ends: each pass makes at least one more value whole
+        before, whole = scale, F.col("share") * scale >= F.col("total")
+        held, rest = values.agg(F.sum(F.when(whole, F.col("total"))), F.sum(F.when(~whole, F.col("share")))).first()
+        scale = (size - (held or 0.0)) / rest if rest else scale
+    whole = F.col("share") * scale >= F.col("total")
+    return values.select(key, F.when(whole, F.col("total")).otherwise(F.col("share") * scale).alias(target), whole.alias("whole"))
+
+
+def rake(cells: DataFrame, targets: list[DataFrame], tolerance: float | None = None, most_rounds: int = 100,
          size: float | None = None) -> DataFrame:
     """Cells with ``weight`` fitted to the targets (``key_k``, ``target``) of each dimension.
 
-    The weights sum to 1 or, with ``size``, to that share of all tokens at most, and none exceeds its cell's tokens.
-    Ends when no weight changes by a factor farther than ``tolerance`` from 1 in a round; with ``size``, where weights at their
-    bound may keep others from settling, when less than that share of all weight moves. Targets that contradict
-    each other, or demand tokens of cells that don't exist, have no exact solution; ``most_rounds`` ends these.
+    The weights sum to 1. They are fitted when no weight changes by a factor farther than ``tolerance`` (0.0001) from 1
+    in a round. With ``size``, they sum to that share of all tokens, and none exceeds its cell's tokens: cells of values too rare
+    for their target stay whole, and the others are fitted to what these leave, until less than ``tolerance`` (0.001)
+    of all weight moves in a round. Targets that contradict each other, or demand tokens of cells that don't exist, have
+    no exact solution; ``most_rounds`` ends these.
     """
     step = StepStore(cells.sparkSession, "mixing-rounds")
     keys = [f"key_{k}" for k in range(len(targets))]
+    tolerance = tolerance or (1e-4 if size is None else 1e-3)
     for k, target in enumerate(targets):
         cells = cells.join(target.select(f"key_{k}", F.col("target").alias(f"target_{k}")), f"key_{k}")
     cells = step(cells.where("tokens > 0").where(functools.reduce(Column.__and__, [F.col(f"target_{k}") > 0 for k in range(len(keys))]))
-                 .withColumn("weight", F.col("tokens").cast("double")).withColumn("change", F.lit(0.0)))
-    all_tokens = 1.0 if size is None else size * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    most = F.lit(float("inf")) if size is None else F.col("tokens").cast("double")
+                 .withColumn("weight", F.col("tokens").cast("double")).withColumn("whole", F.lit(False)))
+    most = F.lit(float("inf"))
+    if size is not None:
+        most, tokens = F.col("tokens").cast("double"), size * (cells.agg(F.sum("tokens")).first()[0] or 0)
+        for k, key in enumerate(keys):
+            wanted = reachable(cells, key, f"target_{k}", tokens).withColumnRenamed("whole", "own")
+            cells = cells.drop(f"target_{k}").join(wanted, key).withColumn("whole", F.col("whole") | F.col("own")).drop("own")
+        cells = step(cells)
     for _ in range(most_rounds):
         cells = cells.withColumn("before", F.col("weight"))
         for k, key in enumerate(keys):
-            share = cells.groupBy(key).agg(F.sum("weight").alias("sum"))
-            factor = F.col(f"target_{k}") * all_tokens / F.col("sum")
-            cells = cells.join(share, key).withColumn("weight", F.least(F.col("weight") * factor, most)).drop("sum")
-        cells = step(cells.withColumn("change", F.abs(F.log(F.col("weight") / F.col("before")))))
-        moved = F.max("change") if size is None else F.sum(F.abs(F.col("weight") - F.col("before"))) / F.sum("weight")
+            sums = cells.groupBy(key).agg(F.sum(F.when(F.col("whole"), F.col("weight")).otherwise(0.0)).alias("held"),
+                                          F.sum(F.when(F.col("whole"), 0.0).otherwise(F.col("weight"))).alias("free"))
+            target = F.col(f"target_{k}")  # a tenth is left to the others even where whole cells take all of it
+            fitted = F.least(F.col("weight") * F.greatest(target - F.col("held"), target / 10) / F.col("free"), most)
+            cells = cells.join(sums, key).withColumn("weight", F.when(F.col("whole"), F.col("weight")).otherwise(fitted)) \
+                .drop("held", "free")
+        cells = step(cells)
+        moved = F.max(F.abs(F.log(F.col("weight") / F.col("before")))) if size is None \
+            else F.sum(F.abs(F.col("weight") - F.col("before"))) / F.sum("weight")
         if (cells.agg(moved).first()[0] or 0.0) <= tolerance:
             break
     return cells.select(*keys, "tokens", "weight")
