@@ -4,10 +4,10 @@ Tokens are lower-case words and an end for each document. Texts are first turned
 codes and the block's own list of distinct words. Counting words and looking up their counts then moves
 each word once for a block, not once for each use, so no word is hot however common it is.
 
-The network (one GRU layer, numpy) predicts the ``VOCABULARY`` most frequent tokens through a
-class-factored softmax; one of its outputs stands for all other words, which share its probability by
-their counts, unseen ones included. It is trained by truncated backpropagation through time: in each
-round, every task runs through its own documents, carrying the state from window to window, and the
+The network (one GRU layer, numpy) predicts the most frequent tokens through a class-factored softmax of
+``side`` classes with ``side`` members each; both grow with the corpus's distinct words (:func:`side_for`). One
+output stands for all other words, which share its probability by their counts, unseen ones included. It is trained by truncated backpropagation through time: in each
+round, every task runs through its own documents, all of them over the rounds, carrying the state from window to window, and the
 tasks' weights are averaged. When scoring, the state likewise runs from the first word to the end.
 
 Null texts count as empty: one token, the end. Repeated rows are scored alike. Without training
@@ -27,32 +27,36 @@ from pyspark.sql import functions as F
 from callflow.llm.common import slices, stored, texts
 
 HIDDEN = 16
-CLASSES, MEMBERS = 16, 32
-VOCABULARY = CLASSES * MEMBERS
 END, RARE = 0, 1  # ids in the vocabulary; the most frequent words follow
-WINDOW, LANES = 16, 64
+WINDOW, LANES = 16, 256
 LOG10 = float(np.log(10))
 
 
+def side_for(kinds: int) -> int:
+    """Classes, and members of each, for a corpus with so many distinct words: outputs grow with the root of their number."""
+    return max(8, round(1.5 * kinds ** 0.25))
+
+
 class Gru:
     """Weights of the network as one flat array, with a view for each part."""
 
-    SHAPES = {"inputs": (VOCABULARY, 3 * HIDDEN), "states": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, CLASSES),
-              "class_bias": (CLASSES,), "members": (CLASSES, HIDDEN, MEMBERS), "member_bias": (CLASSES, MEMBERS)}
-
-    def __init__(self, flat: np.ndarray | None = None):
-        sizes = [int(np.prod(s)) for s in self.SHAPES.values()]
+    def __init__(self, side: int, flat: np.ndarray | None = None):
+        self.side = side
+        shapes = {"inputs": (side * side, 3 * HIDDEN), "states": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, side),
+                  "class_bias": (side,), "members": (side, HIDDEN, side), "member_bias": (side, side)}
+        sizes = [int(np.prod(s)) for s in shapes.values()]
         self.flat = np.zeros(sum(sizes), dtype=np.float32) if flat is None else flat
-        for (name, shape), part in zip(self.SHAPES.items(), np.split(self.flat, np.cumsum(sizes)[:-1]), strict=True):
+        for (name, shape), part in zip(shapes.items(), np.split(self.flat, np.cumsum(sizes)[:-1]), strict=True):
             setattr(self, name, part.reshape(shape))
 
     @classmethod
     def start(cls, counts: np.ndarray) -> Gru:
         """Small random weights, and biases that give each token its frequency."""
-        net, rng = cls(), np.random.default_rng(17)
+        side = round(len(counts) ** 0.5)
+        net, rng = cls(side), np.random.default_rng(17)
         net.inputs[:] = rng.normal(0, 0.3, net.inputs.shape)
         net.states[:] = rng.normal(0, 0.25, net.states.shape)
-        share = (counts + 0.5).reshape(CLASSES, MEMBERS)
+        share = (counts + 0.5).reshape(side, side)
         net.class_bias[:] = np.log(share.sum(axis=1) / share.sum())
         net.member_bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
         return net
@@ -68,7 +72,7 @@ class Gru:
 
     def log_probability(self, h: np.ndarray, y: np.ndarray, grad: Gru | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of tokens ``y`` after states ``h``; with ``grad``, also its slope by ``h``."""
-        kind, member = y // MEMBERS, y % MEMBERS
+        kind, member = y // self.side, y % self.side
         logits = h @ self.classes + self.class_bias
         logits -= logits.max(axis=1, keepdims=True)
         e = np.exp(logits)
@@ -83,8 +87,8 @@ class Gru:
             grad.class_bias += e.sum(axis=0)
             slope = e @ self.classes.T
         order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
+        edges = np.searchsorted(kind[order], np.arange(self.side + 1))
+        for k in range(self.side):
             at = order[edges[k]:edges[k + 1]]
             if len(at):
                 own, m, rows = h[at], member[at], np.arange(len(at))
@@ -111,16 +115,20 @@ class Gru:
         flat, live = np.concatenate(states), used.reshape(-1)
         slopes = np.zeros_like(flat)
         slopes[live] = self.log_probability(flat[live], y.reshape(-1)[live], grad)[1]
-        down = np.zeros_like(h)
+        down, inputs = np.zeros_like(h), []
         for slope, (token, before, reset, keep, old, new) in zip(
                 reversed(slopes.reshape(len(x), *h.shape)), reversed(memory), strict=True):
             d = slope + down
             d_new = d * (1 - keep) * (1 - new * new)
             d_gates = np.concatenate([d_new * old * reset * (1 - reset), d * (before - new) * keep * (1 - keep)], axis=1)
-            np.add.at(grad.inputs, token, np.concatenate([d_gates, d_new], axis=1))
+            inputs.append((token, np.concatenate([d_gates, d_new], axis=1)))
             d_states = np.concatenate([d_gates, d_new * reset], axis=1)
             grad.states += before.T @ d_states
             down = d * keep + d_states @ self.states.T
+        tokens, parts = (np.concatenate(p) for p in zip(*inputs, strict=True))
+        order = np.argsort(tokens, kind="stable")
+        found, first = np.unique(tokens[order], return_index=True)
+        grad.inputs[found] += np.add.reduceat(parts[order], first)
         return h
 
 
@@ -134,7 +142,7 @@ def train_on(net: Gru, stream: np.ndarray, rate: float = 0.01) -> None:
     h = np.zeros((LANES, HIDDEN), dtype=np.float32)
     first, second = np.zeros_like(net.flat), np.zeros_like(net.flat)
     for k, at in enumerate(range(0, length, WINDOW), 1):
-        grad, used = Gru(), y[at:at + WINDOW] >= 0
+        grad, used = Gru(net.side), y[at:at + WINDOW] >= 0
         h = net.learn(np.maximum(x[at:at + WINDOW], 0), np.maximum(y[at:at + WINDOW], 0), h, used, grad)
         g = grad.flat / max(1, int(used.sum()))
         first += 0.1 * (g - first)
@@ -212,13 +220,13 @@ def blocks_of(docs: DataFrame, id_column: str, text_column: str, held_out: Colum
         .mapInArrow(run, schema)
 
 
-def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, *, share: int = 8, rounds: int = 3) -> Gru:
-    """Train on every ``share``-th training document, whole, in ``rounds`` parts.
+def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, side: int, *, rounds: int = 3) -> Gru:
+    """Train on all training documents, whole, in ``rounds`` parts.
 
     ``top`` holds the vocabulary's words and their counts, ``rest`` is the count of all other words.
     """
     ids = {word: k for k, word in enumerate([b"", None, *[w for w, _ in top if w]]) if word is not None}
-    counts = np.zeros(VOCABULARY)
+    counts = np.zeros(side * side)
     counts[RARE] = rest
     for word, n in top:
         counts[ids[word]] = n
@@ -230,10 +238,10 @@ def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, *, share:
                 learned = np.array(learned)
                 turn = np.cumsum(learned) - 1
                 tokens = _vocabulary_ids(words, ids)[_join_codes(codes)]
-                owner = np.repeat(np.where(learned & (turn % share == 0), turn // share % rounds, -1), sizes)
+                owner = np.repeat(np.where(learned, turn % rounds, -1), sizes)
                 for k in range(rounds):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([k]), pa.array([tokens[owner == k].astype("<u2").tobytes()])], names=["round", "tokens"])
+                        [pa.array([k]), pa.array([_split_codes(tokens[owner == k])])], names=["round", "tokens"])
 
     streams = stored(blocks.select("words", "learned", "sizes", "codes").mapInArrow(sample, "round bigint, tokens binary"),
                      "gru-training")
@@ -242,10 +250,10 @@ def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, *, share:
         weights = net.flat
 
         def fit(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            own, seen = Gru(weights.copy()), 0
+            own, seen = Gru(side, weights.copy()), 0
             for batch in batches:
                 for tokens in batch.column("tokens").to_pylist():
-                    stream = np.frombuffer(tokens, dtype="<u2").astype(np.int64)
+                    stream = _join_codes(tokens)
                     if len(stream):
                         train_on(own, stream)
                         seen += len(stream)
@@ -253,7 +261,7 @@ def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, *, share:
                                              names=["seen", "weights"])
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen, total = 0, np.zeros_like(Gru().flat)
+            seen, total = 0, np.zeros_like(Gru(side).flat)
             for batch in batches:
                 for n, part in zip(*(batch.column(c).to_pylist() for c in ("seen", "weights")), strict=True):
                     seen, total = seen + n, total + np.frombuffer(part, dtype=np.float32)
@@ -263,7 +271,8 @@ def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, *, share:
         parts = streams.where(F.col("round") == k).mapInArrow(fit, schema).repartition(8).mapInArrow(add, schema).collect()
         seen = sum(p["seen"] for p in parts)  # eight sums, however many tasks trained
         if seen:
-            net = Gru((sum(np.frombuffer(p["weights"], dtype=np.float32).astype(float) for p in parts) / seen).astype(np.float32))
+            total = sum(np.frombuffer(p["weights"], dtype=np.float32).astype(float) for p in parts)
+            net = Gru(side, (total / seen).astype(np.float32))
     return net
 
 
@@ -281,15 +290,16 @@ def score_texts(docs: DataFrame, held_out: Column, *, id_column: str = "doc_id",
     counts = stored(blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.*").where("counts > 0")
                     .groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "gru-words")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    side = side_for(kinds)
     top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc(F.col("word") == F.lit(b"")), F.desc("n"), "word")
-           .limit(VOCABULARY - 1).collect()]
+           .limit(side * side - 1).collect()]
     rest = total - sum(n for _, n in top)
     rest_kinds = kinds - len(top)
-    weights = train(blocks, top, rest).flat
+    weights = train(blocks, top, rest, side).flat
     ids = {word: k for k, word in enumerate([b"", None, *[w for w, _ in top if w]]) if word is not None}
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        net, row = Gru(weights), {c: left.column(c)[0] for c in ("codes", "sizes")}
+        net, row = Gru(side, weights), {c: left.column(c)[0] for c in ("codes", "sizes")}
         place, found = (right.column(c).to_numpy() for c in ("place", "n"))
         n = np.zeros(len(place), dtype=np.int64)
         n[place] = found
@@ -308,7 +318,7 @@ def score_texts(docs: DataFrame, held_out: Column, *, id_column: str = "doc_id",
     words = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "word"))
     vocabulary = docs.sparkSession.createDataFrame([(bytearray(w), k) for w, k in ids.items()], "word binary, id int")
     looked_up = words.join(counts.join(F.broadcast(vocabulary), "word", "left"), "word", "left") \
-        .select("of", "place", F.coalesce("n", F.lit(0)).alias("n"),  # the vocabulary is of fixed size
+        .select("of", "place", F.coalesce("n", F.lit(0)).alias("n"),  # some thousand words: the vocabulary grows with the root of their number
                 F.when(F.col("word") == F.lit(b""), END).otherwise(F.coalesce("id", F.lit(RARE))).alias("id"))
     kind = docs.schema[id_column].dataType.simpleString()
     return blocks.select("block", "ids", "sizes", "codes").groupBy("block").cogroup(looked_up.groupBy("of")).applyInArrow(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from callflow.llm import gru, jobs
 from support import table_dir
 
+SIDE = 12
+VOCABULARY = SIDE * SIDE
+
 
 def test_scores(spark):
     folder = table_dir("sf0.01")
@@ -29,21 +32,21 @@ def test_scores(spark):
 
 def test_slopes_and_probabilities():
     rng = np.random.default_rng(0)
-    net = gru.Gru(gru.Gru.start(np.ones(gru.VOCABULARY)).flat.astype(float))
-    every = np.arange(gru.VOCABULARY)
-    state = np.repeat(rng.normal(size=(1, gru.HIDDEN)), gru.VOCABULARY, axis=0)
+    net = gru.Gru(SIDE, gru.Gru.start(np.ones(VOCABULARY)).flat.astype(float))
+    every = np.arange(VOCABULARY)
+    state = np.repeat(rng.normal(size=(1, gru.HIDDEN)), VOCABULARY, axis=0)
     assert math.isclose(np.exp(net.log_probability(state, every)[0]).sum(), 1, rel_tol=1e-6)
-    x, y = rng.integers(0, gru.VOCABULARY, (2, 5, 4))
+    x, y = rng.integers(0, VOCABULARY, (2, 5, 4))
     used, h = rng.random((5, 4)) > 0.2, rng.normal(size=(4, gru.HIDDEN))
 
     def total(flat):
-        own, state, out = gru.Gru(flat), h, 0
+        own, state, out = gru.Gru(SIDE, flat), h, 0
         for t in range(5):
             state, _ = own.step(x[t], state)
             out += own.log_probability(state, y[t])[0][used[t]].sum()
         return out
 
-    grad = gru.Gru(np.zeros_like(net.flat))
+    grad = gru.Gru(SIDE, np.zeros_like(net.flat))
     net.learn(x, y, h, used, grad)
     for k in rng.choice(np.flatnonzero(grad.flat), 100):
         step = np.zeros_like(net.flat)
@@ -54,12 +57,25 @@ def test_slopes_and_probabilities():
 
 def test_documents_scored_together_or_alone():
     rng = np.random.default_rng(1)
-    net, sizes = gru.Gru.start(np.ones(gru.VOCABULARY)), rng.integers(1, 60, 40)
-    tokens = rng.integers(0, gru.VOCABULARY, sizes.sum())
+    net, sizes = gru.Gru.start(np.ones(VOCABULARY)), rng.integers(1, 60, 40)
+    tokens = rng.integers(0, VOCABULARY, sizes.sum())
     alone = [gru.score_documents(net, t, np.array([len(t)]))[0] for t in np.split(tokens, np.cumsum(sizes)[:-1])]
     assert np.allclose(gru.score_documents(net, tokens, sizes), alone, rtol=1e-4)
 
 
+def test_all_training_documents_are_learned_from(spark, monkeypatch):
+    """Every word of every training document goes through training once; the vocabulary grows with the corpus."""
+    seen = []
+    rows = [(i, f"alpha beta w{i} gamma") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    blocks = gru.blocks_of(docs, "doc_id", "text", F.col("doc_id") % 5 == 0)
+    monkeypatch.setattr(gru, "stored", lambda df, name: seen.append(df) or df)
+    gru.train(blocks, [(b"", 40), (b"alpha", 40), (b"beta", 40), (b"gamma", 40)], 40, 8)
+    parts = seen[0].collect()
+    assert sum(len(p.tokens) for p in parts) == 4 * 40 * 5 and {p.round for p in parts} == {0, 1, 2}
+    assert gru.side_for(10_000_000) > 2 * gru.side_for(100_000)
+
+
 def test_odd_rows(odd_docs, no_docs):
     for held_out in (F.lit(False), F.lit(True), F.col("doc_id") > 5):
         rows = gru.score_texts(odd_docs, held_out).collect()
