@@ -1,9 +1,10 @@
 """Secret scan: candidates in every text, sorted out by how widely their values are copied.
 
 Each text is searched once for assignments, access keys, hex strings and known token formats. The
-values' hashes are then counted over the whole corpus by distinct repository and owner: a value
-that several owners hold is a copied example, one that a single owner holds looks live. Base kinds
-are always reported; the further kinds only where their value looks live.
+values' hashes are then counted over the whole corpus by distinct repository and owner, where equal texts count as
+one text of one owner: copying a document does not make the key in it an example. A value is a widely copied
+example if many owners hold it, or so many repositories that no one would use it as a key; others look live.
+Base kinds are always reported; the further kinds only where their value looks live.
 
 Null texts count as empty. A null repository or owner counts as one more value. Repeated rows get
 equal results; other columns are not read.
@@ -54,12 +55,12 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def scan_secrets(docs: DataFrame, *, repository: str = "doc_id", owner: str = "source", id_column: str = "doc_id",
-                 text_column: str = "text", most_owners: int = 1) -> DataFrame:
+                 text_column: str = "text", most_owners: int = 5, most_repositories: int = 100) -> DataFrame:
     """Secrets in each text.
 
     Returns the id, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (of the base spans), ``spans``
     (``kind:start:end`` in code points, comma-joined), ``n_live`` and ``n_copied``: candidates whose value
-    at most ``most_owners`` owners hold, and the rest.
+    at most ``most_owners`` owners and ``most_repositories`` repositories hold, and the rest.
     """
     def rows(batch):
         out = {k: [] for k in ("n_assign", "n_access", "n_hex", "base_sha256", "found")}
@@ -71,25 +72,25 @@ def scan_secrets(docs: DataFrame, *, repository: str = "doc_id", owner: str = "s
             out["base_sha256"].append(hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b, _ in base).encode()).hexdigest())
             out["found"].append([{"kind": k, "start": a, "end": b, "value": hashlib.sha256(v.encode()).digest()[:16]}
                                  for k, a, b, v in found])
-        return out | {c: batch.column(c) for c in ("id", "repository", "owner")}
+        return out | {c: batch.column(c) for c in ("id", "repository", "owner", "same")}
 
     kind = docs.schema[id_column].dataType.simpleString()
     scanned = stored(map_texts(
         docs, {"id": id_column, "text": text_column, "repository": F.col(repository).cast("string"),
-               "owner": F.col(owner).cast("string")},
-        f"id {kind}, repository string, owner string, n_assign bigint, n_access bigint, n_hex bigint, "
+               "owner": F.col(owner).cast("string"), "same": F.xxhash64(text_column)},
+        f"id {kind}, repository string, owner string, same bigint, n_assign bigint, n_access bigint, n_hex bigint, "
         "base_sha256 string, found array<struct<kind: string, start: bigint, end: bigint, value: binary>>", rows),
         "secret-candidates").withColumn("row", F.monotonically_increasing_id())
     counts = ["n_assign", "n_access", "n_hex", "base_sha256"]
-    hits = scanned.where(F.size("found") > 0).select("id", "row", *counts, "repository", "owner",
+    hits = scanned.where(F.size("found") > 0).select("id", "row", *counts, "repository", "owner", "same",
                                                      F.explode("found").alias("hit")).select("*", "hit.*").drop("hit")
-    # distinct owners first (partial aggregates), so a value copied a million times is a few rows for each owner
-    held = hits.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("copies")) \
-        .groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
-    repositories = hits.groupBy("value", "repository").agg(F.count(F.lit(1)).alias("copies")) \
-        .groupBy("value").agg(F.count(F.lit(1)).alias("repositories"))
-    spread = held.join(repositories, "value")
-    live = F.col("owners") <= most_owners
+    # one row for each distinct text first (partial aggregates), so a document copied a million times is one holder
+    holders = hits.groupBy("value", "same").agg(F.min(F.coalesce("owner", F.lit(""))).alias("owner"),
+                                                F.min(F.coalesce("repository", F.lit(""))).alias("repository"))
+    number = lambda column: holders.groupBy("value", column).agg(F.count(F.lit(1)).alias("texts")) \
+        .groupBy("value").agg(F.count(F.lit(1)).alias(f"{column}s"))
+    spread = number("owner").join(number("repository").withColumnRenamed("repositorys", "repositories"), "value")
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     order = F.create_map(*[F.lit(x) for k, name in enumerate(KINDS) for x in (name, k)])
     shown = F.when(F.col("kind").isin(*BASE) | live, F.struct(
         "start", order[F.col("kind")].alias("order"), F.concat_ws(":", "kind", "start", "end").alias("span")))

@@ -30,12 +30,18 @@ def test_base_equals_brute_force(spark):
 
 def test_copied_values_are_told_from_live_ones(spark):
     # All keys are made up for this test.
-    copied, own = "ghp_" + "a1B2" * 10, "ghp_" + "Zz9x" * 10
-    rows = [(i, f"key {copied} end", f"owner{i}") for i in range(5)] + [(9, f"key {own} and {own}", "owner9"), (10, None, None)]
+    copied, own, shared, pasted = ("ghp_" + part * 10 for part in ("a1B2", "Zz9x", "Qq7w", "Mm3n"))
+    rows = [(i, f"key {copied} end {i}", f"owner{i}") for i in range(7)] + [(9, f"key {own} and {own}", "owner9"), (10, None, None)]
+    rows += [(20, f"one {shared}", "a"), (21, f"two {shared}", "b")]  # a live key in two sources
+    rows += [(30 + i, f"same {own}x", f"copy{i}") for i in range(20)]  # copies of one document
+    rows += [(100 + i, f"{i} {pasted}", "a") for i in range(101)]  # one owner, very many repositories
     got = {r.doc_id: r for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
-    assert [got[i].spans for i in range(5)] == [""] * 5 and got[0].n_copied == 1 and got[0].most_repositories == 5
+    assert [got[i].spans for i in range(7)] == [""] * 7 and got[0].n_copied == 1 and got[0].most_repositories == 7
     assert got[9].spans == "github:4:48,github:53:97" and got[9].n_live == 2
     assert got[10].spans == "" and got[10].n_live == 0
+    assert got[20].spans == got[21].spans == "github:4:48"
+    assert all(got[30 + i].spans == "github:5:50" for i in range(20))
+    assert all(got[100 + i].n_copied == 1 and got[100 + i].spans == "" for i in range(101))
 
 
 def test_odd_rows(odd_docs, no_docs):
