@@ -310,3 +310,29 @@ def random_edges(spark: SparkSession, n_vertices: int, max_degree: int, rounds:
     df = df.select("id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("call"))
     target = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("call")), F.lit(n_vertices))
     return df.select(F.col("id").cast("string").alias("src"), target.cast("string").alias("dst"), "call")
+
+
+def contact_circles(calls: DataFrame) -> DataFrame:
+    """Each subscriber's contacts, two-way contacts, and pairs of contacts that are contacts of each other.
+
+    ``calls`` has ``src`` and ``dst``. Every contact pair is looked at from its end with fewer contacts, so a number that
+    everybody calls starts no pairs, and no subscriber starts more than the root of twice the number of contact pairs.
+    """
+    store = StepStore(calls.sparkSession, "circles")
+    pairs = store(calls.where("src != dst").groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                  .agg((F.bool_or(F.col("src") < F.col("dst")) & F.bool_or(F.col("src") > F.col("dst"))).alias("both")))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("subscriber"), "both")
+    circles = store(ends.groupBy("subscriber").agg(F.count(F.lit(1)).alias("contacts"), F.count_if("both").alias("mutual")))
+    size = lambda end: circles.select(F.col("subscriber").alias(end), F.col("contacts").alias(f"size_{end}"))
+    first = F.struct("size_a", "a") < F.struct("size_b", "b")
+    rays = store(pairs.join(size("a"), "a").join(size("b"), "b").select(
+        F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("far")))
+    corners = rays.withColumnRenamed("far", "a").join(rays.withColumnRenamed("far", "b"), "hub").where("a < b") \
+        .join(pairs.select("a", "b"), ["a", "b"]).select(F.explode(F.array("hub", "a", "b")).alias("subscriber")) \
+        .groupBy("subscriber").agg(F.count(F.lit(1)).alias("triangles"))
+    n = F.coalesce("contacts", F.lit(0))
+    triangles = F.coalesce("triangles", F.lit(0))
+    return vertices(calls).withColumnRenamed("vertex", "subscriber").join(circles, "subscriber", "left") \
+        .join(corners, "subscriber", "left").select(
+            "subscriber", n.cast("bigint").alias("contacts"), F.coalesce("mutual", F.lit(0)).cast("bigint").alias("mutual"),
+            triangles.cast("bigint").alias("triangles"), F.when(n >= 2, triangles / (n * (n - 1) / 2)).alias("clustering"))

@@ -7,13 +7,16 @@ plain grouped sums, so they are computed directly.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
+import functools
+
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callflow.functions.text import number, split_drop_trailing
+from callflow.session import StepStore
 
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.8
@@ -105,3 +108,42 @@ def naive_bayes(pts: DataFrame, smoothing: float = 1.0) -> DataFrame:
     pi = F.log(F.col("n_c") + lam) - F.log(F.col("N") + F.col("K") * lam)
     theta = F.transform("_js", lambda e: F.log(e["s"] + lam) - F.log(F.col("s_c") + F.col("d") * lam))
     return g.select("label", pi.alias("pi"), theta.alias("theta"))
+
+
+def unseen_risk(pts: DataFrame, text: str = "line", folds: int = 3) -> DataFrame:
+    """``risk`` (0 to 1) that a point has label 1, by boosted trees that learned from the other folds.
+
+    Points of equal ``text`` share a fold, so no model has seen the points it scores. Where the other folds hold no points
+    or one label only, the risk is their share of label 1 (0 without points).
+    """
+    pts = with_vectors(pts).withColumn("fold", F.pmod(F.xxhash64(text), F.lit(folds))) \
+        .withColumn("churned", (F.col("label") == 1).cast("double"))
+    sums = {r["fold"]: (r["n"], r["ones"]) for r in pts.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("churned").alias("ones")).collect()}
+    scored = []
+    for fold in range(folds):
+        n, ones = (sum(v[k] for f, v in sums.items() if f != fold) for k in (0, 1))
+        own = pts.where(F.col("fold") == fold)
+        if 0 < ones < n:
+            model = GBTClassifier(featuresCol="fv", labelCol="churned", maxDepth=4, maxIter=20, seed=SPLIT_SEED) \
+                .fit(pts.where(F.col("fold") != fold))
+            own = model.transform(own).withColumn("risk", vector_to_array("probability")[1])
+        else:
+            own = own.withColumn("risk", F.lit(ones / n if n else 0.0))
+        scored.append(own.select("file_name", "line_no", "label", "risk"))
+    return functools.reduce(DataFrame.union, scored)
+
+
+def with_tenth(scored: DataFrame) -> DataFrame:
+    """Add ``tenth``: 1 for the tenth of rows with the highest ``risk`` to 10; sizes differ by one at most.
+
+    Rows are dealt out by ranges of risk, so each task numbers its own rows behind the number of rows in the ranges before.
+    """
+    order = [F.desc("risk"), F.col("file_name"), F.col("line_no")]
+    ranges = StepStore(scored.sparkSession, "risk-ranges")(
+        scored.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    sizes = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n"))  # one row for each range
+    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"),
+                          F.sum("n").over(Window.partitionBy()).alias("all"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return ranges.join(F.broadcast(before), "range") \
+        .withColumn("tenth", (F.floor(place * 10 / F.col("all")) + 1).cast("int")).drop("range", "before", "all")

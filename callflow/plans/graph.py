@@ -117,3 +117,8 @@ def cdr_influence_report(spark: SparkSession, base: str) -> DataFrame:
     ranks = g.pagerank(edges, REPORT_ROUNDS, tolerance=1e-12, unreached=1.0, checkpoint_every=10)
     return counts.join(g.core_numbers(edges), "vertex").join(ranks, "vertex").select(
         F.col("vertex").alias("subscriber"), "calls_out", "calls_in", F.col("core").cast("int").alias("core"), "page_rank")
+
+
+def call_circle_report(spark: SparkSession, base: str) -> DataFrame:
+    """Contacts of every subscriber, how many call both ways, and how many know each other."""
+    return g.contact_circles(_edges(spark, base))

@@ -98,3 +98,9 @@ def tree_training_report(spark: SparkSession, base: str) -> DataFrame:
     )
     return report.select("n_train", "n_test", F.lit(model.depth).cast("int").alias("depth"),
                          F.lit(model.numNodes).cast("int").alias("num_nodes"), "train_error", "test_error")
+
+
+def churn_risk_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """All points by churn risk in tenths, each scored by a model that never saw it."""
+    lines = ml.points(read_lines(spark, base, "labeled_text"), keep=("file_name", "line_no", "line"))
+    return ml.with_tenth(ml.unseen_risk(ml.pad_features(lines)))

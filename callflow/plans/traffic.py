@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callflow.operators import subscribers
 from callflow.operators import traffic as tr
 from callflow.plans.outputs import side_output
-from callflow.sources.tables import read_lines
+from callflow.sources.tables import read_lines, read_table
 
 # Shared SQL prelude: good lines of finished files, split, with their bucket.
 _TRAFFIC_CTE = r"""
@@ -160,3 +161,14 @@ def configured_aggregate(spark: SparkSession, base: str) -> DataFrame:
 def area_busy_hour(spark: SparkSession, base: str) -> DataFrame:
     """Each location area's busiest hour of every day, for capacity planning."""
     return tr.busy_hours(_feed(spark, base))
+
+
+def area_transition_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often subscribers move from one location area to another each day, for drawing area borders."""
+    return subscribers.area_moves(_feed(spark, base))
+
+
+def plan_traffic_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's traffic by the tariff plan that every subscriber had at that moment."""
+    versions = subscribers.plan_versions(read_table(spark, base, "kv_cells"), read_table(spark, base, "kv_changes"))
+    return subscribers.traffic_by_plan(_feed(spark, base), versions)
