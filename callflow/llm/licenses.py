@@ -2,7 +2,7 @@
 
 A rule is a pattern over a text's words (lower case, one space between), keywords of which one must
 occur for the pattern to be tried, a priority and a confidence. Detections are resolved in order
-of priority: one whose words lie inside those of an earlier one is suppressed. The base phrases
+of priority: one whose words lie inside those of an earlier one, or of a longer one of its own priority, is suppressed. The base phrases
 are always reported, whatever suppresses them.
 
 Null texts count as empty: no words, no labels, score 0. Rows are scanned one by one, so repeated
@@ -106,6 +106,28 @@ FORMS = (
     (r"licen[sc]e (?:is )?(?:ID|FAMILY)", "licen", 4, 0.6),
 )
 
+#: Short names that need no "license" beside them: label, pattern, keyword.
+SHORT = """
+apache-2 | apache(?: version)? ?v?2 0 | apache
+gpl-2 | (?:gnu )?gpl(?: version| v|v)? ?2(?: 0)?(?: or later)? | gpl
+gpl-3 | (?:gnu )?gpl(?: version| v|v)? ?3(?: 0)?(?: or later)? | gpl
+lgpl-2 | (?:gnu )?lgpl(?: version| v|v)? ?2(?: [01])?(?: or later)? | lgpl
+lgpl-3 | (?:gnu )?lgpl(?: version| v|v)? ?3(?: 0)?(?: or later)? | lgpl
+agpl-3 | (?:gnu )?agpl(?: version| v|v)? ?3(?: 0)?(?: or later)? | agpl
+mpl-2 | mpl(?: version| v|v)? ?2(?: 0)? | mpl
+epl-2 | epl(?: version| v|v)? ?2 0 | epl
+cc-by | cc by [1-4] [05] | cc by
+cc-by-sa | cc by sa(?: [1-4] [05])? | cc by
+cc-by-nd | cc by nd(?: [1-4] [05])? | cc by
+cc-by-nc | cc by nc [1-4] [05] | cc by
+cc-by-nc-sa | cc by nc sa(?: [1-4] [05])? | cc by
+cc-by-nc-nd | cc by nc nd(?: [1-4] [05])? | cc by
+cc0 | cc0(?: 1 0)? | cc0
+bsd | bsd(?: style)? licen[sc]e | bsd
+gpl | (?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?(?:gnu )?gpl(?! (?:version |v ?)?[1-3]) | gpl
+mit | (?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?mit | under
+"""
+
 #: Notices that belong to no family: label, pattern, keyword, priority, confidence.
 NOTICES = """
 all-rights-reserved | all rights reserved | rights reserved | 5 | 0.5
@@ -125,17 +147,21 @@ class Rule(NamedTuple):
     keywords: tuple[str, ...]  # every match holds one of them
     priority: int
     confidence: float
+    base: bool = False
 
 
 def rules() -> list[Rule]:
     """All signatures, first priority first: the base phrases, each family in each form, the notices."""
-    found = [Rule(label, _bounded(phrase), (phrase,), 0, 1.0) for phrase, label in BASE.items()]
+    found = [Rule(label, _bounded(phrase), (phrase,), 0, 1.0, True) for phrase, label in BASE.items()]
     for line in FAMILIES.strip().splitlines():
         label, name, identifier, page = _fields(line)
         for form, keyword, priority, confidence in FORMS:
             text = form.replace("NAME", name).replace("FAMILY", label.replace("-", " ")).replace("ID", identifier)
             keywords = NAME_KEYWORDS.get(label, (keyword,)) if form == "(?:the )?NAME" else (keyword,)
             found.append(Rule(label, _bounded(text.replace("PAGE", page)), keywords, priority, confidence))
+    for line in SHORT.strip().splitlines():
+        label, text, keyword = _fields(line)
+        found.append(Rule(label, _bounded(text), (keyword,), 3, 0.7))
     for line in NOTICES.strip().splitlines():
         label, text, keyword, priority, confidence = _fields(line)
         found.append(Rule(label, _bounded(text), (keyword,), int(priority), float(confidence)))
@@ -177,16 +203,23 @@ class Scanner:
             return len(words), [], [], [], 0.0
         kept, places, base = [], [], set()
         starts, reach = [], []  # of the kept spans by start: the starts, and the furthest end so far
-        for k, rule in enumerate(self.rules):
-            if present.isdisjoint(rule.keywords):
-                continue
-            found = [m.span() for m in rule.pattern.finditer(joined)]
-            if k < len(BASE) and found:
-                places += _word_numbers(joined, [start for start, _ in found])
-                base.add(rule.label)
-            found = [(a, b) for a, b in found if (at := bisect.bisect_right(starts, a)) == 0 or reach[at - 1] < b]
+        for _, group in itertools.groupby(self.rules, key=lambda rule: rule.priority):
+            found = []
+            for rule in group:
+                if present.isdisjoint(rule.keywords):
+                    continue
+                spans = [m.span() for m in rule.pattern.finditer(joined)]
+                if rule.base and spans:
+                    places += _word_numbers(joined, [start for start, _ in spans])
+                    base.add(rule.label)
+                found += [(a, b, rule.label, rule.confidence) for a, b in spans
+                          if (at := bisect.bisect_right(starts, a)) == 0 or reach[at - 1] < b]
+            furthest = -1
+            for hit in sorted(found, key=lambda hit: (hit[0], -hit[1])):  # stable: of equal spans the first rule's stays
+                if hit[1] > furthest:
+                    kept.append(hit)
+                    furthest = hit[1]
             if found:
-                kept += [(a, b, rule.label, rule.confidence) for a, b in found]
                 starts, ends = zip(*sorted((a, b) for a, b, _, _ in kept), strict=True)
                 reach = list(itertools.accumulate(ends, max))
         labels = base | {label for _, _, label, _ in kept}

@@ -28,7 +28,7 @@ def test_base_equals_brute_force(spark):
 
 def test_the_keyword_filter_skips_no_match():
     scanner = licenses.Scanner()
-    for text, label in [("Photo: J. Doe, CC BY-SA 4.0", "cc-by-sa"), ("GNU GPL v3", "gpl"), ("the GNU LGPL", "lgpl"),
+    for text, label in [("Photo: J. Doe, CC BY-SA 4.0", "cc-by-sa"), ("GNU GPL v3", "gpl-3"), ("the GNU LGPL", "lgpl"),
                         ("Creative Commons Attribution NoDerivs", "cc-by-nd"), ("CC Attribution ShareAlike", "cc-by-sa"),
                         ("CC BY-NC-SA", "cc-by-nc-sa"), ("cc attribution noncommercial nd", "cc-by-nc-nd"),
                         ("Creative Commons BY non-commercial", "cc-by-nc")]:
@@ -57,3 +57,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and all(r.labels == "" for r in rows)
     assert {r.n_words for r in rows if r.doc_id in (0, 1, 2)} == {0}
     assert licenses.scan_licenses(no_docs).count() == 0
+
+
+def test_short_mentions_and_longer_names():
+    """Made-up notices as people write them; a name inside a longer one gives no label of its own."""
+    scanner = licenses.Scanner()
+    want = {"Licensed under Apache 2.0.": {"apache-2"}, "licensed under the GPLv3": {"gpl-3"}, "released under GPL v2": {"gpl-2"},
+            "Photo: CC BY 4.0": {"cc-by"}, "licensed under the BSD license": {"bsd"}, "released under MIT": {"mit"},
+            "Creative Commons Attribution-NonCommercial-ShareAlike": {"cc-by-nc-sa"}, "GNU LGPL version 3 or later": {"lgpl-3"},
+            "GNU General Public License, version 3": {"gpl-3"}, "An apache helicopter, a summit and 2 gplx": set()}
+    assert {text: set(scanner.scan(text.encode())[3]) for text in want} == want
