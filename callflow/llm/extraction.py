@@ -44,8 +44,13 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner br
                       "newsletter notice notices pagination pager popup promo promoted promotion related reply replies "
                       "respond search share sharing sidebar social sponsor sponsored subscribe subscription toolbar "
                       "widget complementary contentinfo".split())
+#: Beginnings of class words that tell a page's layout ("has-sidebar", "no-comments"), not what the element is.
+STATES = frozenset("no not has with without".split())
+#: Classes of ``article`` elements that hold a reader's comment.
+REMARKS = frozenset("comment comments reply replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-                   r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
+                   r"|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.DOTALL)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 LINK = re.compile(r"/a(?=[./]|$)")
@@ -125,16 +130,20 @@ def _close(stack: list[Element], tags: set[str]) -> None:
 
 
 def _element(above: Element, tag: str, attributes: str) -> Element:
-    names, classes = set(), ""
+    names, whole, classes = set(), set(), ""
     if attributes:
         for name, *value in NAMED.findall(attributes):
-            value = "".join(value).lower()
-            names.update(re.split(r"[\s_-]+", value))
+            words = "".join(value).lower().split()
             if name.lower() == "class":
-                classes = "." + ".".join(sorted(value.split()))
+                classes = "." + ".".join(sorted(words))
+                whole.update(words)
+            if name.lower() != "id" or tag not in HEADINGS:  # a heading's id is its anchor, made from its words
+                for parts in (re.split("[_-]+", word) for word in words):
+                    names.update(parts if parts[0] not in STATES else ())
     main = above.main or tag in MAIN or "main" in names and tag == "div" and "role" in attributes.lower()
     furniture = above.furniture or tag in DROPPED or tag == "header" and not above.main \
         or tag not in ("html", "body", "article", "main") and not names.isdisjoint(FURNITURE) \
+        or tag == "article" and not whole.isdisjoint(REMARKS) \
         or bool(attributes) and bool(HIDDEN.search(attributes))
     return Element(tag, f"{above.path}/{tag}{classes}", furniture, main)
 

@@ -59,3 +59,15 @@ def test_odd_rows(spark):
     got = extraction.extract_articles(df).collect()
     assert sorted(r.text for r in got) == ["", "", "<", "a", "end"]
     assert extraction.extract_articles(df.where("false")).count() == 0
+
+
+def test_names_that_are_no_furniture():
+    """Made-up pages whose classes and ids only sound like furniture, and a comment that is an article of its own."""
+    for page, want in [
+            ('<div class="layout has-sidebar"><article><p>Text.</p></article></div>', "Text."),
+            ('<div class="no-comments"><article>Text.</article><div class="comments">Nice!</div></div>', "Text."),
+            ('<article><h1 id="search">Search trees</h1><h2 id="related-work">Related work</h2><p>Text.</p></article>',
+             "Search trees Related work Text."),
+            ('<article>Text.</article><article class="comment">Nice!</article>', "Text."),
+            ("<article><p title=it's>Text.</p><p title='a > b' class=\"x\">More.</p></article>", "Text. More.")]:
+        assert extraction.article(page, frozenset()) == want
