@@ -1,22 +1,25 @@
 """Call-graph analytics as DataFrame iterations.
 
 The graph is an edge table ``(src, dst, weight)`` on the natural vertex keys
-(phone numbers); vertices are all endpoints. Every algorithm is a driver loop
-of joins and aggregates; only counts and convergence norms reach the driver.
-Each round is materialized as Parquet in the session's shared checkpoint
-folder (:class:`callflow.session.StepStore`): lineage stays short, a lost
-executor costs at most one round, and every round is planned with true sizes.
+(phone numbers); vertices are all endpoints. Peeling and delta PageRank are
+driver loops of joins and aggregates; core numbers and fixed-round PageRank run in
+blocks (:mod:`callflow.operators.vertex_rounds`). Only counts and convergence norms
+reach the driver. Every few rounds are materialized as Parquet in the session's shared
+checkpoint folder (:class:`callflow.session.StepStore`): lineage stays short and a lost
+executor costs at most the rounds since then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callflow.operators.delimited import call_pairs
+from callflow.operators.vertex_rounds import Update, run_rounds
 from callflow.session import StepStore
 
 RESET = 0.15
@@ -211,52 +214,33 @@ def _factors(edges: DataFrame, weighted: bool) -> DataFrame:
     return edges.join(total, "src").select("src", "dst", (num / F.col("total")).alias("c"))
 
 
-def _step(ranks: DataFrame, factors: DataFrame, verts: DataFrame, reset: float, unreached: float | None = None) -> DataFrame:
-    """One round: every vertex's received rank, with empty rows for vertices nobody links to.
-
-    A union and one (partially aggregated) sum per vertex: one shuffle per round.
-    """
-    contrib = factors.join(ranks.withColumnRenamed("vertex", "src"), "src") \
-        .select(F.col("dst").alias("vertex"), (F.col("r") * F.col("c")).alias("x"))
-    every = verts.select("vertex", F.lit(None).cast("double").alias("x")).unionByName(contrib)
-    s = every.groupBy("vertex").agg(F.sum("x").alias("s"))
-    rank = F.lit(reset) + F.lit(1 - reset) * F.col("s")
-    return s.select("vertex", F.coalesce(rank, F.lit(reset if unreached is None else unreached)).alias("r"))
+def _received_rank(reset: float, unreached: float) -> Update:
+    """One round: what every vertex receives, with ``unreached`` for vertices nobody links to."""
+    def update(own: np.ndarray, seen: np.ndarray, to: np.ndarray, share: np.ndarray) -> np.ndarray:
+        new = reset + (1 - reset) * np.bincount(to, seen * share, len(own))
+        new[np.bincount(to, minlength=len(own)) == 0] = unreached
+        return new
+    return update
 
 
 def pagerank(edges: DataFrame, rounds: int, reset: float = RESET, start: float = 1.0, weighted: bool = False,
-             checkpoint_every: int = 5, tolerance: float | None = None, unreached: float | None = None) -> DataFrame:
+             checkpoint_every: int = 25, tolerance: float | None = None, unreached: float | None = None) -> DataFrame:
     """Fixed-round PageRank, unnormalized; sinks do not pass rank on.
 
     r(v) = reset + (1 - reset) * sum over u->v of r(u) * c(u, v), with c = 1/outdeg
     (or w/W(u) when ``weighted``), for all vertices at once, from r = ``start``.
     Vertices without in-edges have rank ``unreached`` after every round, ``reset`` by default.
 
+    A round that leaves every rank as it was, to the last bit, ends the loop: all later rounds would do the same.
     With ``tolerance``, the loop ends early once the last round's total change
     (L1 norm) proves that no rank can move by more than ``tolerance`` in the
     remaining rounds: each round shrinks the L1 change by at least (1 - reset),
     so the rest is bounded by norm * (1 - reset) / reset.
     """
-    store = StepStore(edges.sparkSession, "pagerank")
-    verts = StepStore(edges.sparkSession, "pagerank-graph", keep=2)(vertices(edges))
-    factors = _kept_by(StepStore(edges.sparkSession, "pagerank-edges", keep=2)(_factors(edges, weighted)), "src")
-    ranks = verts.select("vertex", F.lit(float(start)).alias("r"))
-    for i in range(1, rounds + 1):
-        new = _step(ranks, factors, verts, reset, unreached)
-        check = tolerance is not None and (i % checkpoint_every == 0 or i == rounds)
-        # The round before a check is stored too, so the check compares two stored rounds.
-        before_check = tolerance is not None and (i + 1) % checkpoint_every == 0
-        if i % checkpoint_every == 0 or i == rounds or before_check:
-            new = store(new)
-        if check and i < rounds:
-            norm = new.join(ranks.withColumnRenamed("r", "r0"), "vertex") \
-                .agg(F.sum(F.abs(F.col("r") - F.col("r0"))).alias("n")).first()["n"] or 0.0
-            if norm * (1 - reset) / reset <= tolerance:
-                ranks = new
-                break
-        ranks = new
-    factors.unpersist()
-    return ranks.select("vertex", F.col("r").alias("page_rank"))
+    links = StepStore(edges.sparkSession, "pagerank-edges")(_factors(edges, weighted).withColumnRenamed("c", "share"))
+    ranks, _ = run_rounds(links, vertices(edges), _received_rank(reset, reset if unreached is None else unreached), start, rounds,
+                          checkpoint_every, lambda change: change * (1 - reset) / reset <= (tolerance or 0.0))
+    return ranks.withColumnRenamed("value", "page_rank")
 
 
 def pagerank_until_converged(edges: DataFrame, tolerance: float, reset: float = RESET, weighted: bool = False,

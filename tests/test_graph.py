@@ -133,3 +133,9 @@ def test_random_call_graph_has_vertices_that_call_and_are_called(spark):
     calls = jobs.random_call_graph(spark, table_dir("sf0.001"), n_vertices=60)
     callers, callees = ({r[0] for r in calls.select(c).distinct().collect()} for c in ("src", "dst"))
     assert callers & callees and callers | callees <= {str(i) for i in range(60)}
+
+
+def test_ranks_end_when_a_round_changes_nothing(spark):
+    edges = [("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("c", "b", 3), ("d", "a", 1), ("c", "c", 1)]
+    ranks = {r.vertex: r.page_rank for r in g.pagerank(_edges(spark, edges), 1_000_000, start=0.15, weighted=True).collect()}
+    assert ranks == pytest.approx(_rank_python(edges, 1000, 0.15, True), rel=1e-14)
