@@ -134,36 +134,35 @@ def _edge_ends(edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("v"), F.col("src").alias("u")))
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 10_000, check_every: int = 1) -> DataFrame:
+def _fitting_cores(own: np.ndarray, seen: np.ndarray, to: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """For each vertex the largest x, at most its old estimate, such that x edge ends lead to estimates of x or more."""
+    degree = np.bincount(to, minlength=len(own))
+    first = np.cumsum(degree + 1) - degree - 1  # each vertex has a counter for every x from 0 to its degree
+    most = np.minimum(own, degree).astype(np.int64)
+    counts = np.bincount(first[to] + np.minimum(seen.astype(np.int64), most[to]), minlength=len(to) + len(own))
+    above = np.cumsum(counts[::-1])[::-1]
+    after = np.append(above, 0)[first + degree + 1]
+    x = np.arange(len(counts)) - np.repeat(first, degree + 1)
+    fits = above - np.repeat(after, degree + 1) >= x
+    return np.add.reduceat(fits, first, dtype=np.int64) - 1.0
+
+
+def core_numbers(edges: DataFrame, max_rounds: int = 10_000, check_every: int = 10, most: int | None = None) -> DataFrame:
     """Core number of every vertex (largest k whose k-core holds it), degree = in + out.
 
     Distributed h-index iteration: start from the degree; each round a vertex's
     estimate becomes the largest x such that at least x of its incident edge ends
     lead to neighbours with estimate >= x. Estimates only fall and stop at the core
-    numbers. Per vertex only a histogram of neighbour estimates is built
-    (pre-aggregated before the shuffle), so a vertex with millions of callers is
-    never collected into a list.
+    numbers. Whether any still falls is looked at every ``check_every`` rounds.
+    With ``most``, higher core numbers count as ``most``, which takes fewer rounds.
     """
-    store = StepStore(edges.sparkSession, "cores")
-    ends = _kept_by(StepStore(edges.sparkSession, "core-ends", keep=1)(_edge_ends(edges.select("src", "dst"))), "u")
-    est = store(ends.groupBy("v").agg(F.count(F.lit(1)).alias("est")).withColumnRenamed("v", "vertex")
-                .withColumn("_moved", F.lit(False)))
-    for i in range(1, max_rounds + 1):
-        nb = ends.join(est.select(F.col("vertex").alias("u"), F.col("est").alias("e")), "u")
-        hist = nb.groupBy("v", "e").agg(F.count(F.lit(1)).alias("c"))
-        ge = F.sum("c").over(Window.partitionBy("v").orderBy(F.col("e").desc())
-                             .rowsBetween(Window.unboundedPreceding, 0))
-        h = hist.withColumn("ge", ge).groupBy("v").agg(F.max(F.least("e", "ge")).alias("h"))
-        # Estimates only fall and a stable round stays stable; _moved collects falls since the last check.
-        est = est.join(h.withColumnRenamed("v", "vertex"), "vertex").select(
-            "vertex", F.least("est", "h").alias("est"), ((F.col("h") < F.col("est")) | F.col("_moved")).alias("_moved"))
-        if i % check_every == 0:
-            est = store(est)
-            if est.where("_moved").isEmpty():
-                ends.unpersist()
-                return est.select("vertex", F.col("est").alias("core"))
-            est = est.withColumn("_moved", F.lit(False))
-    raise RuntimeError(f"core numbers did not converge within {max_rounds} rounds")
+    ends = StepStore(edges.sparkSession, "core-ends", keep=1)(
+        _edge_ends(edges.select("src", "dst")).select(F.col("u").alias("src"), F.col("v").alias("dst"), F.lit(1.0).alias("share")))
+    cores, final = run_rounds(ends, ends.select(F.col("dst").alias("vertex")).distinct(), _fitting_cores,
+                              float(1 << 53 if most is None else most), max_rounds, check_every, lambda change: change == 0)
+    if not final:
+        raise RuntimeError(f"core numbers did not converge within {max_rounds} rounds")
+    return cores.select("vertex", F.col("value").cast("bigint").alias("core"))
 
 
 def core_sizes(edges: DataFrame, cores: DataFrame, kmax: int) -> DataFrame:

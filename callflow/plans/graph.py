@@ -14,6 +14,7 @@ CORE_K = 3
 WEIGHTED_CORE_K = 4
 PAGERANK_ROUNDS = 20
 REPORT_ROUNDS = 1000
+REPORT_LEVELS = 10
 CONVERGENCE_TOLERANCE = 0.0001
 
 _EDGES_CTE = """
@@ -59,8 +60,8 @@ def weighted_kcore(spark: SparkSession, base: str) -> DataFrame:
 def kcore_report(spark: SparkSession, base: str) -> DataFrame:
     """Vertices and edges of each k-core for k = 1..10, ending after the first empty core."""
     edges = write_and_read(_edges(spark, base), "call-graph")
-    cores = g.core_numbers(edges)
-    report = write_and_read(g.core_sizes(edges, cores, 10), "core-levels")
+    cores = g.core_numbers(edges, most=REPORT_LEVELS)
+    report = write_and_read(g.core_sizes(edges, cores, REPORT_LEVELS), "core-levels")
     # Keep the vertex sets of the last two non-empty cores.
     top = report.where(F.col("vertices") > 0).agg(F.max("k")).first()[0]
     for k in ([top, top - 1] if top else []):

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callflow.operators import graph as g
+from callflow.operators import vertex_rounds
 from callflow.plans import graph as jobs
 from support import assert_same_as_sql, table_dir
 
@@ -139,3 +140,19 @@ def test_ranks_end_when_a_round_changes_nothing(spark):
     edges = [("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("c", "b", 3), ("d", "a", 1), ("c", "c", 1)]
     ranks = {r.vertex: r.page_rank for r in g.pagerank(_edges(spark, edges), 1_000_000, start=0.15, weighted=True).collect()}
     assert ranks == pytest.approx(_rank_python(edges, 1000, 0.15, True), rel=1e-14)
+
+
+def test_many_blocks_give_the_same_ranks_and_cores(spark, monkeypatch):
+    monkeypatch.setattr(vertex_rounds, "BLOCK_LINKS", 9)
+    edges = [(str(i), str(i * j % 41), j) for i in range(40) for j in (1, 2, 7)]
+    edges = [(a, b, w) for (a, b), w in {(a, b): w for a, b, w in edges}.items()]
+    ranks = {r.vertex: r.page_rank for r in g.pagerank(_edges(spark, edges), 7, weighted=True).collect()}
+    assert ranks == pytest.approx(_rank_python(edges, 7, 1.0, True))
+    cores = {r.vertex: r.core for r in g.core_numbers(_edges(spark, edges)).collect()}
+    for k in range(1, max(cores.values()) + 2):
+        assert {v for v, core in cores.items() if core >= k} == _peel_python([(a, b) for a, b, _ in edges], k)[1]
+
+
+def test_cores_up_to_a_level(spark):
+    edges = _edges(spark, [(a, b) for a in "abcde" for b in "abcde" if a < b] + [("e", "f"), ("f", "g"), ("g", "e"), ("g", "h")])
+    assert {r.vertex: r.core for r in g.core_numbers(edges, most=3).collect()} == dict.fromkeys("abcde", 3) | {"f": 2, "g": 2, "h": 1}
