@@ -115,7 +115,7 @@ def cdr_influence_report(spark: SparkSession, base: str) -> DataFrame:
     made = edges.select(F.col("src").alias("vertex"), F.col("weight").alias("o"), F.lit(0).cast("bigint").alias("i"))
     taken = edges.select(F.col("dst").alias("vertex"), F.lit(0).cast("bigint").alias("o"), F.col("weight").alias("i"))
     counts = made.union(taken).groupBy("vertex").agg(F.sum("o").alias("calls_out"), F.sum("i").alias("calls_in"))
-    ranks = g.pagerank(edges, REPORT_ROUNDS, tolerance=1e-12, unreached=1.0, checkpoint_every=10)
+    ranks = g.pagerank(edges, REPORT_ROUNDS, tolerance=1e-12, unreached=1.0)
     return counts.join(g.core_numbers(edges), "vertex").join(ranks, "vertex").select(
         F.col("vertex").alias("subscriber"), "calls_out", "calls_in", F.col("core").cast("int").alias("core"), "page_rank")
 

@@ -156,3 +156,9 @@ def test_many_blocks_give_the_same_ranks_and_cores(spark, monkeypatch):
 def test_cores_up_to_a_level(spark):
     edges = _edges(spark, [(a, b) for a in "abcde" for b in "abcde" if a < b] + [("e", "f"), ("f", "g"), ("g", "e"), ("g", "h")])
     assert {r.vertex: r.core for r in g.core_numbers(edges, most=3).collect()} == dict.fromkeys("abcde", 3) | {"f": 2, "g": 2, "h": 1}
+
+
+def test_ranks_at_rest_where_nobody_calls_some(spark):
+    edges = _edges(spark, [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("d", "b")])
+    ranks = {r.vertex: r.page_rank for r in g.pagerank(edges, 1_000_000, unreached=1.0).collect()}
+    assert ranks["a"] == 1.0 and ranks["c"] == pytest.approx(0.15 + 0.85 * ranks["b"], rel=1e-14)
