@@ -16,15 +16,17 @@ documents all counts are 0. Other columns are not read.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callflow.llm.common import slices, stored, texts
+from callflow.llm.common import slices, stored
 
 HIDDEN = 16
 END, RARE = 0, 1  # ids in the vocabulary; the most frequent words follow
@@ -38,12 +40,16 @@ def side_for(kinds: int) -> int:
 
 
 class Gru:
-    """Weights of the network as one flat array, with a view for each part."""
+    """Weights of the network as one flat array, with a view for each part.
+
+    States are arrays of lanes x ``HIDDEN``. They lie in memory feature by feature, and so do gates and logits: numpy
+    then works on long runs, which takes a fraction of the time. In ``classes`` and ``members`` the last row is the bias.
+    """
 
     def __init__(self, side: int, flat: np.ndarray | None = None):
         self.side = side
-        shapes = {"inputs": (side * side, 3 * HIDDEN), "states": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, side),
-                  "class_bias": (side,), "members": (side, HIDDEN, side), "member_bias": (side, side)}
+        shapes = {"inputs": (side * side, 3 * HIDDEN), "states": (HIDDEN, 3 * HIDDEN),
+                  "classes": (HIDDEN + 1, side), "members": (side, HIDDEN + 1, side)}
         sizes = [int(np.prod(s)) for s in shapes.values()]
         self.flat = np.zeros(sum(sizes), dtype=np.float32) if flat is None else flat
         for (name, shape), part in zip(shapes.items(), np.split(self.flat, np.cumsum(sizes)[:-1]), strict=True):
@@ -57,81 +63,95 @@ class Gru:
         net.inputs[:] = rng.normal(0, 0.3, net.inputs.shape)
         net.states[:] = rng.normal(0, 0.25, net.states.shape)
         share = (counts + 0.5).reshape(side, side)
-        net.class_bias[:] = np.log(share.sum(axis=1) / share.sum())
-        net.member_bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
+        net.classes[-1] = np.log(share.sum(axis=1) / share.sum())
+        net.members[:, -1] = np.log(share / share.sum(axis=1, keepdims=True))
         return net
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state after tokens ``x``, and what the way back needs."""
-        a, b = self.inputs[x], h @ self.states
-        gates = 0.5 * np.tanh(0.5 * (a[:, :2 * HIDDEN] + b[:, :2 * HIDDEN])) + 0.5
+        a, b = np.asfortranarray(self.inputs.take(x, axis=0)), (self.states.T @ h.T).T
+        gates = a[:, :2 * HIDDEN]
+        gates += b[:, :2 * HIDDEN]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        old = b[:, 2 * HIDDEN:]
-        new = np.tanh(a[:, 2 * HIDDEN:] + reset * old)
-        return new + keep * (h - new), (x, h, reset, keep, old, new)
+        old, new = b[:, 2 * HIDDEN:], a[:, 2 * HIDDEN:]
+        new += reset * old
+        np.tanh(new, out=new)
+        return new + keep * (h - new), (h, reset, keep, old, new)
 
     def log_probability(self, h: np.ndarray, y: np.ndarray, grad: Gru | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log-probability of tokens ``y`` after states ``h``; with ``grad``, also its slope by ``h``."""
-        kind, member = y // self.side, y % self.side
-        logits = h @ self.classes + self.class_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        e = np.exp(logits)
-        total = e.sum(axis=1)
-        rows = np.arange(len(y))
-        out = logits[rows, kind] - np.log(total)
-        slope = None
-        if grad is not None:
-            e /= -total[:, None]
-            e[rows, kind] += 1
-            grad.classes += h.T @ e
-            grad.class_bias += e.sum(axis=0)
-            slope = e @ self.classes.T
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(self.side + 1))
-        for k in range(self.side):
-            at = order[edges[k]:edges[k + 1]]
-            if len(at):
-                own, m, rows = h[at], member[at], np.arange(len(at))
-                logits = own @ self.members[k] + self.member_bias[k]
-                logits -= logits.max(axis=1, keepdims=True)
-                e = np.exp(logits)
-                total = e.sum(axis=1)
-                out[at] += logits[rows, m] - np.log(total)
-                if grad is not None:
-                    e /= -total[:, None]
-                    e[rows, m] += 1
-                    grad.members[k] += own.T @ e
-                    grad.member_bias[k] += e.sum(axis=0)
-                    slope[at] += e @ self.members[k].T
-        return out, slope
+        """Natural log-probability of tokens ``y`` after states ``h``; with ``grad``, also its slope by ``h``.
+
+        Where ``y`` is -1 there is no token, and both are 0.
+        """
+        kind = y // self.side
+        order = np.argsort(kind.astype(np.uint16), kind="stable")  # by radix, since short; -1 comes last
+        order = order[:np.count_nonzero(kind >= 0)]
+        kind, member = kind[order], (y - kind * self.side)[order]
+        edges = np.searchsorted(kind, np.arange(self.side + 1)).tolist()
+        runs = [(k, slice(a, b)) for k, (a, b) in enumerate(itertools.pairwise(edges)) if a < b]
+        own = np.ones((HIDDEN + 1, len(order)), dtype=h.dtype)
+        own[:-1] = h.T.take(order, axis=1)
+        by_class, by_member = self.classes.T @ own, np.empty((self.side, len(order)), dtype=h.dtype)
+        for k, at in runs:
+            np.matmul(self.members[k].T, own[:, at], out=by_member[:, at])
+        out = np.zeros(len(y), dtype=h.dtype)
+        out[order] = _log_softmax(by_class, kind, grad is not None) + _log_softmax(by_member, member, grad is not None)
+        if grad is None:
+            return out, None
+        grad.classes += own @ by_class.T
+        slope = self.classes[:-1] @ by_class
+        for k, at in runs:
+            grad.members[k] += own[:, at] @ by_member[:, at].T
+            slope[:, at] += self.members[k, :-1] @ by_member[:, at]
+        slopes = np.zeros((HIDDEN, len(y)), dtype=h.dtype)
+        slopes[:, order] = slope
+        return out, slopes.T
 
     def learn(self, x: np.ndarray, y: np.ndarray, h: np.ndarray, used: np.ndarray, grad: Gru) -> np.ndarray:
         """Add the slopes of one window (time x lanes) to ``grad`` and return the last state."""
         states, memory = [], []
         for t in range(len(x)):
             h, back = self.step(x[t], h)
-            states.append(h)
-            memory.append(back)
-        flat, live = np.concatenate(states), used.reshape(-1)
-        slopes = np.zeros_like(flat)
-        slopes[live] = self.log_probability(flat[live], y.reshape(-1)[live], grad)[1]
-        down, inputs = np.zeros_like(h), []
-        for slope, (token, before, reset, keep, old, new) in zip(
-                reversed(slopes.reshape(len(x), *h.shape)), reversed(memory), strict=True):
-            d = slope + down
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([d_new * old * reset * (1 - reset), d * (before - new) * keep * (1 - keep)], axis=1)
-            inputs.append((token, np.concatenate([d_gates, d_new], axis=1)))
-            d_states = np.concatenate([d_gates, d_new * reset], axis=1)
-            grad.states += before.T @ d_states
-            down = d * keep + d_states @ self.states.T
-        tokens, parts = (np.concatenate(p) for p in zip(*inputs, strict=True))
-        order = np.argsort(tokens, kind="stable")
-        found, first = np.unique(tokens[order], return_index=True)
-        grad.inputs[found] += np.add.reduceat(parts[order], first)
+            states.append(h.T)
+            memory.append([m.T for m in back])
+        flat = np.stack(states, axis=1).reshape(HIDDEN, -1).T
+        slopes = self.log_probability(flat, np.where(used, y, -1).reshape(-1), grad)[1]
+        slopes = np.ascontiguousarray(slopes.T.reshape(HIDDEN, *x.shape).transpose(1, 0, 2))  # time x features x lanes
+        before, reset, keep, old, new = (np.stack(m) for m in zip(*memory, strict=True))
+        by_new = (1 - keep) * (1 - new * new)
+        by_old = by_new * reset
+        back = np.concatenate([by_old * old * (1 - reset), (before - new) * keep * (1 - keep), by_old], axis=1)
+        down = np.zeros_like(slopes[0])
+        for slope, part, kept in zip(slopes[::-1], back[::-1], keep[::-1], strict=True):
+            slope += down
+            part.reshape(3, *slope.shape)[:] *= slope
+            down = slope * kept + self.states @ part
+        grad.states += (before @ back.transpose(0, 2, 1)).sum(axis=0)
+        back[:, 2 * HIDDEN:] = by_new * slopes
+        order = np.argsort(x.reshape(-1), kind="stable")
+        tokens, parts = x.reshape(-1)[order], back.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order]
+        first = np.flatnonzero(np.diff(tokens, prepend=-1))
+        grad.inputs[tokens[first]] += np.add.reduceat(parts, first)
         return h
 
 
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log-probability of the chosen row in each column; with ``slopes``, ``logits`` then hold its slope by each of them."""
+    columns = np.arange(len(chosen))
+    logits -= logits.max(axis=0)
+    out = logits[chosen, columns]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if slopes:
+        logits *= -1 / total
+        logits[chosen, columns] += 1
+    return out - np.log(total)
+
+
 def train_on(net: Gru, stream: np.ndarray, rate: float = 0.01) -> None:
     """One pass over documents in a row (each ends with ``END``), in ``LANES`` lanes side by side."""
     length = -(-len(stream) // LANES)
@@ -139,15 +159,23 @@ def train_on(net: Gru, stream: np.ndarray, rate: float = 0.01) -> None:
     y[:len(stream)] = stream
     y = y.reshape(LANES, length).T
     x = np.concatenate([np.full((1, LANES), END), y[:-1]])  # a document begins after the end of another
-    h = np.zeros((LANES, HIDDEN), dtype=np.float32)
-    first, second = np.zeros_like(net.flat), np.zeros_like(net.flat)
+    h = np.zeros((LANES, HIDDEN), dtype=np.float32, order="F")
+    first, second, change, grad = np.zeros_like(net.flat), np.zeros_like(net.flat), np.empty_like(net.flat), Gru(net.side)
     for k, at in enumerate(range(0, length, WINDOW), 1):
-        grad, used = Gru(net.side), y[at:at + WINDOW] >= 0
+        g, used = grad.flat, y[at:at + WINDOW] >= 0
+        g[:] = 0
         h = net.learn(np.maximum(x[at:at + WINDOW], 0), np.maximum(y[at:at + WINDOW], 0), h, used, grad)
-        g = grad.flat / max(1, int(used.sum()))
-        first += 0.1 * (g - first)
-        second += 0.01 * (g * g - second)
-        net.flat += rate * (first / (1 - 0.9 ** k)) / (np.sqrt(second / (1 - 0.99 ** k)) + 1e-6)
+        g /= max(1, int(used.sum()))
+        first += np.multiply(0.1, np.subtract(g, first, out=change), out=change)
+        g *= g
+        g -= second
+        g *= 0.01
+        second += g
+        np.sqrt(np.divide(second, 1 - 0.99 ** k, out=change), out=change)
+        change += 1e-6
+        np.divide(first, change, out=change)
+        change *= rate / (1 - 0.9 ** k)
+        net.flat += change
 
 
 def score_documents(net: Gru, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -158,7 +186,7 @@ def score_documents(net: Gru, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarr
     for group in np.split(order, range(1024, len(order), 1024)):
         begin, length = starts[group], sizes[group]
         active = np.searchsorted(-length, -np.arange(length[0]), side="left")  # documents longer than t
-        h, x = np.zeros((len(group), HIDDEN), dtype=np.float32), np.full(len(group), END)
+        h, x = np.zeros((len(group), HIDDEN), dtype=np.float32, order="F"), np.full(len(group), END)
         states, wanted, whose, held = [], [], [], 0
         for t, n in enumerate(active.tolist()):
             h, _ = net.step(x[:n], h[:n])
@@ -174,10 +202,11 @@ def score_documents(net: Gru, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return out
 
 
-class _Codes(dict):
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = len(self)
-        return code
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """The lower-case words of each text, then an empty one: the end."""
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
+    ended = pc.binary_join_element_wise(words, "", " ")  # a space at the end splits off an empty word
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), words, ended))
 
 
 def _split_codes(codes: np.ndarray) -> bytes:
@@ -195,18 +224,16 @@ def blocks_of(docs: DataFrame, id_column: str, text_column: str, held_out: Colum
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in slices(batches):
-            codes, parts = _Codes({b"": 0}), []  # no word is empty: that is the end
-            for text in texts(batch):
-                words = text.lower().split()
-                words.append(b"")
-                parts.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
-            tokens, sizes = np.concatenate(parts), np.array([len(p) for p in parts])
+            split = _tokens(batch.column("text"))
+            found, sizes = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+            tokens, words = found.indices.to_numpy(), found.dictionary.cast(pa.binary())
             learned = ~np.array(batch.column("held_out").to_pylist(), dtype=bool)
-            counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(codes))
-            row = {"block": [number], "ids": [batch.column("id")], "learned": [learned], "sizes": [sizes],
-                   "codes": [_split_codes(tokens)], "words": [list(codes)], "counts": [counts]}
-            yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) if f.name != "ids" else pa.ListArray.from_arrays(
-                [0, batch.num_rows], batch.column("id")).cast(f.type) for f in fields], schema=fields)
+            counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(words))
+            row = {"block": [number], "learned": [learned], "sizes": [sizes],
+                   "codes": [_split_codes(tokens)], "counts": [counts]}
+            lists = {"ids": batch.column("id"), "words": words}
+            yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) if f.name in row else pa.ListArray.from_arrays(
+                [0, len(lists[f.name])], lists[f.name]).cast(f.type) for f in fields], schema=fields)
             number += 1
 
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -225,19 +252,20 @@ def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, side: int,
 
     ``top`` holds the vocabulary's words and their counts, ``rest`` is the count of all other words.
     """
-    ids = {word: k for k, word in enumerate([b"", None, *[w for w, _ in top if w]]) if word is not None}
-    counts = np.zeros(side * side)
+    vocabulary = [b"", None, *[w for w, _ in top if w]]
+    known, counts = dict(top), np.zeros(side * side)
+    counts[:len(vocabulary)] = [known.get(word, 0) for word in vocabulary]
     counts[RARE] = rest
-    for word, n in top:
-        counts[ids[word]] = n
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = pa.array(vocabulary, pa.binary())
         for batch in batches:
             for row in range(batch.num_rows):
-                words, learned, sizes, codes = (batch.column(c)[row].as_py() for c in ("words", "learned", "sizes", "codes"))
+                learned, sizes, codes = (batch.column(c)[row].as_py() for c in ("learned", "sizes", "codes"))
                 learned = np.array(learned)
                 turn = np.cumsum(learned) - 1
-                tokens = _vocabulary_ids(words, ids)[_join_codes(codes)]
+                own = pc.index_in(batch.column("words")[row].values, ids).fill_null(RARE)
+                tokens = own.to_numpy()[_join_codes(codes)]
                 owner = np.repeat(np.where(learned, turn % rounds, -1), sizes)
                 for k in range(rounds):
                     yield pa.RecordBatch.from_arrays(
@@ -276,10 +304,6 @@ def train(blocks: DataFrame, top: list[tuple[bytes, int]], rest: int, side: int,
     return net
 
 
-def _vocabulary_ids(words: list[bytes], ids: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter((ids.get(w, RARE) for w in words), np.int64, len(words))
-
-
 def score_texts(docs: DataFrame, held_out: Column, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10-probability of each text; documents for which ``held_out`` holds are scored but not learned from.
 

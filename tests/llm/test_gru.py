@@ -55,6 +55,32 @@ def test_slopes_and_probabilities():
         assert abs(slope - grad.flat[k]) < 1e-5 * max(1, abs(slope))
 
 
+def test_states_lie_in_memory_feature_by_feature():
+    """Training and scoring take far longer when numpy has to work on short rows."""
+    net = gru.Gru.start(np.ones(VOCABULARY))
+    h, back = net.step(np.arange(50), np.zeros((50, gru.HIDDEN), dtype=np.float32, order="F"))
+    assert all(a.T.flags.c_contiguous for a in (h, *back))
+    slopes = net.log_probability(h, np.arange(50), gru.Gru(SIDE))[1]
+    assert slopes.T.flags.c_contiguous
+
+
+def test_no_token_has_no_part():
+    """Where a lane has no token, nothing is scored or learned."""
+    net, h = gru.Gru.start(np.ones(VOCABULARY)), np.random.default_rng(2).normal(size=(6, gru.HIDDEN))
+    y, live = np.array([5, -1, 40, 7, -1, 5]), [0, 2, 3, 5]
+    all_of, some = gru.Gru(SIDE), gru.Gru(SIDE)
+    (found, slopes), (wanted, wanted_slopes) = net.log_probability(h, y, all_of), net.log_probability(h[live], y[live], some)
+    assert np.allclose(found[live], wanted) and np.allclose(slopes[live], wanted_slopes) and np.allclose(all_of.flat, some.flat)
+    assert not found[[1, 4]].any() and not slopes[[1, 4]].any()
+
+
+def test_white_space_and_case(spark):
+    docs = spark.createDataFrame([(1, " A\u000bb\t\n"), (2, None), (3, " \r\n"), (4, "\u00c0\u00a0X\fa")], "doc_id int, text string")
+    row = gru.blocks_of(docs.coalesce(1), "doc_id", "text", F.lit(False)).collect()
+    words = [bytes(r.words[c]).decode() for r in row for c in gru._join_codes(bytes(r.codes))]
+    assert words == ["a", "b", "", "", "", "\u00c0\u00a0x", "a", ""] and [n for r in row for n in r.sizes] == [3, 1, 1, 3]
+
+
 def test_documents_scored_together_or_alone():
     rng = np.random.default_rng(1)
     net, sizes = gru.Gru.start(np.ones(VOCABULARY)), rng.integers(1, 60, 40)
