@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def ended_words(texts: pa.Array) -> pa.ListArray:
+    """What stands between ASCII white space in each text, then an empty word: the end. Null texts count as empty."""
+    words = pc.ascii_trim_whitespace(texts.fill_null(""))
+    ended = pc.binary_join_element_wise(words, "", " ")  # a space at the end splits off an empty word
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), words, ended))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a piece holds about ``most_bytes`` of the column (one row at least)."""

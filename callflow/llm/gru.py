@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callflow.llm.common import slices, stored
+from callflow.llm.common import ended_words, slices, stored
 
 HIDDEN = 16
 END, RARE = 0, 1  # ids in the vocabulary; the most frequent words follow
@@ -204,9 +204,7 @@ def score_documents(net: Gru, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The lower-case words of each text, then an empty one: the end."""
-    words = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
-    ended = pc.binary_join_element_wise(words, "", " ")  # a space at the end splits off an empty word
-    return pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), words, ended))
+    return ended_words(pc.ascii_lower(texts))
 
 
 def _split_codes(codes: np.ndarray) -> bytes:

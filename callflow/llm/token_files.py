@@ -20,82 +20,95 @@ next to each other, in an order that their content fixes. An empty table gives a
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callflow.llm.common import Memo, kept_by_worker, map_texts, stored, texts
+from callflow.llm.common import Memo, ended_words, kept_by_worker, map_texts, stored
 
 MOST_BITS = 20
 STRIDE = 256
 BLOCK_IDS = 1 << 20
 #: Words whose ids a worker remembers: about 100 MB.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 
 
 class Encoder:
     """Ids of whole texts, tokenizing each distinct word once.
 
     The vocabulary's pattern never joins text across white space, so a text's ids are those of its
-    words in turn. Words of plain letters go straight to the BPE model; all others, and texts that
+    words in turn. The letters of plain words go to the BPE model, many at a time; all other words, and texts that
     hold a special token's string, go through the tokenizer's whole pipeline.
     """
 
-    LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
+    #: Letters that have one lower-case form of their own, then ASCII marks and digits.
+    PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[\x00-&(-@\[-`{-\x7F]*)$"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        shown = {}
-        for c in map(chr, range(0x80, 0x800)):
-            if unicodedata.normalize("NFC", c) == c:
-                shown[ord(c)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
-        self.shown = shown
-        self.plain = Memo(self._plain, KEPT_WORDS)
-        self.marks = Memo(self._whole)  # what follows a word's letters: stops, symbols, digits
-        self.words = Memo(self._word, KEPT_WORDS)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.shown = [(c, byte_level.pre_tokenize_str(c)[0][0]) for c in map(chr, range(0xDF, 0x100))]
+        [self.stop] = self.model.encode("!").ids
+        self.letters: dict[str, bytes] = {}
+        self.others = Memo(self._whole, KEPT_WORDS // 5)  # words that are not plain, and the marks behind plain ones
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
 
-    def _plain(self, word: str) -> bytes:
-        shown = word if word.isascii() else word.translate(self.shown)
-        return b"".join([t.id.to_bytes(self.width, "little") for t in self.model.tokenize(shown)])
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        low = text.lower()
-        letters = self.LETTERS.match(low)
-        if letters and len(low) == len(text):
-            end = letters.end()
-            rest = low[end:]
-            if not rest:
-                return self.plain[low]
-            if rest.isascii() and "'" not in rest and not any(c.isalpha() for c in rest):
-                return self.plain[low[:end]] + self.marks[rest]
-        return self._whole(text)
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words of lower-case letters."""
+        new = [w for w in words if w not in self.letters]
+        for part in (new[k:k + 10_000] for k in range(0, len(new), 10_000)):
+            text = " ! ".join([*part, ""])
+            for letter, shown in self.shown:
+                text = text.replace(letter, shown)
+            found = np.array(self.model.encode_batch_fast([text])[0].ids, dtype=f"<u{self.width}")
+            ends = np.flatnonzero(found == self.stop)
+            ids, starts = found.tobytes(), [0, *((ends + 1) * self.width).tolist()]
+            self.letters.update(zip(part, [ids[a:b] for a, b in zip(starts, (ends * self.width).tolist())], strict=True))
+        out = [self.letters[w] for w in words]
+        if len(self.letters) > KEPT_WORDS:
+            self.letters = dict(zip(words, out, strict=True))
+        return out
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian integers of ``width`` bytes, which the size of the vocabulary sets."""
-        if any(s in text for s in self.special):
-            return self._whole(text.decode())
-        return b"".join(map(self.words.__getitem__, text.split()))
+    def _words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words."""
+        letters, marks = (x.dictionary_encode() for x in pc.extract_regex(words, self.PLAIN).flatten())
+        lower = pc.utf8_lower(letters.dictionary).dictionary_encode()
+        begin = pa.array(self._letters(lower.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(lower.indices).take(letters.indices)
+        rest = pa.array([self.others[m] for m in marks.dictionary.to_pylist()], pa.binary()).take(marks.indices)
+        plain = pc.binary_join_element_wise(begin, rest, b"")
+        others = [self.others[w] for w in words.filter(plain.is_null()).to_pylist()]
+        self.others.trim()
+        return pc.replace_with_mask(plain, plain.is_null(), pa.array(others, pa.binary()))
+
+    def encode_all(self, texts: pa.StringArray, end: bytes = b"") -> pa.BinaryArray:
+        """Each text's ids, then ``end``, as little-endian integers of ``width`` bytes, which the size of the vocabulary sets."""
+        split = ended_words(texts)
+        found = split.flatten().dictionary_encode()
+        ids = pc.if_else(pc.equal(found.dictionary, ""), end, self._words(found.dictionary))
+        out = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(found.indices)), b"")
+        special = np.zeros(len(texts), dtype=bool)
+        for s in self.special:
+            special |= pc.match_substring(texts, s).fill_null(False).to_numpy(zero_copy_only=False)
+        whole = [self._whole(t) + end for t in texts.filter(pa.array(special)).to_pylist()]
+        return pc.replace_with_mask(out, pa.array(special), pa.array(whole, pa.binary())) if whole else out
 
-    def trim(self) -> None:
-        self.words.trim()
-        self.plain.trim()
-        self.marks.trim()
+    def encode(self, text: bytes) -> bytes:
+        """The ids of one text."""
+        return self.encode_all(pa.array([text.decode()]))[0].as_py()
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -182,10 +195,8 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n: int, table: np.ndarray) -> n
 def tokenize(docs: DataFrame, tokenizer: str, *, end: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_tokens, tokens) of each text; ``tokens`` holds little-endian ids of two or four bytes with ``end`` last."""
     def rows(batch, encoder):
-        encoder.trim()
-        closing = end.to_bytes(encoder.width, "little")
-        found = [encoder.encode(t) + closing for t in texts(batch)]
-        return {"id": batch.column("id"), "n_tokens": [len(x) // encoder.width for x in found], "tokens": found}
+        tokens = encoder.encode_all(batch.column("text"), end.to_bytes(encoder.width, "little"))
+        return {"id": batch.column("id"), "n_tokens": pc.divide(pc.binary_length(tokens), encoder.width), "tokens": tokens}
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_texts(docs, {"id": id_column, "text": text_column}, f"id {kind}, n_tokens bigint, tokens binary",

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,3 +79,21 @@ def test_odd_rows_and_small_blocks(spark, odd_docs, no_docs, monkeypatch):
     token_files.write_token_files(no_docs, empty, jobs.tokenizer_path())
     assert token_files.read_token_files(spark, empty).count() == 0
     assert os.path.basename(jobs.tokenizer_path()) == jobs.TOKENIZER
+
+
+def test_each_distinct_word_is_tokenized_once_and_together(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 10)
+    encoder = token_files.Encoder(jobs.tokenizer_path())
+    model, calls = encoder.model, []
+
+    class Counted:
+        def encode_batch_fast(self, found):
+            calls.append(found)
+            return model.encode_batch_fast(found)
+
+    encoder.model = Counted()
+    texts = ["Été river, river! x1 été%", None, " ", "ÿ ß " * 3, "It's <|endoftext|> Straße", " ".join(f"{a}{b}q" for a in "abcdeé" for b in "xyzü")]
+    for _ in range(2):
+        got = encoder.encode_all(pa.array(texts), b"\1\0")
+        assert [np.frombuffer(g, dtype="<u2").tolist() for g in got.to_pylist()] == [ids(encoder.tokenizer, t) for t in texts]
+    assert len(calls) == 1
