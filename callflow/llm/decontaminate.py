@@ -17,8 +17,8 @@ and documents are reported alike; rows with a null id are not reported. Other co
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callflow.llm.common import Memo, kept_by_worker, map_texts, mix, stored, texts, windows
+from callflow.llm.common import ended_words, map_texts, mix, stored
 
 WIDTH = 8
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs ms inch inches foot feet yard yards "
@@ -40,59 +40,45 @@ MEASURE = re.compile(r"[+-]?\d[\d.,]*([a-z]{1,3})")
 LITERAL, NAME, SLOT = 0, 1, 2  # NAME where a sentence begins: both readings
 BIT_MAP = 24  # 2^24 bits: 2 MB
 ANYWHERE = -(1 << 31)  # the passage of all first occurrences
+PIECE = 1 << 15  # words whose windows are hashed together: few enough for the processor's cache
+TEMPLATE = np.dtype([("kind", "i1"), ("low", "u8"), ("place", "u8"), ("ends", "?"), ("empty", "?")])
+
+
+def _template(word: str) -> tuple[int, int, int, bool, bool]:
+    """What a word stands for: kind, hash of the lower-case word, hash of its placeholder; if it ends a sentence, and if it is all marks."""
+    letters = word.isalpha()
+    if letters and word.islower() and word not in UNITS:
+        code = xxhash.xxh3_64_intdigest(word)
+        return LITERAL, code, code, False, False
+    bare = word if letters else word.strip(MARKS)
+    low = bare.lower()
+    kind, shown = LITERAL, low
+    if not bare.isalpha() and (NUMBER.fullmatch(low) or (measure := MEASURE.fullmatch(low)) and measure[1] in UNITS):
+        kind, shown = SLOT, "\0number"
+    elif low in UNITS:
+        kind, shown = SLOT, "\0unit"
+    elif len(bare) > 1 and bare[0].isupper() and not bare[1:].isupper():
+        kind, shown = NAME, "\0name"
+    ends = not letters and word.rstrip("\"'”’)»*$%&#|<>")[-1:] in (".", "!", "?", ":")
+    code = xxhash.xxh3_64_intdigest(low)
+    return kind, code, code if shown is low else xxhash.xxh3_64_intdigest(shown), ends, not bare
+
+
+def _windows(places: np.ndarray, widths: list[int]) -> dict[int, np.ndarray]:
+    """For each width, the hash of the window that begins at each place; the width is part of the hash."""
+    out, h = {}, places
+    for width in range(1, min(max(widths, default=0), len(places)) + 1):
+        if width > 1:
+            h = h[:-1] * np.uint64(0x9E3779B97F4A7C15)
+            h += places[width - 1:]
+        if width in widths:
+            out[width] = mix(h + np.uint64(width))
+    return out
 
 
-class Templates:
-    """What each distinct word stands for: kind, hash of the lower-case word, hash of its placeholder."""
-
-    TABLE = np.dtype([("kind", "i1"), ("low", "u8"), ("place", "u8"), ("ends", "?"), ("empty", "?")])
-
-    def __init__(self, most: int = 250_000):
-        self.most = most
-        self._reset()
-
-    def _reset(self) -> None:
-        self.codes, self.new, self.table = Memo(self._add), [], np.zeros(0, self.TABLE)
-
-    def _add(self, word: bytes) -> int:
-        text = word.decode()
-        bare = text.strip(MARKS)
-        low = bare.lower()
-        measure = MEASURE.fullmatch(low)
-        kind, shown = LITERAL, low
-        if NUMBER.fullmatch(low) or measure and measure[1] in UNITS:
-            kind, shown = SLOT, "\0number"
-        elif low in UNITS:
-            kind, shown = SLOT, "\0unit"
-        elif len(bare) > 1 and bare[0].isupper() and not bare[1:].isupper():
-            kind = NAME
-        ends = text.rstrip("\"'”’)»*$%&#|<>")[-1:] in (".", "!", "?", ":")
-        place = "\0name" if kind == NAME else shown
-        self.new.append((kind, xxhash.xxh3_64_intdigest(low), xxhash.xxh3_64_intdigest(place), ends, not bare))
-        return len(self.table) + len(self.new) - 1
-
-    def templates(self, found: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
-        """For each text: its words, which of them count, and for both readings the hash of each one's place and which are slots."""
-        if len(self.table) > self.most:
-            self._reset()
-        split = [t.split() for t in found]
-        codes = [np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words)) for words in split]
-        self.table, self.new = np.concatenate([self.table, np.array(self.new, dtype=self.TABLE)]), []
-        for words, code in zip(split, codes, strict=True):
-            rows = self.table[code]
-            begins = np.concatenate([[True], rows["ends"][:-1]])[:len(rows)]
-            used = np.flatnonzero(~rows["empty"])
-            slots = [(rows["kind"] == SLOT) | (rows["kind"] == NAME) & ~begins, rows["kind"] != LITERAL]
-            yield words, used, [(np.where(slot, rows["place"], rows["low"])[used], slot[used]) for slot in slots]
-
-
-def _windows(places: np.ndarray, widths: list[int]) -> list[tuple[int, np.ndarray]]:
-    """For each width that the text reaches, the hash of every window; the width is part of the hash."""
-    return [(w, mix(windows(places, w) + np.uint64(w))) for w in widths if len(places) >= w]
-
-
-def _slots(words: list[bytes], used: np.ndarray, slot: np.ndarray, at: int, width: int) -> list[str]:
-    return [words[used[k]].decode().strip(MARKS).lower() for k in range(at, at + width) if slot[k]]
+def _in_bit_map(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - BIT_MAP)
+    return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _hits(df: DataFrame, id_column: str, text_column: str, widths: list[int] | None, known: np.ndarray | None) -> DataFrame:
@@ -102,35 +88,50 @@ def _hits(df: DataFrame, id_column: str, text_column: str, widths: list[int] | N
     ``plain`` is the window's hash in the form in which words that begin a sentence are no names.
     Without ``widths``, a text is cut into windows of ``WIDTH`` words, or is one window if shorter.
     """
-    def rows(batch, templates):
-        ids, found, plain, slots, width_of, places_of, firsts = [], [], [], [], [], [], []
-        for name, (words, used, forms) in zip(
-                batch.column("id").to_pylist(), templates.templates(texts(batch)), strict=True):
-            wanted = widths or [max(1, min(WIDTH, len(used)))]
-            first = dict(_windows(forms[0][0], wanted))
-            for k, (places, slot) in enumerate(forms):
-                for width, hashes in _windows(places, wanted) if k else first.items():
-                    at = np.flatnonzero(hashes != first[width]) if k else np.arange(len(hashes))
-                    if known is not None:
-                        bit = hashes[at] >> np.uint64(64 - BIT_MAP)
-                        at = at[(known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+    def rows(batch):
+        split = ended_words(batch.column("text"))
+        found = split.flatten().dictionary_encode()
+        codes, edges = found.indices.to_numpy(), split.offsets.to_numpy()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        table = np.array(list(map(_template, words)), dtype=TEMPLATE)
+        kinds, lows, names, ends, empty = (np.ascontiguousarray(table[c]) for c in TEMPLATE.names)
+        owners, hits, slots = [], {c: [] for c in ("window", "plain", "width", "place", "first")}, []
+        cuts = np.unique([*np.searchsorted(edges, np.arange(0, edges[-1], PIECE)), len(edges) - 1])
+        for a, b in itertools.pairwise(cuts.tolist()):  # whole texts, with about PIECE words
+            code = codes[edges[a]:edges[b]]
+            begins = np.append(True, ends[code[:-1]])
+            begins[edges[a:b] - edges[a]] = True
+            used = ~empty[code]
+            sizes = np.add.reduceat(used, edges[a:b] - edges[a], dtype=np.int64)
+            code, begins = code[used], begins[used]
+            owner, size, stop = (np.repeat(x, sizes) for x in (np.arange(a, b), sizes, np.cumsum(sizes)))
+            kind, low, name = kinds[code], lows[code], names[code]
+            first = None
+            for slot in ((kind == SLOT) | (kind == NAME) & ~begins, kind != LITERAL):
+                form = _windows(np.where(slot, name, low), widths or list(range(1, WIDTH + 1)))
+                first = first or form
+                for width, hashes in form.items():
+                    at = np.arange(len(hashes)) if known is None else np.flatnonzero(_in_bit_map(hashes, known))
+                    at = at[at + width <= stop[at]]
+                    if not widths:
+                        at = at[np.minimum(size[at], WIDTH) == width]
+                    if form is not first:
+                        at = at[hashes[at] != first[width][at]]
+                    if not len(at):
+                        continue
                     new = np.zeros(len(at), dtype=bool)
-                    new[np.unique(hashes[at], return_index=True)[1]] = True
-                    places_of += at.tolist()
-                    firsts += new.tolist()
-                    ids += [name] * len(at)
-                    found.append(hashes[at])
-                    plain.append(first[width][at])
-                    slots += [_slots(words, used, slot, i, width) for i in at.tolist()]
-                    width_of += [width] * len(at)
-        found, plain = (np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64) for x in (found, plain))
-        return {"id": pa.array(ids, batch.column("id").type), "slots": slots, "width": width_of, "window": found, "plain": plain,
-                "place": places_of, "first": firsts}
+                    new[np.unique(np.stack([owner[at].astype(np.uint64), hashes[at]], axis=1), axis=0, return_index=True)[1]] = True
+                    owners.append(owner[at])
+                    for c, x in zip(hits, (hashes[at].view(np.int64), first[width][at].view(np.int64), np.full(len(at), width),
+                                           at - stop[at] + size[at], new), strict=True):
+                        hits[c].append(x)
+                    slots += [[words[c].strip(MARKS).lower() for c in code[i:i + width][slot[i:i + width]].tolist()] for i in at.tolist()]
+        ids = batch.column("id").take(pa.array(np.concatenate([np.zeros(0, np.int64), *owners])))
+        return {"id": ids, "slots": slots} | {c: np.concatenate(x) if x else [] for c, x in hits.items()}
 
     kind = df.schema[id_column].dataType.simpleString()
     return map_texts(df.where(F.col(id_column).isNotNull()), {"id": id_column, "text": text_column},
-                     f"id {kind}, window bigint, plain bigint, width int, place int, first boolean, slots array<string>", rows,
-                     lambda: (kept_by_worker(("templates",), Templates),))
+                     f"id {kind}, window bigint, plain bigint, width int, place int, first boolean, slots array<string>", rows)
 
 
 def _bit_map(items: DataFrame) -> np.ndarray:

@@ -54,3 +54,22 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert decontaminate.without_leaks(odd_docs, items).count() == odd_docs.count()
     assert decontaminate.find_leaks(no_docs, items).count() == 0
     assert decontaminate.find_leaks(odd_docs, items.where("false")).count() == 0
+
+
+def test_texts_are_read_together(spark, monkeypatch):
+    """Pieces of few words, borders at any text: each text keeps its own windows, and each distinct word is looked at once."""
+    looked_at, template = spark.sparkContext.accumulator(0), decontaminate._template
+
+    def counted(word):
+        looked_at.add(1)
+        return template(word)
+
+    monkeypatch.setattr(decontaminate, "_template", counted)
+    monkeypatch.setattr(decontaminate, "PIECE", 40)
+    item = ITEMS[0][1]
+    texts = [item, item.replace("Mary", "Ann"), None, "...", item[:60], item[60:], "which river is the longest?", "which river is", "the longest?", ""]
+    docs = spark.createDataFrame(list(enumerate(texts * 20)), "doc_id int, text string").coalesce(1)
+    rows = decontaminate.find_leaks(docs, spark.createDataFrame(ITEMS, "item_id int, text string")).collect()
+    whole = {(r.doc_id, r.item_id, r.changed > 0) for r in rows if r.coverage == 1}
+    assert whole == {(10 * k + i, j, c) for k in range(20) for i, j, c in [(0, 1, False), (1, 1, True), (6, 2, False)]}
+    assert looked_at.value < 100  # some 30 distinct words in documents and items, 1,200 in all
