closed_session_stream: sessions are Spark's session windows

Symptom: closed_session_stream spent nearly all of its CPU time in Python workers.
Evidence: Every client went through a pandas function once for its events and once more for its timer; building small frames took milliseconds a call: 5842 of 6609 CPU seconds per GB.
Fix: Sessions are built by session_window, closed by the watermark of the files' arrival; late events are split off before the shuffle, so log lines are no longer shuffled. Rows are the same for files in order of arrival; a file that comes after a batch of newer ones was dropped whole, now its events count unless their session would be over.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 487 s, shuffle 0.56 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 84 MB; at 6 GB of input CPU 3962 -> 800 s, shuffle 3.45 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.95 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 185 -> 403 MB; with hot keys, at 1 GB of input CPU 1080 -> 486 s, shuffle 0.56 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 84 MB.

@@ -1,13 +1,13 @@
-"""Client sessions on a stream of access-log lines, with the open sessions kept as state.
+"""Client sessions on a stream of access-log lines, with the open sessions kept as Spark's state.
 
-State is kept for each client: Spark hands a batch's events of a client to one function together with what that client's
-earlier events left behind. A batch therefore reads its own events and the state of their clients, however many
-batches came before, and a restarted query goes on from the state of its checkpoint.
+A batch reads its own events and the state of their clients, however many batches came before, and a restarted query goes
+on from the state of its checkpoint.
 
-* :class:`SessionReport` publishes nine counters per ten-second tick. A client's events are kept as one entry for each tick that
+* :class:`SessionReport` publishes nine counters per ten-second tick. Spark hands a batch's events of a client to one function
+  together with what that client's earlier events left behind: one entry for each tick that
   has any; from them follow the counters of the sessions that new events touch, and the difference to what these sessions
   counted before is published. Late events so correct the ticks they belong to.
-* :class:`ClosedSessions` publishes each session once, when no event can extend it any more.
+* :class:`ClosedSessions` publishes each session once, when no event can extend it any more. Its sessions are Spark's session windows.
 """
 
 from __future__ import annotations
@@ -189,7 +189,6 @@ def _rows(**columns) -> pd.DataFrame:
 
 
 _CLOSED = "kind string, start_us bigint, end_us bigint, events bigint, file_name string, line_no bigint, line string, ip string"
-_SESSION = np.dtype([("start", "<i8"), ("end", "<i8"), ("n", "<i8")])
 
 
 class ClosedSessions:
@@ -198,6 +197,7 @@ class ClosedSessions:
     An event is late if its file arrived more than ``late_after`` seconds after it. Files are read in order of arrival, so once one has
     arrived ``late_after`` plus the timeout after a session's last event, no event in time can extend the session: it is
     published and forgotten. How files fall into batches makes no difference.
+    If a file comes after a batch of newer ones all the same, its events count unless their session would be over by then.
     """
 
     def __init__(self, root: str, timeout_s: int = sessions.TIMEOUT_SECONDS, late_after: int = 7200):
@@ -206,37 +206,19 @@ class ClosedSessions:
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """``stream`` has file_name, line_no, line and arrived_at."""
-        timeout_us, late_us = self.timeout_us, self.late_after * 1_000_000
-
-        def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            open_ = np.frombuffer(bytes(state.get[0]), _SESSION) if state.exists else np.empty(0, _SESSION)
-            if not state.hasTimedOut:
-                for events in frames:
-                    late = events["late"].to_numpy(dtype=bool)
-                    if late.any():
-                        yield _closed(kind="late", ip=key[0], **{c: events[c][late] for c in ("file_name", "line_no", "line")})
-                    us = np.sort(events["us"].to_numpy()[~late])
-                    open_ = joined_sessions(np.concatenate([open_, np.array([(t, t, 1) for t in us.tolist()], _SESSION)]), timeout_us)
-            # the watermark is a millisecond before the newest arrival
-            arrived = (state.getCurrentWatermarkMs() + 1) * 1000
-            over = open_["end"] + timeout_us + late_us <= arrived
-            if over.any():
-                done = open_[over]
-                yield _closed(kind="session", ip=key[0], start_us=done["start"], end_us=done["end"], events=done["n"])
-            open_ = open_[~over]
-            if len(open_):
-                state.update((open_.tobytes(),))
-                # a timer fires when the watermark has passed it
-                state.setTimeoutTimestamp(-(-(int(open_["end"].min()) + timeout_us + late_us) // 1000) - 2)
-            elif state.exists:
-                state.remove()
-
         events = sessions.log_events(stream.select("file_name", "line_no", "line", "arrived_at"), keep=("file_name", "line_no", "arrived_at"))
         us = F.unix_micros("ts")
-        rows = events.withWatermark("arrived_at", "1 millisecond").withColumn("us", us) \
-            .withColumn("late", F.unix_micros("arrived_at") - us > late_us).groupBy("ip") \
-            .applyInPandasWithState(update, _CLOSED, "sessions binary", "append", GroupStateTimeout.EventTimeTimeout)
-        return run_batches(rows, self.handle, checkpoint, trigger)
+        is_late = F.coalesce(F.unix_micros("arrived_at") - us > self.late_after * 1_000_000, F.lit(False))
+        late = events.where(is_late).select(F.lit("late").alias("kind"), "ip", "file_name", "line_no", "line")
+
+        in_time = events.where(~is_late).withWatermark("arrived_at", f"{self.late_after} seconds")
+        # Windows on ts close by the watermark of the arrivals: a client's clock that runs ahead must not close sessions.
+        ts = F.col("ts").alias("ts", metadata=in_time.schema["arrived_at"].metadata)
+        # session_window also joins events exactly a gap apart, which here are two sessions.
+        session = F.session_window("ts", f"{self.timeout_us - 1} microseconds").alias("session")
+        over = in_time.select("ip", ts).groupBy("ip", session).agg(F.max(us).alias("end_us"), F.count(F.lit(1)).alias("events")) \
+            .select(F.lit("session").alias("kind"), "ip", F.unix_micros("session.start").alias("start_us"), "end_us", "events")
+        return run_batches(over.unionByName(late, allowMissingColumns=True), self.handle, checkpoint, trigger)
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
         self.rows.write(rows, batch_id, partition_by=["kind"])
@@ -249,25 +231,3 @@ class ClosedSessions:
     def late_events(self, spark: SparkSession) -> DataFrame:
         """Late events as they came: file_name, line_no, line."""
         return self.rows.read(spark).where("kind = 'late'").select("file_name", "line_no", "line")
-
-
-def joined_sessions(parts: np.ndarray, timeout_us: int) -> np.ndarray:
-    """Join sessions and single events of one client that are less than the timeout apart."""
-    parts = parts[np.argsort(parts["start"], kind="stable")]
-    reach = np.maximum.accumulate(parts["end"])
-    begin = np.flatnonzero(np.concatenate([[True], parts["start"][1:] - reach[:-1] >= timeout_us]))[:len(parts)]
-    out = np.empty(len(begin) if len(parts) else 0, _SESSION)
-    if len(out):
-        out["start"], out["end"] = parts["start"][begin], np.maximum.reduceat(parts["end"], begin)
-        out["n"] = np.add.reduceat(parts["n"], begin)
-    return out
-
-
-def _closed(**columns) -> pd.DataFrame:
-    out = pd.DataFrame({k: v for k, v in columns.items() if k not in ("kind", "ip")})
-    for name in (f.split()[0] for f in _CLOSED.split(", ")):
-        if name in ("kind", "ip"):
-            out[name] = columns[name]
-        elif name not in out:
-            out[name] = None if name in ("file_name", "line") else pd.array([pd.NA] * len(out), dtype="Int64")
-    return out[[f.split()[0] for f in _CLOSED.split(", ")]]

@@ -80,6 +80,28 @@ def test_closed_sessions(spark, scratch, seed, groups):
     assert job.late_events(spark).count() == late > 0
 
 
+def test_closed_sessions_of_odd_rows(spark, scratch):
+    """Made-up rows: repeats, no client, no time, no line, no arrival, and a client whose clock runs days ahead."""
+    line = lambda ip, s: f'{ip} - - [{(EPOCH + dt.timedelta(seconds=s)).strftime("%d/%b/%Y %H:%M:%S +0000")}] "GET /"'
+    at = lambda s: EPOCH + dt.timedelta(seconds=s)
+    job, ahead = ClosedSessions(scratch + "/out"), 300_000
+    arrivals = [
+        [("f0", 0, at(60), line("a", 0)), ("f0", 0, at(60), line("a", 0)), ("f0", 1, at(60), line("a", 29)), ("f0", 2, at(60), line("a", 59)),
+         ("f0", 3, at(60), line("", 5)), ("f0", 4, at(60), None), ("f0", 5, at(60), ""), ("f0", 6, at(60), "a - - [yesterday]"),
+         ("f0", 7, None, line("b", 7)), ("f0", 8, at(60), line("c", ahead))],
+        [("f1", 0, at(7000), line("a", 80)), ("f1", 1, at(7000), line("d", 7000))],
+        [("f2", 0, at(7310), line("d", 7310)), ("f2", 1, at(7310), line("d", 1)), ("f2", 1, at(7310), line("d", 1))]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/in")
+        query = job.start(file_stream(spark, scratch + "/in", SCHEMA), scratch + "/checkpoint")
+        query.awaitTermination()
+        assert "Python" not in (plan := query._jsq.explainInternal(False)) and "Pandas" not in plan
+    second = lambda c: F.unix_seconds(c) - int(EPOCH.timestamp())
+    got = job.result(spark).select("ip", second("session_start"), second("session_end"), "events").collect()
+    assert sorted(map(tuple, got)) == [("", 5, 5, 1), ("a", 0, 29, 3), ("a", 59, 80, 2), ("b", 7, 7, 1)]
+    assert job.late_events(spark).collect() == [("f2", 1, line("d", 1))] * 2
+
+
 def test_report_with_late_events_equals_batch(spark, scratch):
     files = made_up_log(3)
     job = SessionReport(scratch + "/out")
