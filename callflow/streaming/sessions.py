session_stream_report: a client's rows become a pandas frame in one step

Symptom: session_stream_report spent most of its CPU time in Python workers, little of it on counters.
Evidence: In a worker profile, half of the time went into adding null columns to each client's output frame one by one, a twentieth into the counters.
Fix: Each output frame is built with all its columns at once, and the event time goes to Python only as the number that is used there. Rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1268 -> 857 s, shuffle 0.56 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 5073 -> 2370 s, shuffle 3.36 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1526 -> 900 s, shuffle 0.56 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -134,20 +134,19 @@ class SessionReport:
                 slots, change, start = follow(slots, events["us"].to_numpy(), tick_us, timeout_us)
                 for tick, counters in change.items():
                     changes[tick] = changes.get(tick, 0) + counters
-                yield _rows(kind="event", file_name=events["file_name"], line_no=events["line_no"], session_us=start, line=events["line"])
+                yield _rows(len(events), kind="event", file_name=events["file_name"], line_no=events["line_no"], session_us=start, line=events["line"])
             if forget is not None:
                 slots = slots[slots["last"] // 1000 + timeout_us // 1000 > state.getCurrentWatermarkMs()]
                 newest = int(slots["last"].max(initial=0)) // 1000
                 state.setTimeoutTimestamp(max(newest + timeout_us // 1000 + forget * 1000, state.getCurrentWatermarkMs() + 1))
             state.update((slots.tobytes(),))
             if changes:
-                yield _rows(kind="tick", tick_us=np.array(list(changes)) * tick_us,
+                yield _rows(len(changes), kind="tick", tick_us=np.array(list(changes)) * tick_us,
                             **dict(zip(REPORT_COUNTERS, np.stack(list(changes.values())).T, strict=True)))
 
-        events = sessions.log_events(stream.select("file_name", "line_no", "line"))
-        if forget is not None:
-            events = events.withWatermark("ts", f"{forget} seconds")
-        rows = events.withColumn("us", F.unix_micros("ts")).groupBy("ip").applyInPandasWithState(
+        events = sessions.log_events(stream.select("file_name", "line_no", "line")).withColumn("us", F.unix_micros("ts"))
+        events = events.drop("ts") if forget is None else events.withWatermark("ts", f"{forget} seconds")
+        rows = events.groupBy("ip").applyInPandasWithState(
             update, _UPDATES, "slots binary", "append",
             GroupStateTimeout.NoTimeout if forget is None else GroupStateTimeout.EventTimeTimeout)
         return run_batches(rows, self.handle, checkpoint, trigger)
@@ -178,14 +177,12 @@ class SessionReport:
         return self.updates.read(spark).where("kind = 'event'").select(F.concat(start, F.lit(" +0000\t"), "line").alias("text"))
 
 
-def _rows(**columns) -> pd.DataFrame:
-    """Rows of the updates table; columns that are not given are null."""
-    out = pd.DataFrame(columns)
-    names = [f.split()[0] for f in _UPDATES.split(", ")]
-    for name in names:
-        if name not in out:
-            out[name] = None if name in ("kind", "file_name", "line") else pd.array([pd.NA] * len(out), dtype="Int64")
-    return out[names]
+def _rows(n: int, **columns) -> pd.DataFrame:
+    """``n`` rows of the updates table; columns that are not given are null."""
+    no_number = pd.arrays.IntegerArray(np.zeros(n, np.int64), np.ones(n, bool))
+    fields = (f.split() for f in _UPDATES.split(", "))
+    # made in one step: adding a column to a frame takes longer than a client's counters
+    return pd.DataFrame({name: columns.get(name, no_number if kind == "bigint" else None) for name, kind in fields}, copy=False)
 
 
 _CLOSED = "kind string, start_us bigint, end_us bigint, events bigint, file_name string, line_no bigint, line string, ip string"

@@ -114,6 +114,25 @@ def test_report_with_late_events_equals_batch(spark, scratch):
     assert job.tagged_text(spark).count() == events.count()
 
 
+def test_report_of_odd_rows(spark, scratch):
+    """Made-up rows: repeats, no client, no time, no line and no line number."""
+    line = lambda ip, s: f'{ip} - - [{(EPOCH + dt.timedelta(seconds=s)).strftime("%d/%b/%Y %H:%M:%S +0000")}] "GET /"'
+    job = SessionReport(scratch + "/out")
+    for rows in ([("f0", 0, EPOCH, line("a", 0)), ("f0", 0, EPOCH, line("a", 0)), ("f0", None, EPOCH, line("a", 29)), ("f0", 3, EPOCH, line("", 5))],
+                 [("f1", 0, EPOCH, None), ("f1", 1, EPOCH, ""), ("f1", 2, EPOCH, "a - - [yesterday]"), ("f1", None, None, line("a", 59))]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/in")
+        query = job.start(file_stream(spark, scratch + "/in", SCHEMA), scratch + "/checkpoint")
+        query.awaitTermination()
+    taken = query._jsq.explainInternal(False).partition("FlatMapGroupsInPandasWithState update(")[2].partition(")")[0]
+    assert {c.split("#")[0] for c in taken.split(", ")} == {"ip", "us", "file_name", "line_no", "line"}  # only what the function uses
+    want = ss.tick_metrics(ss.log_events(spark.read.parquet(scratch + "/in")), with_spans=True).select("tick", *REPORT_COUNTERS)
+    assert sorted(spark_rows(job.result(spark).select("tick", *REPORT_COUNTERS))) == sorted(spark_rows(want))
+    rows = job.updates.read(spark)
+    assert sorted(spark_rows(rows.where("kind = 'event'").select(F.coalesce("line_no", F.lit(-1)), "line"))) == [
+        (-1, line("a", 29)), (-1, line("a", 59)), (0, line("a", 0)), (0, line("a", 0)), (3, line("", 5))]
+    assert rows.where("(kind = 'event') = (tick_us IS NOT NULL) OR (kind = 'tick') = (session_us IS NOT NULL)").count() == 0
+
+
 def test_old_sessions_are_forgotten(spark, scratch):
     job = SessionReport(scratch + "/out", forget_after=3600)
     files = [(0, [("a", 0), ("a", 10)]), (9000, [("a", 9000)]), (9001, [("a", 5), ("b", 9001)])]
